@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("trip_records", "feedback", "stops", "pois", "service_zones", "rasters",
@@ -24,6 +25,12 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v.asDict().values())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -55,8 +62,8 @@ def assert_same(df, sql: str, data_dir: str, digits: int = 6):
     got = rows_of([r.asDict() for r in df.collect()], cols, digits)
     exp_df = duck(sql, data_dir)
     assert list(exp_df.columns) == cols, (list(exp_df.columns), cols)
-    exp = rows_of([{c: (None if pd.isna(v) else v) if not isinstance(v, (list, tuple))
-                    and not hasattr(v, "__len__") else v for c, v in r.items()}
+    exp = rows_of([{c: (None if not isinstance(v, (str, bytes, np.ndarray, list, tuple, dict))
+                        and pd.isna(v) else v) for c, v in r.items()}
                    for r in exp_df.to_dict("records")], cols, digits)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
