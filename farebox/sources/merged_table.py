@@ -1,0 +1,135 @@
+"""A table of per-key aggregates over distinct records, merged one batch at a time.
+
+Used by the daily stop upsert and by the streaming route job.  Each merge:
+
+1. drops copies inside the batch and records already merged, by an
+   anti-join with the ledger of merged record ids, read only for the dates
+   the batch touches (the ledger is partitioned by date);
+2. aggregates the new records per key and combines them with the current
+   table by a full outer join on the key (counts and sums add, maxima take
+   the greater);
+3. writes the new table and the ledger delta into a fresh attempt folder,
+   then appends a commit entry naming that folder.
+
+Readers follow the latest commit entry, so a merge that dies half-way is
+never seen, and replaying a batch (or a batch tag already committed) changes
+nothing.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Measure:
+    """An output column: ``kind`` is 'count' (records), 'sum' or 'max' of ``source``."""
+    name: str
+    kind: str
+    source: str | None = None
+
+
+class MergedTable:
+    def __init__(self, spark: SparkSession, root: str, keys, record_key: str, date_col: str,
+                 measures: list[Measure]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.record_key = record_key
+        self.date_col = date_col
+        self.measures = list(measures)
+
+    # ------------------------------------------------------------ commit log
+    def _log(self) -> list[dict]:
+        try:
+            rows = self.spark.read.text(f"{self.root}/_log/*").collect()
+        except AnalysisException:
+            return []
+        return sorted((json.loads(r[0]) for r in rows), key=lambda e: e["version"])
+
+    def _latest(self, log):
+        return log[-1] if log else None
+
+    def committed_tags(self) -> set[str]:
+        return {e["tag"] for e in self._log() if e.get("tag")}
+
+    def current(self) -> DataFrame | None:
+        """The current table, or None before the first merge."""
+        latest = self._latest(self._log())
+        return None if latest is None else self.spark.read.parquet(latest["target"])
+
+    def _ledger(self, log, dates) -> DataFrame | None:
+        paths = [e["records"] for e in log if e.get("records")]
+        if not paths:
+            return None
+        ledger = None
+        for path in paths:
+            part = self.spark.read.parquet(path)
+            if dates is not None:
+                part = part.filter(F.col(self.date_col).isin(dates))
+            part = part.select(self.record_key)
+            ledger = part if ledger is None else ledger.unionByName(part)
+        return ledger
+
+    # ------------------------------------------------------------ merge
+    def merge(self, batch: DataFrame, tag: str | None = None, max_dates: int = 10000) -> bool:
+        """Merge a batch of records; returns False when ``tag`` was already committed."""
+        log = self._log()
+        if tag is not None and any(e.get("tag") == tag for e in log):
+            return False
+        batch = batch.dropDuplicates([self.record_key])
+        dates = [r[0] for r in batch.select(self.date_col).distinct().limit(max_dates + 1).collect()]
+        ledger = self._ledger(log, dates if len(dates) <= max_dates else None)
+        fresh = batch if ledger is None else batch.join(ledger, self.record_key, "left_anti")
+        latest = self._latest(log)
+        attempt = f"{self.root}/attempt-{uuid.uuid4().hex[:16]}"
+        records_path = f"{attempt}/records"
+        (fresh.select(self.record_key, self.date_col).write.mode("overwrite")
+         .partitionBy(self.date_col).parquet(records_path))
+        try:
+            has_new = not self.spark.read.parquet(records_path).isEmpty()
+        except AnalysisException:
+            has_new = False
+        if not has_new and latest is not None:
+            target_path, records_path = latest["target"], None
+        else:
+            delta = fresh.groupBy(*self.keys).agg(*[self._agg(m) for m in self.measures])
+            target = delta if latest is None else self._combine(
+                self.spark.read.parquet(latest["target"]), delta)
+            target_path = f"{attempt}/target"
+            target.write.mode("overwrite").parquet(target_path)
+            if not has_new:
+                records_path = None
+        version = (latest["version"] + 1) if latest else 1
+        entry = json.dumps({"version": version, "tag": tag, "target": target_path,
+                            "records": records_path})
+        (self.spark.createDataFrame([(entry,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(f"{self.root}/_log/{version:09d}-{uuid.uuid4().hex[:8]}"))
+        return True
+
+    def _agg(self, m: Measure):
+        if m.kind == "count":
+            return F.count(F.lit(1)).alias(m.name)
+        if m.kind == "sum":
+            return F.coalesce(F.sum(m.source), F.lit(0)).alias(m.name)
+        if m.kind == "max":
+            return F.max(m.source).alias(m.name)
+        raise ValueError(f"unknown measure kind {m.kind!r}")
+
+    def _combine(self, target: DataFrame, delta: DataFrame) -> DataFrame:
+        d = delta.select(*self.keys, *[F.col(m.name).alias(f"_d_{m.name}") for m in self.measures])
+        joined = target.join(d, self.keys, "full_outer")
+        cols = []
+        for m in self.measures:
+            old, new = F.col(m.name), F.col(f"_d_{m.name}")
+            if m.kind in ("count", "sum"):
+                cols.append((F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).alias(m.name))
+            else:
+                cols.append(F.greatest(old, new).alias(m.name))
+        return joined.select(*self.keys, *cols)
