@@ -272,3 +272,16 @@ def rating_sentiment_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
           .select("route_id", X.rating_class("rating").alias("sentiment")))
     return FB.class_shares(df, "route_id", "sentiment", ("positive", "neutral", "negative"),
                            100.0, "percentage")
+
+
+def transformer_sentiment_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                                 batch_size: int = 16) -> DataFrame:
+    """Transformer sentiment of each processed comment in distributed batches, lexicon on failure.
+
+    ``model_dir`` holds an ONNX sentiment classifier and its tokenizer; without
+    one, every row keeps its lexicon score and says so in ``scorer``.
+    """
+    from farebox.ml.transformer_scoring import onnx_predict_fn, transformer_sentiment
+    rows = scored(spark, data_dir)
+    out = transformer_sentiment(rows, onnx_predict_fn(model_dir), "processed_text", batch_size)
+    return out.select("feedback_id", "processed_text", *SCORE_COLUMNS, "scorer")

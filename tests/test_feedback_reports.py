@@ -91,3 +91,33 @@ def test_topic_flags(spark, odd_dir):
     out = P.topics_with_flags(spark, odd_dir)
     flags = [c for c in out.columns if c.startswith("topic_")]
     assert 1 <= len(flags) <= 15
+
+
+def test_transformer_scores_use_model_and_fall_back(spark, odd_dir):
+    import numpy as np
+    from farebox.ml.transformer_scoring import transformer_sentiment
+
+    def make():
+        def predict(texts):
+            out = []
+            for t in texts:
+                if "fail" in t:
+                    out.append([np.nan, np.nan, np.nan])
+                else:
+                    out.append([0.0, 0.0, 2.0] if "good" in t else [2.0, 0.0, 0.0])
+            return np.array(out)
+        return predict
+
+    # Made-up comments for the test.
+    df = spark.createDataFrame([(1, "a good ride today ok"), (2, "awful late bus again"),
+                                (3, "please fail this one good"), (4, "")], "feedback_id long, t string")
+    rows = FB.score_sentiment(df.withColumn("clean_text", X.clean_text("t")))
+    got = {r["feedback_id"]: r for r in transformer_sentiment(rows, make).collect()}
+    e2 = np.exp(2.0)
+    assert got[1]["scorer"] == "transformer"
+    assert got[1]["sentiment_positive"] == pytest.approx(e2 / (e2 + 2))
+    assert got[1]["sentiment"] == "positive" and got[2]["sentiment"] == "negative"
+    assert got[3]["scorer"] == "lexicon" and got[3]["sentiment_compound"] == pytest.approx(0.25)
+    assert got[4]["sentiment_neutral"] == 1.0 and got[4]["scorer"] == "lexicon"
+    job = P.transformer_sentiment_scores(spark, odd_dir)
+    assert job.filter("scorer <> 'lexicon'").count() == 0
