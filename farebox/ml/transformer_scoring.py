@@ -73,7 +73,8 @@ def transformer_sentiment(df: DataFrame, make_predict_fn: Callable, text_col: st
     udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()),
                             batch_size=batch_size)
     scored = df.withColumn("_logits", F.when(F.length(text_col) > 0, udf(F.col(text_col))))
-    ok = F.col("_logits").isNotNull() & F.forall("_logits", lambda v: ~F.isnan(v))
+    ok = F.coalesce(F.col("_logits").isNotNull()
+                    & F.forall("_logits", lambda v: v.isNotNull() & ~F.isnan(v)), F.lit(False))
     top = F.array_max(F.filter("_logits", lambda v: v > F.lit(float("-inf"))))
     exps = F.transform("_logits", lambda v: F.exp(v - top))
     total = F.aggregate(exps, F.lit(0.0), lambda a, v: a + v)

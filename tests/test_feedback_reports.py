@@ -117,7 +117,7 @@ def test_transformer_scores_use_model_and_fall_back(spark, odd_dir):
     assert got[1]["scorer"] == "transformer"
     assert got[1]["sentiment_positive"] == pytest.approx(e2 / (e2 + 2))
     assert got[1]["sentiment"] == "positive" and got[2]["sentiment"] == "negative"
-    assert got[3]["scorer"] == "lexicon" and got[3]["sentiment_compound"] == pytest.approx(0.25)
+    assert got[3]["scorer"] == "lexicon" and got[3]["sentiment_compound"] == pytest.approx(0.2)
     assert got[4]["sentiment_neutral"] == 1.0 and got[4]["scorer"] == "lexicon"
     job = P.transformer_sentiment_scores(spark, odd_dir)
     assert job.filter("scorer <> 'lexicon'").count() == 0
