@@ -57,10 +57,16 @@ def penalty_params(kind: str, n: int, label_std: float, alpha: float | None = No
 
 def linear_estimator(kind: str, n: int, label_std: float, features_col: str = "features",
                      **kw) -> LinearRegression:
+    """Least squares with the given penalty.
+
+    With up to 4096 features Spark solves from the normal equations: one
+    distributed pass builds the Gram matrix, and the L1 part (if any) is
+    optimised locally on it, so convergence to a tight tolerance costs no
+    further passes over the data.
+    """
     params = penalty_params(kind, n, label_std, **kw)
-    solver = "normal" if params["elasticNetParam"] == 0.0 else "l-bfgs"
     return LinearRegression(featuresCol=features_col, labelCol="label", predictionCol="prediction",
-                            standardization=False, fitIntercept=True, solver=solver,
+                            standardization=False, fitIntercept=True, solver="auto",
                             maxIter=1000, tol=1e-12, **params)
 
 

@@ -161,6 +161,9 @@ def one_hot_array(col: str, levels: list) -> Column:
     k = len(levels)
     if k == 0:
         return F.array().cast("array<int>")
+    if k <= 1000:
+        c = F.col(col)
+        return F.array(*[F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)) for v in levels])
     pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)), F.lit(0))
     return F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.when(i == pos, 1).otherwise(0))
 

@@ -23,12 +23,11 @@ def is_late(recorded_col: str = "recorded_at", date_col: str = "service_date",
 
 def feed_quality(raw: DataFrame, key: str = "record_id", date_col: str = "service_date") -> DataFrame:
     """Per service date: rows, distinct records, copies and counts of defective records."""
-    per_record = (raw.groupBy(date_col, key)
-                  .agg(F.count(F.lit(1)).alias("_copies"),
-                       F.first("route_id").alias("route_id"), F.first("stop_id").alias("stop_id"),
-                       F.first("departure_time").alias("departure_time"),
-                       F.first("ridership").alias("ridership"), F.first("capacity").alias("capacity"),
-                       F.first("recorded_at").alias("recorded_at")))
+    # Copies are identical, so grouping by every column the report reads keeps one row per
+    # record and counts its copies in a hash aggregate.
+    per_record = (raw.groupBy(date_col, key, "route_id", "stop_id", "departure_time", "ridership",
+                              "capacity", "recorded_at")
+                  .agg(F.count(F.lit(1)).alias("_copies")))
     route = F.col("route_id")
     return (per_record.groupBy(date_col).agg(
         F.sum("_copies").alias("rows"),

@@ -1,9 +1,11 @@
 """Record-level helpers for the passenger-count feed.
 
 The feed re-delivers some records as identical copies.  Reports count each
-``record_id`` once; ``distinct_records`` keeps one copy.  Spark plans it as a
-hash aggregate on the key, and column pruning keeps only the columns the
-downstream report reads in that shuffle.
+``record_id`` once.  Because copies are identical, projecting the columns a
+report needs and taking ``distinct()`` keeps exactly one row per record;
+Spark plans that as a hash aggregate on the projected columns, shuffling only
+them.  (``dropDuplicates`` on the key alone would carry every other column
+through ``first()``, which for strings forces a sort-based aggregate.)
 """
 
 from __future__ import annotations
@@ -14,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per ``key`` (copies sharing a key are identical)."""
-    return df.dropDuplicates([key])
+def distinct_records(df: DataFrame, columns=None, key: str = "record_id") -> DataFrame:
+    """One row per ``key`` with ``columns`` (all columns by default); copies sharing a key are identical."""
+    if columns is None:
+        return df.distinct()
+    cols = [key] + [c for c in columns if c != key]
+    return df.select(*cols).distinct()
 
 
 def filter_trips(df: DataFrame, route=None, start=None, end=None,

@@ -285,3 +285,23 @@ def route_box_stats(trips: DataFrame, metric: str = "delay", top_n: int = 15,
     return (fences.join(whiskers, route_col)
             .select(route_col, "q1", "median", "q3", "whisker_low", "whisker_high",
                     "outlier_count", "n"))
+
+
+def capacity_pressure(trips: DataFrame, route_col: str = "route_id",
+                      departure_col: str = "departure_time") -> DataFrame:
+    """Per route and departure hour: departures with a load reading, how many ran over capacity,
+    that share, and the mean load factor (ridership / capacity).
+
+    Only records with ridership and a positive capacity count as readings.
+    """
+    load = F.col("ridership") / F.col("capacity")
+    return (trips.withColumn("hour", clock_hours(departure_col))
+            .filter(F.col(route_col).isNotNull() & F.col("hour").isNotNull()
+                    & F.col("ridership").isNotNull() & (F.col("capacity") > 0))
+            .groupBy(route_col, "hour")
+            .agg(F.count(F.lit(1)).alias("departures"),
+                 F.count_if(F.col("ridership") > F.col("capacity")).alias("over_capacity"),
+                 F.avg(load).alias("mean_load_factor"))
+            .withColumn("over_capacity_share", F.col("over_capacity") / F.col("departures"))
+            .select(route_col, "hour", "departures", "over_capacity", "over_capacity_share",
+                    "mean_load_factor"))

@@ -15,12 +15,13 @@ MEASURES = ("ridership", "capacity", "delay", "temperature", "precipitation", "r
 _DEDUP = "(SELECT DISTINCT * FROM trip_records)"
 
 
-def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(read_source(spark, data_dir, "trip_records"))
+def trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The counter feed with one row per record_id, projected to ``columns``."""
+    return distinct_records(read_source(spark, data_dir, "trip_records"), columns or None)
 
 
-def _routed(spark, data_dir):
-    return trips(spark, data_dir).filter(F.col("route_id").isNotNull())
+def _routed(spark, data_dir, *columns):
+    return trips(spark, data_dir, "route_id", *columns).filter(F.col("route_id").isNotNull())
 
 
 WEEKDAY_MEAN_RIDERSHIP_TOP_ROUTES_SQL = f"""
@@ -34,7 +35,7 @@ FROM t WHERE route_id IN (SELECT route_id FROM top) GROUP BY 1, 2"""
 
 def weekday_mean_ridership_top_routes(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Mean ridership by day of week (Monday 0) for the busiest routes, with standard errors."""
-    df = keep_top_groups(_routed(spark, data_dir), "route_id", top_n, F.coalesce(F.sum("ridership"), F.lit(0)))
+    df = keep_top_groups(_routed(spark, data_dir, "service_date", "ridership"), "route_id", top_n, F.coalesce(F.sum("ridership"), F.lit(0)))
     out = CH.group_means(df.withColumn("dayofweek", calendar.day_of_week("service_date")),
                          ["route_id", "dayofweek"], "ridership")
     return out.select("route_id", F.col("dayofweek").cast("int"), F.col("mean").alias("mean_ridership"),
@@ -50,7 +51,7 @@ GROUP BY 1, 2"""
 
 def route_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridership per route and scheduled departure hour, long form (observed pairs only)."""
-    df = _routed(spark, data_dir).withColumn("hour", clock_hours("departure_time")).filter(
+    df = _routed(spark, data_dir, "departure_time", "ridership").withColumn("hour", clock_hours("departure_time")).filter(
         F.col("hour").isNotNull())
     return (df.groupBy("route_id", "hour")
             .agg(F.avg("ridership").alias("mean_ridership"), F.count("ridership").alias("n")))
@@ -72,7 +73,7 @@ FROM g CROSS JOIN b LEFT JOIN c ON c.route_id = g.route_id AND c.bin = g.bin"""
 def ridership_histogram_by_route(spark: SparkSession, data_dir: str, top_n: int = 5,
                                  bins: int = 30) -> DataFrame:
     """Ridership histograms (30 shared bins) as densities for the routes with the most values."""
-    df = _routed(spark, data_dir).filter(F.col("ridership").isNotNull())
+    df = _routed(spark, data_dir, "ridership").filter(F.col("ridership").isNotNull())
     kept = keep_top_groups(df, "route_id", top_n)
     out = CH.histogram(kept, "route_id", "ridership", bins)
     if out is None:
@@ -81,7 +82,7 @@ def ridership_histogram_by_route(spark: SparkSession, data_dir: str, top_n: int
 
 
 def _top_delay_routes(spark, data_dir, top_n):
-    df = _routed(spark, data_dir).filter(F.col("delay").isNotNull())
+    df = _routed(spark, data_dir, "delay").filter(F.col("delay").isNotNull())
     return keep_top_groups(df, "route_id", top_n)
 
 
@@ -146,7 +147,7 @@ FROM r GROUP BY 1, 2"""
 
 
 def _measures(spark, data_dir):
-    return trips(spark, data_dir).select(*MEASURES)
+    return trips(spark, data_dir, *MEASURES)
 
 
 def pearson_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,5 +178,5 @@ SELECT CASE WHEN regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS
 
 def ridership_capacity_regression_line(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Least-squares line of ridership on capacity over the routes with the most records."""
-    kept = keep_top_groups(_routed(spark, data_dir), "route_id", top_n)
+    kept = keep_top_groups(_routed(spark, data_dir, "ridership", "capacity"), "route_id", top_n)
     return CH.regression_line(kept, "ridership", "capacity")

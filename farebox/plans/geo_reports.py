@@ -37,7 +37,7 @@ def _pois(spark, data_dir):
 
 def _stop_ridership(spark, data_dir) -> DataFrame:
     """Per stop_id: ridership sum and distinct records (pre-aggregated before any join)."""
-    trips = distinct_records(read_source(spark, data_dir, "trip_records"))
+    trips = distinct_records(read_source(spark, data_dir, "trip_records"), ["stop_id", "ridership"])
     return (trips.filter(F.col("stop_id").isNotNull()).groupBy("stop_id")
             .agg(F.coalesce(F.sum("ridership"), F.lit(0)).alias("ridership_sum"),
                  F.count(F.lit(1)).alias("records")))

@@ -27,9 +27,9 @@ _CAP_SQL = """CAST(coalesce(sum(capacity), 0) AS BIGINT) AS capacity_sum,
   CAST(coalesce(sum(ridership), 0) AS DOUBLE) / nullif(coalesce(sum(capacity), 0), 0) AS utilization_rate"""
 
 
-def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter feed with one row per record_id."""
-    return distinct_records(read_source(spark, data_dir, "trip_records"))
+def trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The counter feed with one row per record_id, projected to ``columns``."""
+    return distinct_records(read_source(spark, data_dir, "trip_records"), columns or None)
 
 
 MONTHLY_ROUTE_UTILIZATION_SQL = f"""
@@ -44,7 +44,7 @@ def monthly_route_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     Ridership statistics, capacity total and utilization per calendar month
     and route (route ids exactly as recorded).
     """
-    out = R.ridership_patterns(trips(spark, data_dir), "monthly")
+    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "monthly")
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "route_id",
                       *_STAT_COLS, "capacity_sum", "utilization_rate")
 
@@ -59,7 +59,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2"""
 
 def daily_route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ridership per route with capacity use."""
-    out = R.ridership_patterns(trips(spark, data_dir), "daily")
+    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "daily")
     return out.select("service_date", "route_id", *_STAT_COLS, "capacity_sum", "utilization_rate")
 
 
@@ -71,7 +71,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2, 3"""
 
 def weekly_route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ridership per route on ISO-8601 weeks."""
-    out = R.ridership_patterns(trips(spark, data_dir), "weekly")
+    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "weekly")
     return out.select(F.col("iso_year").cast("int"), F.col("iso_week").cast("int"), "route_id",
                       *_STAT_COLS, "capacity_sum", "utilization_rate")
 
@@ -86,7 +86,7 @@ GROUP BY 1, 2"""
 
 def ridership_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pattern per route by scheduled departure hour (hours may pass 23)."""
-    out = R.ridership_patterns(trips(spark, data_dir), "hourly")
+    out = R.ridership_patterns(trips(spark, data_dir, "departure_time", "route_id", "ridership", "capacity"), "hourly")
     return out.select("hour", "route_id", *_STAT_COLS, "capacity_sum", "utilization_rate")
 
 
@@ -101,7 +101,7 @@ GROUP BY 1, 2"""
 def single_route_monthly_ridership(spark: SparkSession, data_dir: str, route: str = "R001",
                                    start: str = "2024-03-01", end: str = "2024-06-30") -> DataFrame:
     """Monthly ridership of one route over a date window; the route key is dropped."""
-    out = R.ridership_patterns(trips(spark, data_dir), "monthly", route_filter=route,
+    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "monthly", route_filter=route,
                                start_date=start, end_date=end)
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"),
                       *_STAT_COLS, "capacity_sum", "utilization_rate")
@@ -118,7 +118,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2"""
 
 def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals and averages per route with capacity total, average and utilization."""
-    return R.daily_summary(trips(spark, data_dir)).select(
+    return R.daily_summary(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity")).select(
         "service_date", "route_id", "ridership_sum", "ridership_mean", "ridership_median",
         "ridership_count", "capacity_sum", "capacity_mean", "utilization_rate")
 
@@ -133,7 +133,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2"""
 
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay statistics and on-time share (delay <= 5 min; null is late) per route and day."""
-    return R.performance_metrics(trips(spark, data_dir)).select(
+    return R.performance_metrics(trips(spark, data_dir, "route_id", "service_date", "delay")).select(
         "route_id", "service_date", "delay_mean", "delay_median", "delay_std", "delay_min",
         "delay_max", "delay_count", "on_time_percentage")
 
@@ -148,7 +148,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2, 3)"""
 
 def route_monthly_delay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay per route and month, each row carrying the route's total delay."""
-    out = R.compare_routes(trips(spark, data_dir), "delay", "month")
+    out = R.compare_routes(trips(spark, data_dir, "route_id", "service_date", "delay"), "delay", "month")
     return out.select("route_id", F.col("year").cast("int"), F.col("month").cast("int"),
                       F.col("delay_sum").cast("double"), "delay_mean", "delay_median",
                       "delay_std", "delay_count", F.col("total_delay").cast("double"))
@@ -164,7 +164,7 @@ ORDER BY total_ridership DESC, route_id LIMIT 5"""
 
 def top_routes_by_ridership(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """The busiest routes by total ridership with their statistics."""
-    out = R.compare_routes(trips(spark, data_dir), "ridership", None, top_n=top_n)
+    out = R.compare_routes(trips(spark, data_dir, "route_id", "ridership"), "ridership", None, top_n=top_n)
     return out.select("route_id", "total_ridership", "ridership_mean", "ridership_median",
                       "ridership_std", "ridership_count")
 
@@ -177,7 +177,7 @@ ORDER BY ridership_sum DESC, route_id, stop_id LIMIT 20"""
 
 def top_stops_by_ridership(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
     """The busiest stop-route pairs by total ridership."""
-    out = R.stop_performance(trips(spark, data_dir), "ridership", top_n=top_n)
+    out = R.stop_performance(trips(spark, data_dir, "route_id", "stop_id", "ridership"), "ridership", top_n=top_n)
     return out.select("route_id", "stop_id", *_STAT_COLS)
 
 
@@ -197,7 +197,7 @@ FROM t GROUP BY 1"""
 
 def ridership_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly series ('YYYY-Www') for the ten busiest routes plus the network total (route null)."""
-    return R.trend_series(trips(spark, data_dir), 10)
+    return R.trend_series(trips(spark, data_dir, "service_date", "route_id", "ridership"), 10)
 
 
 ROUTE_DELAY_BOXES_SQL = f"""
@@ -215,7 +215,7 @@ FROM q JOIN v USING (route_id) GROUP BY q.route_id, q1, median, q3, n"""
 
 def route_delay_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of delay for the fifteen routes with the highest median delay."""
-    return R.route_box_stats(trips(spark, data_dir), "delay", 15)
+    return R.route_box_stats(trips(spark, data_dir, "route_id", "delay"), "delay", 15)
 
 
 REMOTE_WORK_BRACKETS_SQL = f"""
@@ -231,7 +231,7 @@ GROUP BY 1, 2"""
 
 def remote_work_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridership statistics per right-closed remote-work bracket, empty ones kept."""
-    return R.remote_work_impact(trips(spark, data_dir))
+    return R.remote_work_impact(trips(spark, data_dir, "remote_work_percent", "ridership"))
 
 
 WEEKDAY_WEEKEND_REMOTE_BRACKETS_SQL = f"""
@@ -248,12 +248,12 @@ GROUP BY 1, 2"""
 
 def weekday_weekend_remote_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridership per 20-point remote-work bracket for weekdays and weekends."""
-    return R.weekday_weekend_impact(trips(spark, data_dir))
+    return R.weekday_weekend_impact(trips(spark, data_dir, "remote_work_percent", "service_date", "ridership"))
 
 
 def approx_route_ridership_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of ridership per route and month from a bounded sketch."""
-    out = R.approx_quantiles(trips(spark, data_dir))
+    out = R.approx_quantiles(trips(spark, data_dir, "route_id", "service_date", "ridership"))
     return out.select("route_id", F.col("year").cast("int"), F.col("month").cast("int"), "n",
                       F.col("p50").cast("bigint"), F.col("p90").cast("bigint"),
                       F.col("p99").cast("bigint"))
@@ -261,6 +261,22 @@ def approx_route_ridership_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def approx_distinct_trips_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct trips and stops per route and month; exact record count."""
-    out = R.approx_distinct_per_route(trips(spark, data_dir))
+    out = R.approx_distinct_per_route(trips(spark, data_dir, "route_id", "service_date", "trip_id", "stop_id"))
     return out.select("route_id", F.col("year").cast("int"), F.col("month").cast("int"),
                       "trips", "stops", "records")
+
+
+ROUTE_CAPACITY_PRESSURE_SQL = f"""
+SELECT route_id, CAST(regexp_extract(departure_time, '^([0-9]+):([0-9]+):([0-9]+)', 1) AS INT) AS hour,
+  count(*) AS departures, count_if(ridership > capacity) AS over_capacity,
+  count_if(ridership > capacity) / count(*) AS over_capacity_share,
+  avg(CAST(ridership AS DOUBLE) / capacity) AS mean_load_factor
+FROM {_DEDUP} t
+WHERE route_id IS NOT NULL AND regexp_matches(departure_time, '^[0-9]+:[0-9]+:[0-9]+')
+  AND ridership IS NOT NULL AND capacity > 0
+GROUP BY 1, 2"""
+
+
+def route_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crowding per route and departure hour: share of departures over capacity and mean load."""
+    return R.capacity_pressure(trips(spark, data_dir, "route_id", "departure_time", "ridership", "capacity"))

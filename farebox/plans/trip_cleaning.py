@@ -25,8 +25,9 @@ CLEAN_COLUMNS = ["record_id", "service_date", "route_id", "stop_id", "trip_id",
 _CLEANED: dict[tuple[str, str], str] = {}
 
 
-def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(read_source(spark, data_dir, "trip_records"))
+def trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The counter feed with one row per record_id, projected to ``columns`` (all by default)."""
+    return distinct_records(read_source(spark, data_dir, "trip_records"), columns or None)
 
 
 def _clock_sql(c: str) -> str:
@@ -69,6 +70,8 @@ def clean_trip_records(spark: SparkSession, data_dir: str, out_path: str | None
         else F.col(c) for c in CLEAN_COLUMNS])
     path = out_path or fresh_path(spark, "processed", "trip_records")
     save_table(cleaned, path, "parquet")
+    if out_path is None:
+        _CLEANED[(spark.sparkContext.applicationId, data_dir)] = path
     return spark.read.parquet(path)
 
 
@@ -89,7 +92,7 @@ FROM {_DEDUP} t"""
 
 def impute_trip_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric trip measurements with gaps filled by the column mean (as doubles)."""
-    df = trips(spark, data_dir).select("record_id", *NUMERIC5)
+    df = trips(spark, data_dir, *NUMERIC5)
     values = C.fit_fill_values(df, NUMERIC5, "mean")
     filled = C.apply_fill(df, values)
     return filled.select("record_id", *[F.col(c).cast("double") for c in NUMERIC5])
@@ -110,7 +113,7 @@ FROM f"""
 
 def zscore_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with ridership, capacity or delay more than 3 sample std from the mean."""
-    df = trips(spark, data_dir).select("record_id", "ridership", "capacity", "delay")
+    df = trips(spark, data_dir, "ridership", "capacity", "delay")
     return C.zscore_flags(df, C.TRIP_NUMERIC, 3.0).select("record_id", "is_outlier", "outlier_columns")
 
 
@@ -127,7 +130,7 @@ SELECT record_id, ridership_outlier, delay_outlier, ridership_outlier OR delay_o
 
 def iqr_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose ridership or delay lies beyond 3 IQRs outside the quartiles."""
-    df = trips(spark, data_dir).select("record_id", "ridership", "delay")
+    df = trips(spark, data_dir, "ridership", "delay")
     return C.iqr_flags(df, ("ridership", "delay"), 3.0).select(
         "record_id", "ridership_outlier", "delay_outlier", "is_outlier")
 
@@ -143,7 +146,7 @@ FROM t, l"""
 
 def one_hot_route_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 route indicator array over the sorted route levels, per record."""
-    df = trips(spark, data_dir).select("record_id", "route_id")
+    df = trips(spark, data_dir, "route_id")
     levels = C.fit_levels(df, "route_id")
     return df.select("record_id", "route_id",
                      C.one_hot_array("route_id", levels).alias("route_onehot"),
@@ -179,7 +182,7 @@ FROM g"""
 
 def trip_utilization_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median fill and z > 3 replacement on five measurements, plus utilization, ISO week, quarter."""
-    df = trips(spark, data_dir).select("record_id", "service_date", *NUMERIC5)
+    df = trips(spark, data_dir, "service_date", *NUMERIC5)
     df = C.fill_and_tame(df, NUMERIC5, 3.0)
     return df.select("record_id", *NUMERIC5,
                      F.try_divide(F.col("ridership"), F.nullif(F.col("capacity"), F.lit(0.0)))
@@ -200,7 +203,7 @@ FROM {_DEDUP} t"""
 
 def record_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar and clock features of each record's arrival timestamp."""
-    df = trips(spark, data_dir).select("record_id", "recorded_at")
+    df = trips(spark, data_dir, "recorded_at")
     out = calendar.add_time_features(df, "recorded_at", calendar.ALL_FEATURES, prefix="")
     ints = ("year", "month", "day", "hour", "minute", "quarter", "dayofweek", "week", "week_year")
     order = ("year", "month", "day", "hour", "minute", "quarter", "dayofweek", "is_weekend",
@@ -218,14 +221,14 @@ SELECT record_id, CASE WHEN position < floor(0.8 * n) THEN 'train' ELSE 'test' E
 
 def time_ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oldest 80% of records (by service_date, record_id) train, the rest test."""
-    df = trips(spark, data_dir).select("record_id", "service_date")
+    df = trips(spark, data_dir, "service_date")
     out = ordered_split(df, ["service_date", "record_id"], 0.8)
     return out.select("record_id", "split", "position")
 
 
 def seeded_random_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Exactly sized random 80/20 split, a function of the seed and record_id only."""
-    df = trips(spark, data_dir).select("record_id")
+    df = trips(spark, data_dir, "record_id")
     return seeded_split(df, "record_id", 0.2, seed).select("record_id", "split")
 
 

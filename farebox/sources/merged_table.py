@@ -79,11 +79,14 @@ class MergedTable:
 
     # ------------------------------------------------------------ merge
     def merge(self, batch: DataFrame, tag: str | None = None, max_dates: int = 10000) -> bool:
-        """Merge a batch of records; returns False when ``tag`` was already committed."""
+        """Merge a batch of records; returns False when ``tag`` was already committed.
+
+        Copies of a record in the batch are identical rows and collapse to one.
+        """
         log = self._log()
         if tag is not None and any(e.get("tag") == tag for e in log):
             return False
-        batch = batch.dropDuplicates([self.record_key])
+        batch = batch.distinct()
         dates = [r[0] for r in batch.select(self.date_col).distinct().limit(max_dates + 1).collect()]
         ledger = self._ledger(log, dates if len(dates) <= max_dates else None)
         fresh = batch if ledger is None else batch.join(ledger, self.record_key, "left_anti")

@@ -20,6 +20,7 @@ CASES = [
     (P.route_delay_boxes, P.ROUTE_DELAY_BOXES_SQL),
     (P.remote_work_brackets, P.REMOTE_WORK_BRACKETS_SQL),
     (P.weekday_weekend_remote_brackets, P.WEEKDAY_WEEKEND_REMOTE_BRACKETS_SQL),
+    (P.route_capacity_pressure, P.ROUTE_CAPACITY_PRESSURE_SQL),
 ]
 
 
