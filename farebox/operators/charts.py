@@ -255,3 +255,10 @@ def regression_line(df: DataFrame, y: str, x: str) -> DataFrame:
     return stats.select(slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
                         F.col("n").cast("bigint").alias("n"))
 
+
+
+def heatmap_wide(df: DataFrame, row_col: str, col_col: str, value: str, levels=None) -> DataFrame:
+    """Mean of ``value`` with ``row_col`` down and one column per ``col_col`` level across."""
+    grouped = df.filter(F.col(row_col).isNotNull() & F.col(col_col).isNotNull()).groupBy(row_col)
+    pivoted = grouped.pivot(col_col, list(levels)) if levels is not None else grouped.pivot(col_col)
+    return pivoted.agg(F.avg(value))

@@ -248,6 +248,8 @@ def process_trips(df: DataFrame, key_columns=("route_id", "stop_id"), numeric=TR
     """
     df = parse_clock_columns(df)
     df = df.na.drop(subset=list(key_columns))
+    # The fits below are separate aggregate passes; callers persist the input so
+    # that each pass reads it once instead of re-running the deduplication.
     medians = fit_fill_values(df, numeric, "median")
     modes = fit_fill_values(df, categorical, "mode")
     df = apply_fill(df, medians)
@@ -264,3 +266,34 @@ def column_name_report(df: DataFrame) -> DataFrame:
     rows = [(i, orig, new) for i, (orig, new) in enumerate(zip(df.columns, cleaned))]
     return df.sparkSession.createDataFrame(
         rows, "position int, original_name string, clean_name string")
+
+
+def parse_datetime_columns(df: DataFrame, columns, fmt: str | None = None) -> DataFrame:
+    """Parse text columns to timestamp_ntz, per row; values that do not parse become null.
+
+    ``fmt`` is a Spark datetime pattern (e.g. ``dd/MM/yyyy``); without it the
+    ISO forms Spark casts from are accepted.
+    """
+    exprs = {}
+    for c in columns:
+        if c not in df.columns:
+            continue
+        if fmt is None:
+            exprs[c] = F.col(c).cast("string").try_cast("timestamp_ntz")
+        else:
+            exprs[c] = F.try_to_timestamp(F.col(c).cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+    return df.withColumns(exprs)
+
+
+def fill_constant(df: DataFrame, values: dict) -> DataFrame:
+    """Replace nulls with given literals per column."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items() if c in df.columns})
+
+
+def label_encode(df: DataFrame, col: str, order_cols=("recorded_at", "record_id")) -> DataFrame:
+    """Add ``<col>_encoded``: 0-based code of the value in first-seen order; null stays null.
+
+    The code table holds one row per distinct value and is joined back.
+    """
+    codes = first_seen_codes(df, col, order_cols).select(col, F.col("route_code").alias(f"{col}_encoded"))
+    return df.join(codes, col, "left")

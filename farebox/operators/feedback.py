@@ -8,6 +8,7 @@ the few winning words reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +88,7 @@ def process_feedback(df: DataFrame, keywords: list[str] | None = None, n_keyword
     """
     kept = text_measures(clean_and_filter(df))
     if keywords is None:
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         keywords = [r["word"] for r in top_keywords(kept, n=n_keywords).orderBy("rank").collect()]
     out = flag_keywords(kept, keywords).withColumn("feedback_ts", X.parse_feedback_date("feedback_date"))
     return out, keywords

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +65,14 @@ def clean_trip_records(spark: SparkSession, data_dir: str, out_path: str | None
     folder under the shared work folder) and returned as read back, so later
     jobs start from the written table instead of re-running the fits.
     """
-    cleaned = C.process_trips(trips(spark, data_dir))
+    records = trips(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = C.process_trips(records)
     cleaned = cleaned.select(*[F.col(c).cast("int") if c in (
         "service_year", "service_month", "service_day", "service_dayofweek", "service_quarter")
         else F.col(c) for c in CLEAN_COLUMNS])
     path = out_path or fresh_path(spark, "processed", "trip_records")
     save_table(cleaned, path, "parquet")
+    records.unpersist()
     if out_path is None:
         _CLEANED[(spark.sparkContext.applicationId, data_dir)] = path
     return spark.read.parquet(path)
@@ -182,7 +185,7 @@ FROM g"""
 
 def trip_utilization_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median fill and z > 3 replacement on five measurements, plus utilization, ISO week, quarter."""
-    df = trips(spark, data_dir, "service_date", *NUMERIC5)
+    df = trips(spark, data_dir, "service_date", *NUMERIC5).persist(StorageLevel.MEMORY_AND_DISK)
     df = C.fill_and_tame(df, NUMERIC5, 3.0)
     return df.select("record_id", *NUMERIC5,
                      F.try_divide(F.col("ridership"), F.nullif(F.col("capacity"), F.lit(0.0)))

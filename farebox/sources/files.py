@@ -75,3 +75,19 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(data_dir, name))
+
+
+def save_processed(df: DataFrame, processed_dir: str, file_name: str) -> str:
+    """Write ``df`` under ``processed_dir`` by the name's suffix; an unknown suffix writes Parquet."""
+    stem, _, suffix = file_name.rpartition(".")
+    if suffix.lower() not in FORMATS + ("jsonl",):
+        file_name = f"{file_name if not stem else stem}.parquet"
+    return save_table(df, f"{processed_dir.rstrip('/')}/{file_name}")
+
+
+def run_pipeline(spark: SparkSession, input_path: str, output_path: str, transform,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """Load a table, apply ``transform`` (DataFrame -> DataFrame), write it, and return the written rows."""
+    out = transform(load_table(spark, input_path, schema))
+    save_table(out, output_path)
+    return load_table(spark, output_path, out.schema)
