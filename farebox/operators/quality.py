@@ -49,3 +49,20 @@ def missing_key_records(records: DataFrame, keys=("route_id", "stop_id")) -> Dat
     for k in keys:
         cond = cond | F.col(k).isNull()
     return records.filter(cond)
+
+
+def delivery_lag_profile(records: DataFrame, date_col: str = "service_date",
+                         recorded_col: str = "recorded_at", late_hours: int = 48) -> DataFrame:
+    """Per service date: records, exact median and maximum delivery lag in hours, and the late share.
+
+    The lag is recorded_at minus the service date; the profile sizes
+    reprocessing windows and streaming state for late records.
+    """
+    lag = (F.unix_micros(F.col(recorded_col).cast("timestamp"))
+           - F.unix_micros(F.col(date_col).cast("timestamp"))) / F.lit(3.6e9)
+    return (records.withColumn("_lag", lag)
+            .groupBy(date_col)
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.median("_lag").cast("double").alias("median_lag_hours"),
+                 F.max("_lag").alias("max_lag_hours"),
+                 F.avg((F.col("_lag") > late_hours).cast("double")).alias("late_share")))

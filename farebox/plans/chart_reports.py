@@ -51,7 +51,8 @@ GROUP BY 1, 2"""
 
 def route_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridership per route and scheduled departure hour, long form (observed pairs only)."""
-    df = _routed(spark, data_dir, "departure_time", "ridership").withColumn("hour", clock_hours("departure_time")).filter(
+    df = _routed(spark, data_dir, "departure_time", "ridership").withColumn(
+        "hour", clock_hours("departure_time")).filter(
         F.col("hour").isNotNull())
     return (df.groupBy("route_id", "hour")
             .agg(F.avg("ridership").alias("mean_ridership"), F.count("ridership").alias("n")))

@@ -27,6 +27,11 @@ _CAP_SQL = """CAST(coalesce(sum(capacity), 0) AS BIGINT) AS capacity_sum,
   CAST(coalesce(sum(ridership), 0) AS DOUBLE) / nullif(coalesce(sum(capacity), 0), 0) AS utilization_rate"""
 
 
+_STAT_COLS = ["ridership_sum", "ridership_mean", "ridership_median", "ridership_std",
+              "ridership_count"]
+_RIDE = ("service_date", "route_id", "ridership", "capacity")
+
+
 def trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The counter feed with one row per record_id, projected to ``columns``."""
     return distinct_records(read_source(spark, data_dir, "trip_records"), columns or None)
@@ -44,13 +49,11 @@ def monthly_route_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     Ridership statistics, capacity total and utilization per calendar month
     and route (route ids exactly as recorded).
     """
-    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "monthly")
+    out = R.ridership_patterns(trips(spark, data_dir, *_RIDE), "monthly")
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "route_id",
                       *_STAT_COLS, "capacity_sum", "utilization_rate")
 
 
-_STAT_COLS = ["ridership_sum", "ridership_mean", "ridership_median", "ridership_std",
-              "ridership_count"]
 
 DAILY_ROUTE_RIDERSHIP_SQL = f"""
 SELECT service_date, route_id, {_STATS_SQL}, {_CAP_SQL}
@@ -59,7 +62,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2"""
 
 def daily_route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ridership per route with capacity use."""
-    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "daily")
+    out = R.ridership_patterns(trips(spark, data_dir, *_RIDE), "daily")
     return out.select("service_date", "route_id", *_STAT_COLS, "capacity_sum", "utilization_rate")
 
 
@@ -71,7 +74,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2, 3"""
 
 def weekly_route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ridership per route on ISO-8601 weeks."""
-    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "weekly")
+    out = R.ridership_patterns(trips(spark, data_dir, *_RIDE), "weekly")
     return out.select(F.col("iso_year").cast("int"), F.col("iso_week").cast("int"), "route_id",
                       *_STAT_COLS, "capacity_sum", "utilization_rate")
 
@@ -86,7 +89,8 @@ GROUP BY 1, 2"""
 
 def ridership_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pattern per route by scheduled departure hour (hours may pass 23)."""
-    out = R.ridership_patterns(trips(spark, data_dir, "departure_time", "route_id", "ridership", "capacity"), "hourly")
+    rows = trips(spark, data_dir, "departure_time", "route_id", "ridership", "capacity")
+    out = R.ridership_patterns(rows, "hourly")
     return out.select("hour", "route_id", *_STAT_COLS, "capacity_sum", "utilization_rate")
 
 
@@ -101,7 +105,7 @@ GROUP BY 1, 2"""
 def single_route_monthly_ridership(spark: SparkSession, data_dir: str, route: str = "R001",
                                    start: str = "2024-03-01", end: str = "2024-06-30") -> DataFrame:
     """Monthly ridership of one route over a date window; the route key is dropped."""
-    out = R.ridership_patterns(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity"), "monthly", route_filter=route,
+    out = R.ridership_patterns(trips(spark, data_dir, *_RIDE), "monthly", route_filter=route,
                                start_date=start, end_date=end)
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"),
                       *_STAT_COLS, "capacity_sum", "utilization_rate")
@@ -118,7 +122,7 @@ FROM {_DEDUP} t WHERE route_id IS NOT NULL GROUP BY 1, 2"""
 
 def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals and averages per route with capacity total, average and utilization."""
-    return R.daily_summary(trips(spark, data_dir, "service_date", "route_id", "ridership", "capacity")).select(
+    return R.daily_summary(trips(spark, data_dir, *_RIDE)).select(
         "service_date", "route_id", "ridership_sum", "ridership_mean", "ridership_median",
         "ridership_count", "capacity_sum", "capacity_mean", "utilization_rate")
 
@@ -177,7 +181,8 @@ ORDER BY ridership_sum DESC, route_id, stop_id LIMIT 20"""
 
 def top_stops_by_ridership(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
     """The busiest stop-route pairs by total ridership."""
-    out = R.stop_performance(trips(spark, data_dir, "route_id", "stop_id", "ridership"), "ridership", top_n=top_n)
+    rows = trips(spark, data_dir, "route_id", "stop_id", "ridership")
+    out = R.stop_performance(rows, "ridership", top_n=top_n)
     return out.select("route_id", "stop_id", *_STAT_COLS)
 
 
@@ -248,7 +253,8 @@ GROUP BY 1, 2"""
 
 def weekday_weekend_remote_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ridership per 20-point remote-work bracket for weekdays and weekends."""
-    return R.weekday_weekend_impact(trips(spark, data_dir, "remote_work_percent", "service_date", "ridership"))
+    rows = trips(spark, data_dir, "remote_work_percent", "service_date", "ridership")
+    return R.weekday_weekend_impact(rows)
 
 
 def approx_route_ridership_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +267,8 @@ def approx_route_ridership_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def approx_distinct_trips_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct trips and stops per route and month; exact record count."""
-    out = R.approx_distinct_per_route(trips(spark, data_dir, "route_id", "service_date", "trip_id", "stop_id"))
+    rows = trips(spark, data_dir, "route_id", "service_date", "trip_id", "stop_id")
+    out = R.approx_distinct_per_route(rows)
     return out.select("route_id", F.col("year").cast("int"), F.col("month").cast("int"),
                       "trips", "stops", "records")
 
@@ -279,4 +286,5 @@ GROUP BY 1, 2"""
 
 def route_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crowding per route and departure hour: share of departures over capacity and mean load."""
-    return R.capacity_pressure(trips(spark, data_dir, "route_id", "departure_time", "ridership", "capacity"))
+    rows = trips(spark, data_dir, "route_id", "departure_time", "ridership", "capacity")
+    return R.capacity_pressure(rows)

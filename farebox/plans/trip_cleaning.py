@@ -257,3 +257,17 @@ def trip_feed_validation(spark: SparkSession, data_dir: str, quarantine_path: st
     path = quarantine_path or fresh_path(spark, "quarantine", "trip_records")
     save_table(missing_key_records(distinct_records(raw)), path, "parquet")
     return feed_quality(raw)
+
+
+LATE_RECORD_LAG_PROFILE_SQL = f"""
+SELECT service_date, count(*) AS records,
+  median(epoch_us(recorded_at) - epoch_us(service_date)) / 3.6e9 AS median_lag_hours,
+  max(epoch_us(recorded_at) - epoch_us(service_date)) / 3.6e9 AS max_lag_hours,
+  avg(CASE WHEN (epoch_us(recorded_at) - epoch_us(service_date)) / 3.6e9 > 48 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM {_DEDUP} t GROUP BY 1"""
+
+
+def late_record_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lag of counter records per service date: median, maximum and share over 48 hours."""
+    from farebox.operators.quality import delivery_lag_profile
+    return delivery_lag_profile(trips(spark, data_dir, "service_date", "recorded_at"))

@@ -18,6 +18,7 @@ CASES = [
     (P.record_time_features, P.RECORD_TIME_FEATURES_SQL),
     (P.time_ordered_split, P.TIME_ORDERED_SPLIT_SQL),
     (P.trip_feed_validation, P.TRIP_FEED_VALIDATION_SQL),
+    (P.late_record_lag_profile, P.LATE_RECORD_LAG_PROFILE_SQL),
 ]
 
 
