@@ -58,8 +58,7 @@ def delivery_lag_profile(records: DataFrame, date_col: str = "service_date",
     The lag is recorded_at minus the service date; the profile sizes
     reprocessing windows and streaming state for late records.
     """
-    lag = (F.unix_micros(F.col(recorded_col).cast("timestamp"))
-           - F.unix_micros(F.col(date_col).cast("timestamp"))) / F.lit(3.6e9)
+    lag = F.timestamp_diff("MICROSECOND", F.col(date_col), F.col(recorded_col)) / F.lit(3.6e9)
     return (records.withColumn("_lag", lag)
             .groupBy(date_col)
             .agg(F.count(F.lit(1)).alias("records"),
