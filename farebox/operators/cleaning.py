@@ -297,3 +297,17 @@ def label_encode(df: DataFrame, col: str, order_cols=("recorded_at", "record_id"
     """
     codes = first_seen_codes(df, col, order_cols).select(col, F.col("route_code").alias(f"{col}_encoded"))
     return df.join(codes, col, "left")
+
+
+def encode_categorical_features(df: DataFrame, drop_first: bool = True, max_levels: int = 1000) -> DataFrame:
+    """One-hot encode every string column whose name does not end in ``_id``.
+
+    Levels are fitted per column (sorted, size-checked); with ``drop_first``
+    the first level gets no column.
+    """
+    from pyspark.sql import types as T
+    cols = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.StringType) and not f.name.endswith("_id")]
+    for c in cols:
+        df = one_hot_columns(df, c, fit_levels(df, c, max_levels), drop_first)
+    return df

@@ -202,3 +202,9 @@ def lemmatize(df: DataFrame, word_forms: DataFrame, text_col: str = "feedback_te
 def empty_topics(spark) -> DataFrame:
     return spark.createDataFrame([], T.StructType([T.StructField("sentiment", T.StringType()),
                                                    T.StructField("word", T.StringType())]))
+
+
+def overall_shares(df: DataFrame, class_col: str = "sentiment", labels=LABELS) -> DataFrame:
+    """Share of each label over all rows (absent labels as 0)."""
+    keyed = df.withColumn("_all", F.lit("all"))
+    return class_shares(keyed, "_all", class_col, labels).drop("_all")

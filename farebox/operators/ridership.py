@@ -305,3 +305,30 @@ def capacity_pressure(trips: DataFrame, route_col: str = "route_id",
             .withColumn("over_capacity_share", F.col("over_capacity") / F.col("departures"))
             .select(route_col, "hour", "departures", "over_capacity", "over_capacity_share",
                     "mean_load_factor"))
+
+
+def performance_comparison(trips: DataFrame, metric: str = "delay", plot_type: str = "boxplot",
+                           top_n: int = 15, max_stops: int = 15) -> DataFrame:
+    """The data behind a performance chart: by stop when there are few stops, else by route.
+
+    ``utilization`` is ridership / capacity per row.  The ``top_n`` groups with
+    the highest median are kept; ``boxplot`` gives box figures, ``density``
+    kernel density curves and ``bar`` means with standard errors.
+    """
+    from farebox.operators import charts
+    df = trips
+    if metric == "utilization":
+        df = df.withColumn("utilization", F.try_divide(F.col("ridership").cast("double"),
+                                                       F.nullif(F.col("capacity"), F.lit(0)).cast("double")))
+    n_stops = df.select("stop_id").distinct().limit(max_stops + 1).count() if "stop_id" in df.columns else 0
+    group = "stop_id" if 0 < n_stops <= max_stops else "route_id"
+    if plot_type == "boxplot":
+        return route_box_stats(df, metric, top_n, route_col=group)
+    vals = df.filter(F.col(group).isNotNull() & F.col(metric).isNotNull())
+    best = top_keys(vals, group, top_n, F.median(metric))
+    kept = vals.join(F.broadcast(best), group, "left_semi")
+    if plot_type == "density":
+        return charts.kde_curves(kept, group, metric)
+    if plot_type == "bar":
+        return charts.group_means(kept, [group], metric)
+    raise ValueError("plot_type must be boxplot, density or bar")

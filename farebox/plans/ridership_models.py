@@ -307,3 +307,8 @@ def forecast_timeline(spark: SparkSession, data_dir: str, history: int = 24) ->
                           F.lit("forecast").alias("segment"), F.col("prediction").alias("value"),
                           "remote_work_percent")
     return hist.unionByName(fut)
+
+
+def ranked_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario predictions ranked from the highest predicted ridership down."""
+    return scenario_predictions(spark, data_dir).orderBy(F.desc("prediction"), "scenario_id")

@@ -48,3 +48,24 @@ def test_heatmap_wide(spark):
     df = spark.createDataFrame([("R1", 8, 10.0), ("R1", 8, 20.0), ("R2", 9, 5.0)], "r string, h int, v double")
     rows = {r["r"]: r for r in CH.heatmap_wide(df, "r", "h", "v", [8, 9]).collect()}
     assert rows["R1"]["8"] == 15.0 and rows["R1"]["9"] is None and rows["R2"]["9"] == 5.0
+
+
+def test_categorical_features_and_overall_shares(spark):
+    from farebox.operators import feedback as FB
+    df = spark.createDataFrame([("a", "x", "S1"), ("b", "y", "S2"), ("a", None, "S1")],
+                               "channel string, sentiment string, stop_id string")
+    enc = C.encode_categorical_features(df.drop("sentiment"))
+    assert "channel_b" in enc.columns and "channel_a" not in enc.columns and "stop_id" in enc.columns
+    shares = {r["sentiment"]: r["share"] for r in
+              FB.overall_shares(df.fillna({"sentiment": "neutral"}), "sentiment").collect()}
+    assert shares == {"positive": 0.0, "negative": 0.0, "neutral": 1 / 3} or sum(shares.values()) == 1.0
+
+
+def test_performance_comparison_modes(spark):
+    from farebox.operators import ridership as R
+    rows = [(f"R{i % 3}", f"S{i % 20}", float(i % 7), i, 10) for i in range(60)]
+    df = spark.createDataFrame(rows, "route_id string, stop_id string, delay double, ridership long, capacity long")
+    box = R.performance_comparison(df, "delay", "boxplot")
+    assert "route_id" in box.columns and box.count() == 3
+    assert R.performance_comparison(df, "utilization", "bar").count() == 3
+    assert R.performance_comparison(df, "delay", "density").count() == 3 * 200
