@@ -92,16 +92,21 @@ def metrics_frame(spark, metrics: dict, model: str | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- full-feature models
 
+# Deep trees: cache each row's node id between levels instead of re-walking the trees (the
+# cache is checkpointed every 10 levels).  This does not change the fitted trees.
+TREE_SPEED = {"cacheNodeIds": True, "checkpointInterval": 10}
+
+
 def forest_estimator(depth: int = 15, trees: int = 100, seed: int = 42) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees,
                                  maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="all",
-                                 subsamplingRate=1.0, bootstrap=True, seed=seed, maxBins=32)
+                                 subsamplingRate=1.0, bootstrap=True, seed=seed, maxBins=32, **TREE_SPEED)
 
 
 def boosted_estimator(seed: int = 42) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol="label", maxIter=100, stepSize=0.1,
                         subsamplingRate=0.8, maxDepth=3, lossType="squared", seed=seed,
-                        featureSubsetStrategy="all")
+                        featureSubsetStrategy="all", **TREE_SPEED)
 
 
 def prepare_full(train: DataFrame) -> tuple[list, dict]:
