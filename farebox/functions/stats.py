@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 STAT_NAMES = ("sum", "mean", "median", "std", "count")
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def zero_sum(col) -> Column:
-    """Sum of non-null values, 0 when there are none."""
-    return F.coalesce(F.sum(_c(col)), F.lit(0))
-
-
 def summary_aggs(col: str, prefix: str | None = None, stats=STAT_NAMES,
                  names: dict[str, str] | None = None) -> list[Column]:
     """Aggregates ``<prefix>_sum, _mean, _median, _std, _count`` of ``col``."""

@@ -17,8 +17,6 @@ standard deviation inside the solver, which scales the L2 part of
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -183,6 +181,3 @@ def importance_frame(spark, model: PipelineModel, top_n: int = 20) -> DataFrame:
     rows = [(k + 1, names[i] if i < len(names) else f"f{i}", float(imp[i])) for k, i in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
-
-def is_close(a: float, b: float) -> bool:
-    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

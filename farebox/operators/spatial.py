@@ -219,3 +219,17 @@ def sample_rasters(points: DataFrame, rasters: DataFrame, pixels: DataFrame, key
     sampled = cells.join(px, ["raster_id", "row", "col"], "left")
     return (sampled.groupBy(key)
             .agg(F.array_sort(F.collect_list(F.struct("raster_id", "value"))).alias("raster_values")))
+
+
+def reproject_points(df: DataFrame, source_crs: str, target_crs: str, x: str = "x", y: str = "y") -> DataFrame:
+    """Move point columns between EPSG:4326 (lon/lat degrees) and EPSG:3857 (metres).
+
+    Same source and target is a no-op; other pairs are not supported.
+    """
+    if source_crs == target_crs:
+        return df
+    if (source_crs, target_crs) == ("EPSG:4326", "EPSG:3857"):
+        return df.withColumns({x: G.mercator_x(x), y: G.mercator_y(y)})
+    if (source_crs, target_crs) == ("EPSG:3857", "EPSG:4326"):
+        return df.withColumns({x: G.inverse_mercator_lon(x), y: G.inverse_mercator_lat(y)})
+    raise ValueError(f"unsupported reprojection {source_crs} -> {target_crs}")

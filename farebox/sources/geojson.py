@@ -8,8 +8,6 @@ and explodes their features.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +58,3 @@ def read_points(spark: SparkSession, path: str, properties: T.StructType,
                     F.col("f.geometry.coordinates")[0].alias(lon),
                     F.col("f.geometry.coordinates")[1].alias(lat)))
 
-
-def empty_collection() -> str:
-    return json.dumps({"type": "FeatureCollection", "features": []})

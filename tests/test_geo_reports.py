@@ -84,3 +84,11 @@ def test_grid_counts_sum_to_located_stops(spark, mid_dir):
     grid = P.stop_density_grid(spark, mid_dir)
     located = spark.read.parquet(f"{mid_dir}/stops.parquet").dropna(subset=["latitude", "longitude"])
     assert grid.agg(F.sum("stop_count")).first()[0] == located.count()
+
+
+def test_reprojection_round_trip(spark):
+    df = spark.createDataFrame([(8.9, 44.4), (-122.4, 37.8)], "x double, y double")
+    there = S.reproject_points(df, "EPSG:4326", "EPSG:3857")
+    back = S.reproject_points(there, "EPSG:3857", "EPSG:4326").collect()
+    assert [(round(r["x"], 9), round(r["y"], 9)) for r in back] == [(8.9, 44.4), (-122.4, 37.8)]
+    assert S.reproject_points(df, "EPSG:3857", "EPSG:3857") is df
