@@ -30,7 +30,9 @@ def _key(spark: SparkSession, data_dir: str, name: str):
 
 
 def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Folder key for models saved per data folder and library version."""
+    from farebox import __version__
+    return hashlib.sha1(f"{__version__}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
 
 
 # ---------------------------------------------------------------- splits
