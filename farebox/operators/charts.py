@@ -173,46 +173,70 @@ def spearman_matrix(df: DataFrame, columns) -> DataFrame:
     return _matrix_frame(df.sparkSession, out, columns)
 
 
-def _kendall_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Concordant minus discordant pairs and tie counts from weighted (a, b) cells."""
-    pdf = pdf.sort_values(["a", "b"])
-    a = pdf["a"].to_numpy()
-    b = pdf["b"].to_numpy()
-    w = pdf["w"].to_numpy().astype(np.float64)
-    b_levels, b_idx = np.unique(b, return_inverse=True)
-    tree = np.zeros(len(b_levels) + 1)
+DENSE_CELLS = 20_000_000
+
+
+def _concordance_dense(ai, bi, w, na, nb) -> float:
+    """Sum over cells of w * (pairs below-left - pairs above-left) from 2-D cumulative sums."""
+    m = np.zeros((na, nb))
+    np.add.at(m, (ai, bi), w)
+    cum = m.cumsum(axis=0).cumsum(axis=1)
+    upto_prev_rows = np.zeros((na, nb))
+    upto_prev_rows[1:, :] = cum[:-1, :]
+    below = np.zeros((na, nb))
+    below[1:, 1:] = cum[:-1, :-1]
+    rows_before = np.zeros(na)
+    rows_before[1:] = m.sum(axis=1).cumsum()[:-1]
+    above = rows_before[:, None] - upto_prev_rows
+    return float((m * (below - above)).sum())
+
+
+def _concordance_tree(ai, bi, w, nb) -> float:
+    """The same sum with a Fenwick tree over b, rows taken in a order (a groups at a time)."""
+    order = np.lexsort((bi, ai))
+    ai, bi, w = ai[order], bi[order], w[order]
+    tree = np.zeros(nb + 1)
 
     def add(i, v):
         i += 1
-        while i < len(tree):
+        while i <= nb:
             tree[i] += v
             i += i & (-i)
 
     def prefix(i):
-        s = 0.0
+        total = 0.0
         while i > 0:
-            s += tree[i]
+            total += tree[i]
             i -= i & (-i)
-        return s
+        return total
 
-    total_seen = 0.0
-    s = 0.0
-    start = 0
-    n = len(a)
+    seen, s, start, n = 0.0, 0.0, 0, len(ai)
     while start < n:
         end = start
-        while end < n and a[end] == a[start]:
+        while end < n and ai[end] == ai[start]:
             end += 1
         for j in range(start, end):
-            below = prefix(b_idx[j])
-            above = total_seen - prefix(b_idx[j] + 1)
-            s += w[j] * (below - above)
+            below = prefix(bi[j])
+            s += w[j] * (below - (seen - prefix(bi[j] + 1)))
         for j in range(start, end):
-            add(b_idx[j], w[j])
-            total_seen += w[j]
+            add(bi[j], w[j])
+            seen += w[j]
         start = end
-    wa = pdf.groupby("a")["w"].sum().to_numpy().astype(np.float64)
-    wb = pdf.groupby("b")["w"].sum().to_numpy().astype(np.float64)
+    return s
+
+
+def _kendall_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Concordant minus discordant pairs and tie counts from weighted (a, b) cells."""
+    a_levels, ai = np.unique(pdf["a"].to_numpy(), return_inverse=True)
+    b_levels, bi = np.unique(pdf["b"].to_numpy(), return_inverse=True)
+    w = pdf["w"].to_numpy().astype(np.float64)
+    na, nb = len(a_levels), len(b_levels)
+    if na * nb <= DENSE_CELLS:
+        s = _concordance_dense(ai, bi, w, na, nb)
+    else:
+        s = _concordance_tree(ai, bi, w, nb)
+    wa = np.bincount(ai, weights=w, minlength=na)
+    wb = np.bincount(bi, weights=w, minlength=nb)
     return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "s": [s], "n": [float(w.sum())],
                          "ta": [float((wa * (wa - 1) / 2).sum())],
                          "tb": [float((wb * (wb - 1) / 2).sum())]})

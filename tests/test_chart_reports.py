@@ -102,3 +102,11 @@ def test_kendall_job_is_symmetric(spark, odd_dir):
     assert len(got) == 36
     for (a, b), v in got.items():
         assert got[(b, a)] == v
+
+
+def test_kendall_dense_and_tree_paths_agree():
+    rng = np.random.default_rng(3)
+    ai = rng.integers(0, 40, 500)
+    bi = rng.integers(0, 30, 500)
+    w = rng.integers(1, 5, 500).astype(float)
+    assert CH._concordance_dense(ai, bi, w, 40, 30) == pytest.approx(CH._concordance_tree(ai, bi, w, 30))
