@@ -109,7 +109,9 @@ def nearest(points: DataFrame, targets: DataFrame, key: str, target_key: str,
     span = max(span, max(stats["y1"], pts_stats["y1"]) - min(stats["y0"], pts_stats["y0"]), 1.0)
     if start_size is None:
         area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), 1.0)
-        start_size = max(math.sqrt(area / stats["n"]) / 4, span / 4096, 0.5)
+        # The mean spacing of targets: most points have a target closer than that, so they
+        # resolve in the first round with about nine candidates each.
+        start_size = max(math.sqrt(area / stats["n"]), span / 4096, 0.5)
     size = start_size
     pending = points.select(key, "x", "y")
     found = []
