@@ -53,6 +53,26 @@ def zone_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_point, F.lit(0.0)).otherwise(G.polygon_perimeter(projected)).alias("perimeter_m"))
 
 
+ZONE_AREA_PERIMETER_SQL = """
+WITH z AS (SELECT zone_id, geometry_type, coordinates FROM service_zones WHERE coordinates IS NOT NULL),
+parts AS (SELECT zone_id, unnest(coordinates) AS part, generate_subscripts(coordinates, 1) AS pi FROM z),
+rings AS (SELECT zone_id, pi, unnest(part) AS ring, generate_subscripts(part, 1) AS ri FROM parts),
+verts AS (SELECT zone_id, pi, ri, unnest(ring) AS v, generate_subscripts(ring, 1) AS vi FROM rings),
+proj AS (SELECT zone_id, pi, ri, vi, 6378137.0 * radians(v.x) AS x,
+           6378137.0 * ln(tan(pi() / 4 + radians(v.y) / 2)) AS y FROM verts),
+edges AS (SELECT zone_id, pi, ri, x, y, lead(x) OVER w AS x2, lead(y) OVER w AS y2 FROM proj
+          WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY vi)),
+ring_stats AS (SELECT zone_id, pi, ri, abs(sum(x * y2 - x2 * y)) / 2 AS area,
+                 sum(sqrt(pow(x2 - x, 2) + pow(y2 - y, 2))) AS len
+               FROM edges WHERE x2 IS NOT NULL GROUP BY 1, 2, 3),
+per_zone AS (SELECT zone_id, sum(CASE WHEN ri = 1 THEN area ELSE -area END) AS area, sum(len) AS len
+             FROM ring_stats GROUP BY 1)
+SELECT z.zone_id, z.geometry_type,
+  CASE WHEN z.geometry_type = 'Point' THEN 0.0 ELSE coalesce(p.area, 0.0) END AS area_m2,
+  CASE WHEN z.geometry_type = 'Point' THEN 0.0 ELSE coalesce(p.len, 0.0) END AS perimeter_m
+FROM z LEFT JOIN per_zone p USING (zone_id)"""
+
+
 def zone_area_perimeter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planar area (holes subtracted, parts summed) and perimeter of each zone, in metres."""
     return zone_geometry(spark, data_dir)
@@ -145,6 +165,19 @@ def stop_access_vs_ridership(spark: SparkSession, data_dir: str, radius: float =
                                  F.nullif(F.col("records"), F.lit(0))).alias("ridership_per_record")))
 
 
+ZONE_STOP_DENSITY_SQL = f"""
+WITH za AS ({ZONE_AREA_PERIMETER_SQL}),
+r AS (SELECT stop_id, coalesce(sum(ridership), 0) AS rs FROM (SELECT DISTINCT * FROM trip_records) t
+      WHERE stop_id IS NOT NULL GROUP BY 1),
+s AS (SELECT st.zone_id, count(*) AS stop_count, coalesce(sum(r.rs), 0) AS rs
+      FROM stops st LEFT JOIN r USING (stop_id) WHERE st.zone_id IS NOT NULL GROUP BY 1)
+SELECT z.zone_id, za.area_m2 / 1e6 AS area_km2, coalesce(s.stop_count, 0) AS stop_count,
+  CAST(coalesce(s.rs, 0) AS BIGINT) AS ridership_sum,
+  coalesce(s.stop_count, 0) / nullif(za.area_m2 / 1e6, 0) AS stops_per_km2,
+  coalesce(s.rs, 0) / nullif(za.area_m2 / 1e6, 0) AS ridership_per_km2
+FROM service_zones z LEFT JOIN za USING (zone_id) LEFT JOIN s USING (zone_id)"""
+
+
 def zone_stop_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops and ridership per service zone, scaled by the zone's area."""
     zones = read_source(spark, data_dir, "service_zones").select("zone_id")

@@ -17,6 +17,8 @@ CASES = [
     (P.stop_access_vs_ridership, P.STOP_ACCESS_VS_RIDERSHIP_SQL),
     (P.route_catchment_pois, P.ROUTE_CATCHMENT_POIS_SQL),
     (P.stop_geo_enrichment, P.STOP_GEO_ENRICHMENT_SQL),
+    (P.zone_area_perimeter, P.ZONE_AREA_PERIMETER_SQL),
+    (P.zone_stop_density, P.ZONE_STOP_DENSITY_SQL),
 ]
 
 
