@@ -177,17 +177,27 @@ def one_hot_columns(df: DataFrame, col: str, levels: list | None = None,
     return df.drop(col)
 
 
-def first_seen_codes(df: DataFrame, col: str, order_cols=("recorded_at", "record_id")) -> DataFrame:
+def first_seen_codes(df: DataFrame, col: str, order_cols=("recorded_at", "record_id"),
+                     window_limit: int = 100_000) -> DataFrame:
     """0-based code per level in order of first appearance in the feed.
 
     The per-level minimum is a distributed aggregate; only the table of
-    distinct levels is ranked.
+    distinct levels is ranked -- in one window when it holds at most
+    ``window_limit`` levels, else by the range-partitioned global rank.
+    The first appearances are unique, since a record has one level.
     """
     order_cols = list(order_cols)
     first = (df.filter(F.col(col).isNotNull()).groupBy(col)
              .agg(F.min(F.struct(*order_cols)).alias("_first")))
-    ranked = first.withColumn("route_code", (F.row_number().over(
-        _level_window("_first")) - 1).cast("int"))
+    if first.limit(window_limit + 1).count() <= window_limit:
+        ranked = first.withColumn("route_code", (F.row_number().over(
+            _level_window("_first")) - 1).cast("int"))
+    else:
+        from farebox.operators.ordering import global_rank
+        keys = first.select(col, "_first", *[F.col(f"_first.{c}").alias(f"_o{i}")
+                                             for i, c in enumerate(order_cols)])
+        ranked = (global_rank(keys, [f"_o{i}" for i in range(len(order_cols))], "_pos")
+                  .withColumn("route_code", F.col("_pos").cast("int")))
     return ranked.select(col, "route_code", F.col(f"_first.{order_cols[0]}").alias("first_seen_at"))
 
 

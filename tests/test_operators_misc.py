@@ -69,3 +69,11 @@ def test_performance_comparison_modes(spark):
     assert "route_id" in box.columns and box.count() == 3
     assert R.performance_comparison(df, "utilization", "bar").count() == 3
     assert R.performance_comparison(df, "delay", "density").count() == 3 * 200
+
+
+def test_first_seen_codes_distributed_path_matches_window(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/trip_records.parquet")
+    a = {r["route_id"]: (r["route_code"], r["first_seen_at"]) for r in C.first_seen_codes(df, "route_id").collect()}
+    b = {r["route_id"]: (r["route_code"], r["first_seen_at"])
+         for r in C.first_seen_codes(df, "route_id", window_limit=1).collect()}
+    assert a == b and sorted(v[0] for v in a.values()) == list(range(len(a)))
