@@ -27,7 +27,12 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 
-@pytest.mark.parametrize("job,sql", CASES[2:3] + CASES[5:], ids=["poi_access", "enrichment"])
+SF001_CASES = [(P.poi_access_within_radius, P.POI_ACCESS_WITHIN_RADIUS_SQL),
+               (P.stop_geo_enrichment, P.STOP_GEO_ENRICHMENT_SQL),
+               (P.zone_stop_density, P.ZONE_STOP_DENSITY_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", SF001_CASES, ids=[c[0].__name__ for c in SF001_CASES])
 def test_job_matches_sql_at_sf001(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), sql, mid_dir)
 
