@@ -13,7 +13,8 @@ Used by the daily stop upsert and by the streaming route job.  Each merge:
 
 Readers follow the latest commit entry, so a merge that dies half-way is
 never seen, and replaying a batch (or a batch tag already committed) changes
-nothing.  Nothing is ever deleted.
+nothing.  ``compact`` folds the ledger deltas into one ledger so long-running
+tables do not read one folder per merge.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -64,8 +65,15 @@ class MergedTable:
         latest = self._latest(self._log())
         return None if latest is None else self.spark.read.parquet(latest["target"])
 
+    def _ledger_paths(self, log) -> list[str]:
+        """The compacted ledger (if any) plus the ledger deltas committed after it."""
+        base = max((i for i, e in enumerate(log) if e.get("ledger_base")), default=None)
+        paths = [] if base is None else [log[base]["ledger_base"]]
+        start = 0 if base is None else base + 1
+        return paths + [e["records"] for e in log[start:] if e.get("records")]
+
     def _ledger(self, log, dates) -> DataFrame | None:
-        paths = [e["records"] for e in log if e.get("records")]
+        paths = self._ledger_paths(log)
         if not paths:
             return None
         ledger = None
@@ -116,6 +124,30 @@ class MergedTable:
          .write.mode("overwrite").text(f"{self.root}/_log/{version:09d}-{uuid.uuid4().hex[:8]}"))
         return True
 
+    def compact(self) -> bool:
+        """Consolidate the ledger deltas into one date-partitioned ledger and commit it.
+
+        Later merges read the compacted ledger plus newer deltas only.  The
+        older folders are left in place (nothing is deleted); returns False
+        when there is nothing to compact.
+        """
+        log = self._log()
+        paths = self._ledger_paths(log)
+        if len(paths) < 2:
+            return False
+        latest = self._latest(log)
+        attempt = f"{self.root}/attempt-{uuid.uuid4().hex[:16]}"
+        ledger = None
+        for path in paths:
+            part = self.spark.read.parquet(path).select(self.record_key, self.date_col)
+            ledger = part if ledger is None else ledger.unionByName(part)
+        ledger.write.mode("overwrite").partitionBy(self.date_col).parquet(f"{attempt}/ledger")
+        entry = json.dumps({"version": latest["version"] + 1, "tag": None, "target": latest["target"],
+                            "records": None, "ledger_base": f"{attempt}/ledger"})
+        (self.spark.createDataFrame([(entry,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(f"{self.root}/_log/{latest['version'] + 1:09d}-{uuid.uuid4().hex[:8]}"))
+        return True
+
     def _agg(self, m: Measure):
         if m.kind == "count":
             return F.count(F.lit(1)).alias(m.name)

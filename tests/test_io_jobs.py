@@ -127,3 +127,21 @@ def test_feedback_stream_equals_batch_scoring(spark, odd_dir, tmp_path):
     got = jobs.feedback_sentiment_stream(spark, source, sink, ckpt)
     assert got.count() == got.select("feedback_id").distinct().count()
     assert_same(got.select(*jobs.SCORED_COLUMNS), FR.FEEDBACK_SENTIMENT_SCORING_SQL, odd_dir)
+
+
+def test_merged_table_compaction_keeps_replays_idempotent(spark):
+    import datetime as dt
+    d1, d2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    b1 = _records(spark, [(1, d1, "S1", 10, d1, "R1"), (2, d2, "S1", 5, d2, "R1")])
+    b2 = _records(spark, [(3, d1, "S1", 7, d2, "R1")])
+    b3 = _records(spark, [(4, d2, "S2", 1, d2, "R2"), (1, d1, "S1", 10, d1, "R1")])
+    root = fresh_path(spark, "test", "compact")
+    table = P.daily_stop_table(spark, root)
+    P.merge_stop_batch(spark, root, b1)
+    P.merge_stop_batch(spark, root, b2)
+    assert table.compact() is True
+    for b in (b2, b1, b3, b3):
+        P.merge_stop_batch(spark, root, b)
+    got = {(r["service_date"], r["stop_id"]): (r["records"], r["ridership_sum"])
+           for r in P.daily_stop_rows(spark, root).collect()}
+    assert got == {(d1, "S1"): (2, 17), (d2, "S1"): (1, 5), (d2, "S2"): (1, 1)}
