@@ -9,10 +9,10 @@ pair is first estimated by maximum likelihood from both sketches and set sizes;
 pairs that may reach the threshold are then confirmed on the full sets.
 
 No group is expanded into all its pairs.  Documents with equal sets stand as one
-node.  In a bucket each node is compared with the bucket's smallest node only;
-afterwards, nodes of a bucket that still lie in different components are compared
-with each other unless their exact distances to the bucket's smallest node
-already rule a link out (Jaccard distance obeys the triangle inequality).
+node.  In a bucket each node is compared with the bucket's smallest node only, which
+joins nearly every group.  Nodes of a bucket that still lie in different components are
+then held against each other in blocks: a task counts the common shingles of two
+blocks by matrix products and returns the links alone.
 
 Defined results: a document without words links with nothing; rows that share a
 doc_id count as one document; a row without doc_id links with nothing, has no
@@ -24,7 +24,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -40,6 +41,8 @@ STEP = 1.005
 #: Candidates whose estimate is lower than the threshold by this much are dropped; over five
 #: standard deviations of the estimate at the threshold.
 MARGIN = 0.2
+#: Nodes that a task holds against as many others.
+BLOCK = 128
 
 _SEED = np.arange(1, REGISTERS + 1, dtype=np.uint64)
 _FACTOR = scramble(_SEED) | np.uint64(1)
@@ -132,28 +135,82 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
                      dtype="int64")
 
 
-def _compared(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
-    """Node pairs (a, b) with linked, and bounds low and high of their Jaccard distance.
+def _sets_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """node and members (its shingle hashes) for the documents named in ``nodes``."""
+    return saved(documents.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                 .mapInArrow(_set_batches, "node long, members binary"))
 
-    Pairs that the estimate leaves near the threshold are measured on the full sets, and their
-    bounds meet; for the others the bounds lie MARGIN to either side of the estimate.
-    """
+
+def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """The node pairs (a, b) that reach the threshold: first by estimate, then on the full sets."""
     side = lambda x: sketches.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"),
                                      F.col("n_shingles").alias(f"size_{x}"))
-    guessed = saved(pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "size_a", "size_b", _estimate("sketch_a", "sketch_b", "size_a", "size_b").alias("guess")))
-    near = guessed.where(F.col("guess") >= threshold - MARGIN)
-    wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    sets = saved(documents.join(wanted, "doc_id", "left_semi").mapInArrow(_set_batches, "node long, members binary"))
+    near = saved(pairs.join(side("a"), "a").join(side("b"), "b")
+                 .where(_estimate("sketch_a", "sketch_b", "size_a", "size_b") >= threshold - MARGIN)
+                 .select("a", "b", "size_a", "size_b"))
+    sets = _sets_of(near.select(F.col("a").alias("node")).union(near.select("b")).distinct(), documents)
     full = near.join(sets.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b") \
-        .withColumn("shared", _shared("members_a", "members_b")) \
-        .withColumn("all", F.col("size_a") + F.col("size_b") - F.col("shared"))
-    distance = 1 - F.col("shared") / F.col("all")
-    return saved(full.select("a", "b", (F.col("shared") >= threshold * F.col("all")).alias("linked"),
-                             distance.alias("low"), distance.alias("high"))
-                 .union(guessed.where(F.col("guess") < threshold - MARGIN).select(
-                     "a", "b", F.lit(False), 1 - F.col("guess") - MARGIN, 1 - F.col("guess") + MARGIN)))
+        .withColumn("shared", _shared("members_a", "members_b"))
+    return saved(full.where(F.col("shared") >= threshold * (F.col("size_a") + F.col("size_b") - F.col("shared")))
+                 .select("a", "b"))
+
+
+def common_counts(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Sizes of the intersections of every set in ``a`` with every set in ``b``."""
+    keys = [np.concatenate(x) for x in (a, b)]
+    rows = [np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (a, b)]
+    both = np.intersect1d(*keys)
+    out = np.zeros((len(a), len(b)), np.float32)
+    places = [np.searchsorted(both, k) for k in keys]
+    held = [(p < len(both)) & (both[np.minimum(p, len(both) - 1)] == k) if len(both) else np.zeros(len(k), bool)
+            for p, k in zip(places, keys)]
+    for start in range(0, len(both), width):
+        grids = []
+        for x, p, r, h in zip((a, b), places, rows, held):
+            here = h & (p >= start) & (p < start + width)
+            grid = np.zeros((len(x), width), np.float32)
+            grid[r[here], p[here] - start] = 1
+            grids.append(grid)
+        out += grids[0] @ grids[1].T
+    return out.astype(np.int64)
+
+
+def _crowd_links(crowd: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """Links between nodes of different components within each crowd.
+
+    ``crowd`` has crowd (a component), node and component.  Blocks of nodes outside the crowd's own
+    component meet each other and the blocks inside it; blocks inside do not meet.
+    """
+    inside = F.col("component") == F.col("crowd")
+    place = F.row_number().over(Window.partitionBy("crowd", "inside").orderBy("node")) - 1
+    rows = saved(crowd.withColumn("inside", inside).withColumn("block", F.floor(place / BLOCK)))
+    blocks = rows.select("crowd", "inside", "block").distinct()
+    a, b = blocks.where("not inside").select("crowd", F.col("block").alias("a")), blocks.toDF("crowd", "b_inside", "b")
+    meetings = saved(a.join(b, "crowd").where("b_inside or b >= a"))
+    meet = ["crowd", "a", "b_inside", "b"]
+    first = rows.where("not inside").withColumnRenamed("block", "a").join(meetings, ["crowd", "a"])
+    second = rows.select("crowd", F.col("inside").alias("b_inside"), F.col("block").alias("b"), "node", "component") \
+        .join(meetings, ["crowd", "b_inside", "b"])
+    both = first.select(*meet, "node", "component", F.lit(True).alias("first")).union(
+        second.select(*meet, "node", "component", F.lit(False)))
+
+    def compared(table: pa.Table) -> pa.Table:
+        sides = []
+        for side in (True, False):
+            part = table.filter(pa.compute.equal(table["first"], side))
+            sides.append((part["node"].to_numpy(), part["component"].to_numpy(),
+                          [np.frombuffer(m, np.uint64) for m in part["members"].to_pylist()]))
+        (x, of_x, sets_x), (y, of_y, sets_y) = sides
+        shared = common_counts(sets_x, sets_y)
+        sizes = np.array([len(s) for s in sets_x])[:, None] + np.array([len(s) for s in sets_y])[None, :]
+        i, j = np.nonzero((shared >= threshold * (sizes - shared)) & (of_x[:, None] != of_y[None, :]))
+        # One link from a node to each component is enough to join them.
+        _, one = np.unique(np.column_stack([x[i], of_y[j]]), axis=0, return_index=True)
+        return pa.table({"a": pa.array(x[i][one], pa.int64()), "b": pa.array(y[j][one], pa.int64())})
+
+    sets = _sets_of(rows.select("node").distinct(), documents)
+    return saved(both.join(sets, "node").groupBy(*meet).applyInArrow(compared, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -195,25 +252,16 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
         .where("pivot < last").drop("last")
     members = saved(banded.join(shared, "band"))
 
-    first = _compared(members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-                      .distinct(), sketches, documents, threshold)
-    links = first.where("linked").select("a", "b")
+    others = members.where("node <> pivot")
+    links = _links(others.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sketches, documents, threshold)
     found = saved(components(links))
 
-    # Members of a band that lie in different components, with their distance from the band's pivot.
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-        .where("x < y").select("band")
-    placed = saved(placed.where("node <> pivot").join(mixed, "band", "left_semi").join(
-        first.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "low", "high"), ["node", "pivot"])
-        .select("band", "node", "component", "low", "high").distinct())
-    x, y = placed.toDF("band", "a", "part_a", "low_a", "high_a"), placed.toDF("band", "b", "part_b", "low_b", "high_b")
-    reach = 1 - threshold + 1e-9
-    rest = x.join(y, "band").where("part_a < part_b") \
-        .where((F.col("low_a") - F.col("high_b") <= reach) & (F.col("low_b") - F.col("high_a") <= reach)) \
-        .select("a", "b").distinct()
-    second = _compared(rest, sketches, documents, threshold)
-    found = components(links.union(second.where("linked").select("a", "b")))
+    # Buckets whose nodes, the pivot apart, still belong to different components.
+    others = others.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = others.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    crowd = others.join(mixed.select("band"), "band", "left_semi").join(
+        found.toDF("pivot", "crowd"), "pivot", "left").select(F.coalesce("crowd", "pivot").alias("crowd"), "node", "component")
+    found = components(links.union(_crowd_links(crowd.distinct(), documents, threshold)))
 
     return (rows.select("doc_id", *same_set).join(nodes, same_set, "left").join(found, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
