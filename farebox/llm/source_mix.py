@@ -23,6 +23,7 @@ WEIGHTS = (5, 2, 1)
 EPOCHS = 3
 #: Slices of the key range of each source; only the slice where the budget ends is sorted.
 SLICES = 1024
+PARTS = 64
 
 
 def quality(text: Column) -> Column:
@@ -87,9 +88,11 @@ def shares(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int =
 
 def with_copies(ordered: DataFrame, plan: DataFrame) -> DataFrame:
     """``ordered`` with the columns of its source's plan and copies, how often the mix takes the row."""
-    plan = plan.withColumnRenamed("source", "_source")
-    return ordered.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "copies", F.col("whole") + (F.col("draw") <= F.col("last_draw")).cast("int")).drop("_source")
+    # One source may hold a third of all rows, so each source's rows meet its plan in several parts.
+    plan = plan.withColumnRenamed("source", "_source").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.floor(F.col("draw") * SLICES).cast("int") % PARTS
+    return ordered.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("_part"))).withColumn(
+        "copies", F.col("whole") + (F.col("draw") <= F.col("last_draw")).cast("int")).drop("_source", "_part")
 
 
 def mix_report(documents: DataFrame) -> DataFrame:
