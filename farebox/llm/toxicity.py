@@ -241,10 +241,10 @@ def scored(documents: DataFrame, model: ToxicityModel, name: str = "score") -> D
     def scores(batches):
         describe = Describer(model.kernel)
         for batch in batches:
-            for start, stop in text_slices(batch.column(at)):
-                part = batch.slice(start, stop - start)
-                score = model.score(describe(part.column(at).to_pylist()))
-                columns = part.columns[:at] + part.columns[at + 1:] + [pa.array(score)]
+            parts = [model.score(describe(batch.column(at)[start:stop].to_pylist()))
+                     for start, stop in text_slices(batch.column(at))]
+            if parts:  # whole batches, as a slice of a nested column would be sent with all of its rows
+                columns = batch.columns[:at] + batch.columns[at + 1:] + [pa.array(np.concatenate(parts))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return documents.mapInArrow(scores, schema)

@@ -28,9 +28,10 @@ from farebox.llm.common import saved
 DEGREE = 20
 DIRECTIONS = 3
 #: Vectors that a task compares with each other for the first graph.
-BLOCK = 4096
+BLOCK = 32768
+CUTS = 64
 #: The graph is done when a round replaces less than this share of all neighbours.
-SETTLED = 0.01
+SETTLED = 0.05
 #: Best vectors that a query keeps while it walks.
 BEAM = 40
 GRAPH = "node long, ids array<long>, near array<double>"
@@ -75,29 +76,41 @@ def _with_equal_norms(nodes: DataFrame) -> DataFrame:
         .drop("square")
 
 
-def _along(nodes: DataFrame, seed: int, blocks: int) -> DataFrame:
-    """The nearest neighbours of each node among those close to it along a random direction."""
+def _along(nodes: DataFrame, seed: int, number: int) -> DataFrame:
+    """The nearest neighbours of each node among those close to it along random directions.
+
+    Quantiles of the place along a direction cut the nodes into blocks; where one direction would
+    need more than CUTS of them, the next direction cuts each block further.
+    """
+    directions = next(i for i in range(1, 99) if CUTS ** i * BLOCK >= number)
+    cuts = max(1, round((number / BLOCK) ** (1 / directions) + 0.5))
+    names = [f"place_{i}" for i in range(directions)]
+
     def projected(batches):
         for batch in batches:
             x = _matrix(batch.column(1))
-            place = x @ np.random.default_rng(seed).standard_normal(x.shape[1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], names=["node", "vector", "place"])
-
-    def compared(batches):
-        rows = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
-        for start in range(0, rows.num_rows if rows else 0, BLOCK):
-            part = rows.slice(start, BLOCK).combine_chunks()
-            ids = part.column(0).to_numpy()
-            x = _matrix(part.column(1).combine_chunks())
+            places = x @ np.random.default_rng(seed).standard_normal((x.shape[1], directions))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(p) for p in places.T)], names=["node", "vector", *names])
+
+    def compared(rows: pa.Table) -> pa.Table:
+        out = []
+        for start in range(0, rows.num_rows, 2 * BLOCK):
+            part = rows.slice(start, 2 * BLOCK).combine_chunks()
+            ids = part["node"].to_numpy()
+            x = _matrix(part["vector"].combine_chunks()).astype(np.float32)
+            size = min(DEGREE, len(ids) - 1)
             for first in range(0, len(ids), 512):
                 near = x[first:first + 512] @ x.T
                 near[np.arange(len(near)), first + np.arange(len(near))] = -np.inf
-                size = min(DEGREE, len(ids) - 1)
                 top = np.argpartition(-near, max(size - 1, 0), axis=1)[:, :size]
-                yield _lists(ids[first:first + 512], list(ids[top]), list(np.take_along_axis(near, top, axis=1)))
+                out.append(_lists(ids[first:first + 512], list(ids[top]), list(np.take_along_axis(near, top, axis=1))))
+        return pa.Table.from_batches(out)
 
-    return (nodes.select("node", "vector").mapInArrow(projected, "node long, vector array<double>, place double")
-            .repartitionByRange(blocks, "place").sortWithinPartitions("place").drop("place").mapInArrow(compared, GRAPH))
+    placed = nodes.select("node", "vector").mapInArrow(
+        projected, "node long, vector array<double>, " + ", ".join(f"{n} double" for n in names))
+    limits = placed.approxQuantile(names, [i / cuts for i in range(1, cuts)], 0.1 / cuts) if cuts > 1 else [[]] * directions
+    block = F.concat_ws("/", *[sum([(F.col(n) > c).cast("int") for c in own], F.lit(0)).cast("string") for n, own in zip(names, limits)])
+    return placed.select("node", "vector", block.alias("block")).groupBy("block").applyInArrow(compared, GRAPH)
 
 
 def _merged(lists: DataFrame, old: DataFrame | None = None) -> DataFrame:
@@ -147,14 +160,13 @@ def _introduced(nodes: DataFrame, graph: DataFrame) -> DataFrame:
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """node, ids and near: the nearest neighbours of each of ``nodes`` (node, vector) and their products."""
     number = nodes.count()
-    blocks = max(1, -(-number // BLOCK))
-    first = _along(nodes, 0, blocks)
+    first = _along(nodes, 0, number)
     for seed in range(1, DIRECTIONS):
-        first = first.union(_along(nodes, seed, blocks))
+        first = first.union(_along(nodes, seed, number))
     graph = _merged(first)
     while True:
         graph = _merged(graph.drop("new").union(_introduced(nodes, graph)), graph)
-        if (graph.agg(F.sum("new")).first()[0] or 0) <= SETTLED * DEGREE * number:
+        if number == 0 or graph.agg(F.sum("new")).first()[0] <= SETTLED * DEGREE * number:
             return graph.drop("new")
 
 
