@@ -18,8 +18,10 @@ from farebox.session import fresh_path
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = jobs.toxicity_model(spark, docs, data_dir)
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return toxicity.scored(rows, model).where("score < 0.5").select("row.*")
+    # Numbered names keep the columns of docs apart from those that the scores need.
+    rows = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    rows = rows.withColumn("text", F.col(f"column_{docs.columns.index('text')}"))
+    return toxicity.scored(rows, model).where("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
