@@ -169,33 +169,20 @@ def sentiment_trend(scored: DataFrame, grouping: str = "monthly", ts_col: str =
 
 
 def lemmatize(df: DataFrame, word_forms: DataFrame, text_col: str = "feedback_text",
-              key_col: str = "feedback_id", map_limit: int = 20000) -> DataFrame:
+              key_col: str = "feedback_id") -> DataFrame:
     """Base-form tokens without stop words: ``lemmas`` array and ``processed_text``.
 
-    A word-form table within ``map_limit`` entries is applied as a literal map
-    in one narrow projection; a larger one is joined on (position, token) and
-    regrouped per row, with Spark choosing the join strategy.
+    Tokens are joined to the word forms and regrouped per row (``key_col`` is
+    unique); a word without a form stays as it is, a null text gives null.
     """
     tokens = X.letter_runs(F.lower(F.col(text_col)))
-    n_forms = word_forms.limit(map_limit + 1).count()
-    if n_forms <= map_limit:
-        forms = word_forms.select("term", "lemma", "is_stopword").collect()
-        stop = [r["term"] for r in forms if r["is_stopword"]]
-        pairs = [x for r in forms if not r["is_stopword"] for x in (F.lit(r["term"]), F.lit(r["lemma"]))]
-        lemma_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-        kept = F.filter(tokens, lambda t: ~t.isin(stop)) if stop else tokens
-        lemmas = F.transform(kept, lambda t: F.coalesce(F.element_at(lemma_map, t), t)) if pairs else kept
-        out = df.withColumn("lemmas", lemmas)
-    else:
-        exploded = df.select(key_col, F.posexplode(tokens).alias("pos", "term"))
-        joined = (exploded.join(word_forms, "term", "left")
-                  .filter(~F.coalesce("is_stopword", F.lit(False)))
-                  .select(key_col, "pos", F.coalesce("lemma", "term").alias("lemma")))
-        grouped = joined.groupBy(key_col).agg(
-            F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("_l"))
-        out = (df.join(grouped, key_col, "left")
-               .withColumn("lemmas", F.coalesce(F.transform("_l", lambda s: s["lemma"]),
-                                                F.array().cast("array<string>"))).drop("_l"))
+    forms = word_forms.select("term", "lemma", "is_stopword").dropDuplicates(["term"])
+    lemmas = (df.select(key_col, F.posexplode(tokens).alias("pos", "term")).join(forms, "term", "left")
+              .filter(~F.coalesce("is_stopword", F.lit(False)))
+              .groupBy(key_col).agg(F.array_sort(F.collect_list(
+                  F.struct("pos", F.coalesce("lemma", "term").alias("lemma")))).alias("_l")))
+    found = F.coalesce(F.col("_l.lemma"), F.array().cast("array<string>"))
+    out = df.join(lemmas, key_col, "left").withColumn("lemmas", F.when(tokens.isNotNull(), found)).drop("_l")
     return out.withColumn("processed_text", F.array_join("lemmas", " "))
 
 

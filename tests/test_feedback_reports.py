@@ -34,36 +34,20 @@ def test_job_matches_sql_at_sf001(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), sql, mid_dir)
 
 
-def _feedback_rows(spark):
-    # Invented rider comments for the test.
-    rows = [
-        ("The bus was clean and on time. Great service!", 5),
-        ("Driver was rude and the bus was late.", 1),
-        ("Average experience, nothing special.", 3),
-        ("Very crowded bus, couldn't find a seat.", 2),
-        ("Love the new schedule, makes my commute easier.", 5),
-    ]
-    return spark.createDataFrame([(i, t, r) for i, (t, r) in enumerate(rows)],
-                                 "feedback_id long, feedback_text string, rating long")
-
-
-def test_lexicon_scores_on_worked_example(spark):
-    df = _feedback_rows(spark).withColumn("clean_text", X.clean_text("feedback_text"))
-    out = {r["feedback_id"]: r["sentiment_compound"]
-           for r in FB.score_sentiment(df).collect()}
-    assert out[0] == pytest.approx(0.25)
-    assert out[1] == pytest.approx(-0.25)
-    assert out[2] == 0.0
-    assert out[3] == pytest.approx(-1 / 6)
-    assert out[4] == pytest.approx(1 / 7)
-
-
-def test_clean_text_removes_urls_emails_and_unicode_punctuation(spark):
-    # Invented text with a made-up address and link.
-    df = spark.createDataFrame([("Check https://example.com out, my email\tis a.b@c.de!! Café ok",)],
-                               "t string")
-    got = df.select(X.clean_text("t").alias("c")).first()["c"]
-    assert got == "check out my email is café ok"
+def test_lexicon_scores_count_hits_among_longer_words(spark):
+    # Rider comments made up for the test, with the expected compound score.
+    cases = [("Clean seats, friendly crew, but a broken door", 1 / 7), ("Horrible, dirty, late", -1.0),
+             ("Is this line always so slow?! My connection left without me.", -1 / 7), ("No, it is.", 0.0)]
+    df = spark.createDataFrame([(t, s) for t, s in cases], "feedback_text string, expected double")
+    for r in FB.score_sentiment(df.withColumn("clean_text", X.clean_text("feedback_text"))).collect():
+        assert r["sentiment_compound"] == pytest.approx(r["expected"]), r["feedback_text"]
+
+
+def test_clean_text_removes_links_addresses_and_unicode_punctuation(spark):
+    # The link and the address are made up for the test.
+    df = spark.createDataFrame([("Refund form at http://fares.example/claim?id=7 rejected;\n"
+                                 "wrote to desk@fares.example \u2014 no r\u00e9ponse!",)], "t string")
+    assert df.select(X.clean_text("t")).first()[0] == "refund form at rejected wrote to no r\u00e9ponse"
 
 
 def test_lemmatize_matches_brute_force(spark, odd_dir):
@@ -78,15 +62,6 @@ def test_lemmatize_matches_brute_force(spark, odd_dir):
         assert got[r["feedback_id"]] == exp, r["feedback_id"]
 
 
-def test_lemmatize_join_path_equals_map_path(spark, odd_dir):
-    fb = P.feedback(spark, odd_dir).select("feedback_id", "feedback_text")
-    forms = spark.read.parquet(f"{odd_dir}/word_forms.parquet")
-    a = FB.lemmatize(fb, forms).select("feedback_id", "lemmas")
-    b = FB.lemmatize(fb, forms, map_limit=1).select("feedback_id", F.col("lemmas").alias("l2"))
-    assert a.join(b, "feedback_id").filter("lemmas <> l2").count() == 0
-    assert b.count() == fb.count()
-
-
 def test_topic_flags(spark, odd_dir):
     out = P.topics_with_flags(spark, odd_dir)
     flags = [c for c in out.columns if c.startswith("topic_")]

@@ -5,25 +5,28 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.functions import clock
 from farebox.functions import text as X
 from farebox.operators import cleaning as C
 from farebox.operators import feedback as FB
 from farebox.operators import ridership as R
 
-TRIPS = [("R1", "2023-01-01", "08:00:00", "08:30:00", "S1", 100, 200, 2),
-         ("R2", "2023-01-01", "08:15:00", "08:45:00", "S2", 150, 200, 5),
-         ("R1", "2023-01-02", "08:30:00", "09:00:00", "S3", 120, 200, 0),
-         ("R3", "2023-01-02", "08:45:00", "09:15:00", "S4", 80, 150, 10),
-         ("R2", "2023-01-03", "09:00:00", "09:30:00", "S5", 200, 250, 3)]
+# A leap day, a trip past midnight, a change of month, a missing delay and a route with one trip.
+TRIPS = [("12", "2024-02-29", "05:50:00", "06:20:00", "dock", 30, 60, 0),
+         ("12", "2024-02-29", "23:40:00", "24:15:00", "mill", 54, 60, 5),
+         ("12", "2024-03-01", "07:10:00", "07:55:00", "dock", 10, 40, 12),
+         ("40X", "2024-03-04", "07:00:00", "07:20:00", "gate", 90, 100, 6),
+         ("40X", "2024-03-18", "07:00:00", "07:20:00", "gate", 74, 100, None),
+         ("N7", "2024-03-18", "25:05:00", "25:40:00", "mill", 8, 40, 3)]
 SCHEMA = ("route_id string, service_date string, departure_time string, arrival_time string, "
           "stop_id string, ridership long, capacity long, delay long")
 
-# Invented rider comments for the tests.
-FEEDBACK = [("The bus was clean and on time. Great service!", "2023-01-01", 5, "R1"),
-            ("Driver was rude and the bus was late.", "2023-01-02", 1, "R2"),
-            ("Average experience, nothing special.", "2023-01-03", 3, "R1"),
-            ("Very crowded bus, couldn't find a seat.", "2023-01-04", 2, "R3"),
-            ("Love the new schedule, makes my commute easier.", "2023-01-05", 5, "R2")]
+# Rider comments made up for the tests: mixed, stacked marks, too short, all negative, without a rating.
+FEEDBACK = [("Clean seats, friendly crew, but a broken door", "2024-02-29", 4, "12"),
+            ("Is this line always so slow?! My connection left without me.", "2024-03-01", 2, "40X"),
+            ("No opinion yet", "2024-03-01", 3, "12"),
+            ("Horrible, dirty, late", "2024-03-02", 1, "12"),
+            ("Ticket machine near the north gate takes coins only.", "2024-03-04", None, "40X")]
 
 
 def _trips(spark, rows=TRIPS):
@@ -32,29 +35,40 @@ def _trips(spark, rows=TRIPS):
 
 
 def test_monthly_sums_std_and_utilization(spark):
-    rows = {r["route_id"]: r for r in R.ridership_patterns(_trips(spark), "monthly").collect()}
-    assert [rows[k]["ridership_sum"] for k in ("R1", "R2", "R3")] == [220, 350, 80]
-    assert rows["R1"]["ridership_std"] == pytest.approx(14.142136)
-    assert rows["R2"]["ridership_std"] == pytest.approx(35.355339)
-    assert rows["R3"]["ridership_std"] is None
-    assert [round(rows[k]["utilization_rate"], 6) for k in ("R1", "R2", "R3")] == [0.55, 0.777778, 0.533333]
+    rows = {(r["route_id"], r["ridership_sum"]): r for r in R.ridership_patterns(_trips(spark), "monthly").collect()}
+    assert {k: round(r["utilization_rate"], 6) for k, r in rows.items()} == {
+        ("12", 84): 0.7, ("12", 10): 0.25, ("40X", 164): 0.82, ("N7", 8): 0.2}
+    assert rows["12", 84]["ridership_std"] == pytest.approx(24 / 2 ** 0.5)
+    assert rows["40X", 164]["ridership_std"] == pytest.approx(16 / 2 ** 0.5)
+    assert rows["12", 10]["ridership_std"] is None
 
 
 def test_on_time_share_and_top_routes(spark):
-    perf = {r["route_id"]: r["on_time_percentage"] for r in R.performance_metrics(_trips(spark)).collect()}
-    assert perf == {"R1": 1.0, "R2": 1.0, "R3": 0.0}
+    perf = {r["route_id"]: r["on_time_percentage"] for r in
+            R.performance_metrics(_trips(spark), date_col=None).collect()}
+    assert perf == {"12": pytest.approx(2 / 3), "40X": 0.0, "N7": 1.0}
     top = [r["route_id"] for r in R.compare_routes(_trips(spark), "ridership", None, top_n=2)
            .orderBy(F.desc("total_ridership")).collect()]
-    assert top == ["R2", "R1"]
+    assert top == ["40X", "12"]
 
 
-def test_median_fills_on_null_variant(spark):
+def test_median_fills_skip_missing_values(spark):
     rows = [list(r) for r in TRIPS]
     rows[0][5] = None
-    rows[2][6] = None
+    rows[3][6] = None
     df = _trips(spark, [tuple(r) for r in rows])
     fills = C.fit_fill_values(df, ["ridership", "capacity"], "median")
-    assert fills == {"ridership": 135.0, "capacity": 200.0}
+    assert fills == {"ridership": 54.0, "capacity": 60.0}
+
+
+def test_oversized_clock_numbers_are_null(spark):
+    df = spark.createDataFrame([("25:10:05",), ("99999999999:00:00",), ("9223372036854775807:59:59",),
+                                ("1:99999999999:0",), ("soon",)], "t string")
+    got = df.select(clock.clock_hours("t").alias("h"), clock.clock_seconds("t").alias("s"),
+                    clock.clock_interval("t").cast("string").alias("i")).collect()
+    assert [r["h"] for r in got] == [25, None, None, 1, None]
+    assert [r["s"] for r in got] == [90605, 99999999999 * 3600, None, 3600 + 99999999999 * 60, None]
+    assert [r["i"] is None for r in got] == [False, True, True, True, True]
 
 
 def _feedback(spark, extra=()):
@@ -65,31 +79,23 @@ def _feedback(spark, extra=()):
 
 
 def test_short_and_missing_feedback_is_dropped(spark):
-    kept = FB.clean_and_filter(_feedback(spark, [("OK", "2023-01-06", 4, "R1"),
-                                                 (None, "2023-01-07", 3, "R2")]))
-    assert sorted(r["feedback_id"] for r in kept.collect()) == [0, 1, 3, 4]
+    kept = FB.clean_and_filter(_feedback(spark, [("Fine.", "2024-03-05", 4, "12"),
+                                                 (None, "2024-03-05", 3, "40X")]))
+    assert sorted(r["feedback_id"] for r in kept.collect()) == [0, 1, 4]
 
 
 def test_raw_text_measures(spark):
     out = FB.text_measures(_feedback(spark), "feedback_text").orderBy("feedback_id").collect()
-    assert [r["word_count"] for r in out] == [9, 8, 4, 7, 8]
-    assert [r["sentence_count"] for r in out] == [3, 2, 2, 2, 2]
-
-
-def test_url_and_email_removed(spark):
-    # Made-up link and address for the test.
-    df = spark.createDataFrame([("Check out https://example.com/page my email is someone@example.org",)],
-                               "t string")
-    assert df.select(X.clean_text("t")).first()[0] == "check out my email is"
+    assert [r["word_count"] for r in out] == [8, 11, 3, 3, 9]
+    assert [r["sentence_count"] for r in out] == [1, 3, 1, 1, 2]
 
 
 def test_rating_percentages_by_route(spark):
     df = _feedback(spark).select("route_id", X.rating_class("rating").alias("sentiment"))
     got = {(r["route_id"], r["sentiment"]): r["percentage"]
            for r in FB.class_shares(df, "route_id", "sentiment", scale=100.0, value_name="percentage").collect()}
-    assert got[("R1", "positive")] == 50.0 and got[("R1", "neutral")] == 50.0 and got[("R1", "negative")] == 0.0
-    assert got[("R2", "positive")] == 50.0 and got[("R2", "negative")] == 50.0
-    assert got[("R3", "negative")] == 100.0
+    assert [got["12", c] for c in ("positive", "neutral", "negative")] == [pytest.approx(100 / 3)] * 3
+    assert [got["40X", c] for c in ("positive", "neutral", "negative")] == [0.0, 50.0, 50.0]
 
 
 def test_reports_do_not_depend_on_partitioning(spark, odd_dir):
