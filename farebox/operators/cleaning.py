@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import calendar
 from farebox.functions.clock import clock_seconds
+from farebox.operators.ordering import global_rank
 
 
 # ---------------------------------------------------------------- fills
@@ -138,16 +139,13 @@ def fill_and_tame(df: DataFrame, columns, threshold: float = 3.0) -> DataFrame:
 
 # ---------------------------------------------------------------- encodings
 
-def fit_levels(df: DataFrame, col: str, max_levels: int = 100_000) -> list:
+def fit_levels(df: DataFrame, col: str) -> list:
     """Sorted distinct non-null values of ``col`` (code-point order for strings).
 
-    The level list becomes part of the projection, so its size is checked.
+    The list becomes part of the projection: every encoded row is as wide as it.
+    For columns with very many levels use ``first_seen_codes`` instead.
     """
-    levels = [r[0] for r in df.filter(F.col(col).isNotNull()).select(col).distinct()
-              .orderBy(col).limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; use an index column instead")
-    return levels
+    return [r[0] for r in df.filter(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
 
 
 def level_index(col: str, levels: list) -> Column:
@@ -161,9 +159,6 @@ def one_hot_array(col: str, levels: list) -> Column:
     k = len(levels)
     if k == 0:
         return F.array().cast("array<int>")
-    if k <= 1000:
-        c = F.col(col)
-        return F.array(*[F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)) for v in levels])
     pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)), F.lit(0))
     return F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.when(i == pos, 1).otherwise(0))
 
@@ -177,35 +172,23 @@ def one_hot_columns(df: DataFrame, col: str, levels: list | None = None,
     return df.drop(col)
 
 
-def first_seen_codes(df: DataFrame, col: str, order_cols=("recorded_at", "record_id"),
-                     window_limit: int = 100_000) -> DataFrame:
+def first_seen_codes(df: DataFrame, col: str, order_cols=("recorded_at", "record_id")) -> DataFrame:
     """0-based code per level in order of first appearance in the feed.
 
     The per-level minimum is a distributed aggregate; only the table of
-    distinct levels is ranked -- in one window when it holds at most
-    ``window_limit`` levels, else by the range-partitioned global rank.
+    distinct levels is ranked, by the range-partitioned global rank.
     The first appearances are unique, since a record has one level.
     """
     order_cols = list(order_cols)
     first = (df.filter(F.col(col).isNotNull()).groupBy(col)
              .agg(F.min(F.struct(*order_cols)).alias("_first")))
-    if first.limit(window_limit + 1).count() <= window_limit:
-        ranked = first.withColumn("route_code", (F.row_number().over(
-            _level_window("_first")) - 1).cast("int"))
-    else:
-        from farebox.operators.ordering import global_rank
-        keys = first.select(col, "_first", *[F.col(f"_first.{c}").alias(f"_o{i}")
-                                             for i, c in enumerate(order_cols)])
-        ranked = (global_rank(keys, [f"_o{i}" for i in range(len(order_cols))], "_pos")
-                  .withColumn("route_code", F.col("_pos").cast("int")))
+    keys = first.select(col, "_first", *[F.col(f"_first.{c}").alias(f"_o{i}")
+                                         for i, c in enumerate(order_cols)])
+    ranked = (global_rank(keys, [f"_o{i}" for i in range(len(order_cols))], "_pos")
+              .withColumn("route_code", F.col("_pos").cast("int")))
     return ranked.select(col, "route_code", F.col(f"_first.{order_cols[0]}").alias("first_seen_at"))
 
 
-def _level_window(order_col: str):
-    from pyspark.sql import Window
-    return Window.orderBy(F.col(order_col))
-
-
 # ---------------------------------------------------------------- column names
 
 _SEPARATORS = re.compile(r"[ \-./\\]")
@@ -309,15 +292,15 @@ def label_encode(df: DataFrame, col: str, order_cols=("recorded_at", "record_id"
     return df.join(codes, col, "left")
 
 
-def encode_categorical_features(df: DataFrame, drop_first: bool = True, max_levels: int = 1000) -> DataFrame:
+def encode_categorical_features(df: DataFrame, drop_first: bool = True) -> DataFrame:
     """One-hot encode every string column whose name does not end in ``_id``.
 
-    Levels are fitted per column (sorted, size-checked); with ``drop_first``
+    Levels are fitted per column (sorted); with ``drop_first``
     the first level gets no column.
     """
     from pyspark.sql import types as T
     cols = [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.StringType) and not f.name.endswith("_id")]
     for c in cols:
-        df = one_hot_columns(df, c, fit_levels(df, c, max_levels), drop_first)
+        df = one_hot_columns(df, c, fit_levels(df, c), drop_first)
     return df

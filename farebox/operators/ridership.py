@@ -308,8 +308,8 @@ def capacity_pressure(trips: DataFrame, route_col: str = "route_id",
 
 
 def performance_comparison(trips: DataFrame, metric: str = "delay", plot_type: str = "boxplot",
-                           top_n: int = 15, max_stops: int = 15) -> DataFrame:
-    """The data behind a performance chart: by stop when there are few stops, else by route.
+                           top_n: int = 15, group: str = "route_id") -> DataFrame:
+    """The data behind a performance chart, per route or per another column named by ``group``.
 
     ``utilization`` is ridership / capacity per row.  The ``top_n`` groups with
     the highest median are kept; ``boxplot`` gives box figures, ``density``
@@ -320,8 +320,6 @@ def performance_comparison(trips: DataFrame, metric: str = "delay", plot_type: s
     if metric == "utilization":
         df = df.withColumn("utilization", F.try_divide(F.col("ridership").cast("double"),
                                                        F.nullif(F.col("capacity"), F.lit(0)).cast("double")))
-    n_stops = df.select("stop_id").distinct().limit(max_stops + 1).count() if "stop_id" in df.columns else 0
-    group = "stop_id" if 0 < n_stops <= max_stops else "route_id"
     if plot_type == "boxplot":
         return route_box_stats(df, metric, top_n, route_col=group)
     vals = df.filter(F.col(group).isNotNull() & F.col(metric).isNotNull())

@@ -85,7 +85,7 @@ def count_within(points: DataFrame, targets: DataFrame, radius: float, key: str,
 
 
 def nearest(points: DataFrame, targets: DataFrame, key: str, target_key: str,
-            start_size: float | None = None, max_rounds: int = 40) -> DataFrame:
+            start_size: float | None = None) -> DataFrame:
     """Nearest target (smallest distance, then smallest target key) for every point.
 
     Returns ``key, nearest_<target_key>, distance`` for every point; both are
@@ -108,14 +108,14 @@ def nearest(points: DataFrame, targets: DataFrame, key: str, target_key: str,
     span = max(stats["x1"], pts_stats["x1"]) - min(stats["x0"], pts_stats["x0"])
     span = max(span, max(stats["y1"], pts_stats["y1"]) - min(stats["y0"], pts_stats["y0"]), 1.0)
     if start_size is None:
-        area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), 1.0)
-        # The mean spacing of targets: most points have a target closer than that, so they
-        # resolve in the first round with about nine candidates each.
-        start_size = max(math.sqrt(area / stats["n"]), span / 4096, 0.5)
+        # The spacing of targets where most of them lie, so that one far-off target does not
+        # widen the cells: most points resolve in the first rounds with a few candidates each.
+        (xa, xb), (ya, yb) = tgt.approxQuantile(["x", "y"], [0.25, 0.75], 0.01)
+        start_size = max(math.sqrt(max((xb - xa) * (yb - ya), 1.0) / stats["n"]), 0.5)
     size = start_size
     pending = points.select(key, "x", "y")
     found = []
-    for _ in range(max_rounds):
+    while True:
         final_round = size >= span
         lhs = pending.select(key, F.col("x").alias("_lx"), F.col("y").alias("_ly"),
                              _cell("x", size).alias("_cx"), _cell("y", size).alias("_cy"))
@@ -126,13 +126,11 @@ def nearest(points: DataFrame, targets: DataFrame, key: str, target_key: str,
                 .select(key, F.col("_b._tid").alias("nearest_id"), F.col("_b._d").alias("distance")))
         if final_round:
             found.append(best)
-            pending = None
             break
         done = best.filter(F.col("distance") < size).checkpoint(eager=True)
         found.append(done)
         pending = pending.join(done.select(key), key, "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
-            pending = None
             break
         size *= 2
     result = found[0]
@@ -182,14 +180,12 @@ def grid_totals(points: DataFrame, grid: dict, value_col: str | None, out_col: s
                         else f"{out_col}_density", F.col(out_col) / F.lit(area)))
 
 
-def raster_cells(points: DataFrame, rasters: DataFrame, key: str, max_rasters: int = 10000) -> DataFrame:
+def raster_cells(points: DataFrame, rasters: DataFrame, key: str) -> DataFrame:
     """(point, raster, row, col) for every point and raster, in the raster's own CRS.
 
-    Rasters are a small metadata table (size checked) applied as literals.
+    Rasters are a table of metadata, one row per image, applied as literals.
     """
-    meta = rasters.limit(max_rasters + 1).collect()
-    if len(meta) > max_rasters:
-        raise ValueError(f"more than {max_rasters} rasters; sample them in batches")
+    meta = rasters.collect()
     if not meta:
         return None
     specs = F.array(*[F.struct(F.lit(r["raster_id"]).cast("long").alias("raster_id"),

@@ -1,11 +1,13 @@
 """Small operators: processed-folder writes, pipelines, date parsing, fills, label codes, heatmaps."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from farebox.operators import charts as CH
 from farebox.operators import cleaning as C
+from farebox.operators import spatial as S
 from farebox.sources.files import load_table, run_pipeline, save_processed
 
 
@@ -71,9 +73,19 @@ def test_performance_comparison_modes(spark):
     assert R.performance_comparison(df, "delay", "density").count() == 3 * 200
 
 
-def test_first_seen_codes_distributed_path_matches_window(spark, odd_dir):
+def test_first_seen_codes_follow_the_feed(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/trip_records.parquet")
-    a = {r["route_id"]: (r["route_code"], r["first_seen_at"]) for r in C.first_seen_codes(df, "route_id").collect()}
-    b = {r["route_id"]: (r["route_code"], r["first_seen_at"])
-         for r in C.first_seen_codes(df, "route_id", window_limit=1).collect()}
-    assert a == b and sorted(v[0] for v in a.values()) == list(range(len(a)))
+    got = {r["route_id"]: r["route_code"] for r in C.first_seen_codes(df, "route_id").collect()}
+    first = df.where("route_id is not null").groupBy("route_id").agg(
+        F.min(F.struct("recorded_at", "record_id")).alias("at")).orderBy("at").collect()
+    assert got == {r["route_id"]: i for i, r in enumerate(first)}
+
+
+def test_nearest_target_with_one_far_off(spark):
+    rng = random.Random(5)
+    places = [(i, 5e6 + rng.uniform(0, 3000), 5e6 + rng.uniform(0, 3000)) for i in range(200)] + [(999, 0.0, 0.0)]
+    points = [(i, 5e6 + rng.uniform(0, 3000), 5e6 + rng.uniform(0, 3000)) for i in range(50)] + [(50, 1e5, 0.0)]
+    got = {r["p"]: r["nearest_id"] for r in S.nearest(spark.createDataFrame(points, "p long, x double, y double"),
+                                                      spark.createDataFrame(places, "t long, x double, y double"),
+                                                      "p", "t").collect()}
+    assert got == {p: min(places, key=lambda t: ((t[1] - x) ** 2 + (t[2] - y) ** 2, t[0]))[0] for p, x, y in points}
