@@ -43,15 +43,17 @@ def _lit(v: float) -> str:
 
 
 def scaling_statement(scaling: dict, fills: dict | None = None, prefix: str = "z_") -> str:
-    """SQL that adds ``<prefix><col> = (coalesce(col, fill) - mean) / std`` for each column."""
+    """SQL that adds ``<prefix><col> = (coalesce(col, fill) - mean) / std`` for each column.
+
+    A missing value without a fill counts as the training mean, when fitting and when scoring.
+    """
     fills = fills or {}
     parts = []
     for c, (m, s) in scaling.items():
         src = f"CAST({c} AS DOUBLE)"
         if c in BOOL_FEATURES:
             src = f"CAST(CAST({c} AS INT) AS DOUBLE)"
-        if fills.get(c) is not None:
-            src = f"coalesce({src}, {_lit(fills[c])})"
+        src = f"coalesce({src}, {_lit(m if fills.get(c) is None else fills[c])})"
         parts.append(f"({src} - {_lit(m)}) / {_lit(s)} AS {prefix}{c}")
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
@@ -72,11 +74,14 @@ def quadratic_terms(names) -> list[tuple[str, str]]:
 
 
 def indicator_stages(columns=("route_id", "stop_id")):
-    """Sorted-level indexers and one-hot encoders; unseen and null levels encode as all zeros."""
+    """Sorted-level indexers and one-hot encoders; unseen and null levels encode as all zeros.
+
+    The indexers give those levels the last position, which the encoders drop.
+    """
     idx = StringIndexer(inputCols=list(columns), outputCols=[f"{c}_index" for c in columns],
                         stringOrderType="alphabetAsc", handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_index" for c in columns],
-                        outputCols=[f"{c}_vec" for c in columns], dropLast=True, handleInvalid="keep")
+                        outputCols=[f"{c}_vec" for c in columns], dropLast=True, handleInvalid="error")
     return [idx, enc]
 
 

@@ -124,6 +124,18 @@ def fit_full_model(train: DataFrame, estimator) -> PipelineModel:
     return Pipeline(stages=stages + [estimator]).fit(labelled)
 
 
+def fit_on_same_features(train: DataFrame, estimators: dict) -> dict[str, PipelineModel]:
+    """One model per named estimator; the features are prepared once for all of them."""
+    stages, _ = prepare_full(train)
+    labelled = train.withColumn("label", F.col("ridership").cast("double"))
+    preparation = Pipeline(stages=stages).fit(labelled)
+    prepared = preparation.transform(labelled).select("features", "label").persist()
+    models = {name: PipelineModel(preparation.stages + [estimator.fit(prepared)])
+              for name, estimator in estimators.items()}
+    prepared.unpersist()
+    return models
+
+
 def label_stats(train: DataFrame) -> tuple[int, float, float]:
     row = train.agg(F.count("ridership").alias("n"), F.avg("ridership").alias("m"),
                     F.stddev_pop("ridership").alias("s")).first()

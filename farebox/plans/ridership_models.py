@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,20 +20,20 @@ from farebox.ml import ridership as M
 from farebox.operators.ordering import seeded_split
 from farebox.plans import trip_cleaning
 from farebox.session import fresh_path, work_path
-from farebox.sources.files import save_table
+from farebox.sources.files import save_table, table_version
 
 _FITTED: dict = {}
 SHARES = [float(v) for v in range(0, 101, 10)]
 
 
 def _key(spark: SparkSession, data_dir: str, name: str):
-    return (spark.sparkContext.applicationId, data_dir, name)
+    return (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "trip_records"), name)
 
 
-def _data_key(data_dir: str) -> str:
-    """Folder key for models saved per data folder and library version."""
+def _data_key(spark: SparkSession, data_dir: str) -> str:
+    """Folder key for models saved per library version and state of the feed."""
     from farebox import __version__
-    return hashlib.sha1(f"{__version__}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{__version__}:{table_version(spark, data_dir, 'trip_records')}".encode()).hexdigest()[:16]
 
 
 # ---------------------------------------------------------------- splits
@@ -80,7 +81,10 @@ def ridership_feature_table(spark: SparkSession, data_dir: str, levels_path: str
 # ---------------------------------------------------------------- forest family
 
 def forest_bundle(spark: SparkSession, data_dir: str) -> dict:
-    """The default ridership forest, fitted once per session, saved with its feature names."""
+    """The default ridership forest, fitted once per session and saved with its feature names.
+
+    ``fitted`` is the model as fitted, ``model`` the one read back.
+    """
     key = _key(spark, data_dir, "forest")
     if key not in _FITTED:
         train, test = seeded_rows(spark, data_dir)
@@ -90,7 +94,7 @@ def forest_bundle(spark: SparkSession, data_dir: str) -> dict:
         names = FT.feature_names(model)
         spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string") \
             .write.mode("overwrite").parquet(path + "_features")
-        _FITTED[key] = {"path": path, "train_mean": M.label_stats(train)[1]}
+        _FITTED[key] = {"path": path, "fitted": model, "train_mean": M.label_stats(train)[1]}
     bundle = dict(_FITTED[key])
     bundle["model"] = PipelineModel.load(bundle["path"])
     bundle["train"], bundle["test"] = seeded_rows(spark, data_dir)
@@ -132,9 +136,9 @@ def model_save_restore(spark: SparkSession, data_dir: str, path: str | None = No
     """Save the fitted forest with its preparation, load it back and score the test rows with both."""
     b = forest_bundle(spark, data_dir)
     target = path or fresh_path(spark, "models", "ridership_forest_copy")
-    b["model"].write().overwrite().save(target)
+    b["fitted"].write().overwrite().save(target)
     restored = PipelineModel.load(target)
-    before = M.score(b["model"], b["test"]).select("record_id", F.col("prediction").alias("prediction_before"))
+    before = M.score(b["fitted"], b["test"]).select("record_id", F.col("prediction").alias("prediction_before"))
     after = M.score(restored, b["test"]).select("record_id", F.col("prediction").alias("prediction_after"))
     return before.join(after, "record_id")
 
@@ -144,8 +148,9 @@ def ridership_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = seeded_rows(spark, data_dir)
     n, mean, sd = M.label_stats(train)
     frames = []
-    for kind in ("linear", "ridge", "lasso", "random_forest", "gradient_boosting"):
-        model = M.fit_full_model(train, M.full_estimator(kind, n, sd))
+    kinds = "linear", "ridge", "lasso", "random_forest", "gradient_boosting"
+    models = M.fit_on_same_features(train, {kind: M.full_estimator(kind, n, sd) for kind in kinds})
+    for kind, model in models.items():
         metrics = M.regression_metrics(M.score(model, test), mean)
         frames.append(M.metrics_frame(spark, metrics, kind))
     out = frames[0]
@@ -203,13 +208,14 @@ def linear_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30
 
 def remote_work_bundle(spark: SparkSession, data_dir: str, refit: bool = False) -> dict:
     """The elastic-net remote-work model and its test rows, reloaded when already saved."""
-    base = work_path(spark, "models", _data_key(data_dir), "remote_work_elastic_net")
+    base = work_path(spark, "models", _data_key(spark, data_dir), "remote_work_elastic_net")
     if not refit:
-        try:
-            return {"model": PipelineModel.load(base + "/model"),
-                    "test": spark.read.parquet(base + "/test_rows")}
-        except Exception:
-            pass
+        try:  # the test rows are written last, so the model is whole where they are
+            test = spark.read.parquet(base + "/test_rows")
+            return {"model": PipelineModel.load(base + "/model"), "test": test}
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
     train, test = time_rows(spark, data_dir)
     model = M.linear_base_pipeline(train, "elastic_net", quadratic=True)
     model.write().overwrite().save(base + "/model")
@@ -219,7 +225,7 @@ def remote_work_bundle(spark: SparkSession, data_dir: str, refit: bool = False)
 
 def remote_work_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net coefficients over the 44 degree-2 terms of the scaled base features."""
-    return M.coefficients_frame(spark, remote_work_bundle(spark, data_dir)["model"], quadratic=True)
+    return M.coefficients_frame(spark, remote_work_bundle(spark, data_dir, refit=True)["model"], quadratic=True)
 
 
 def _baseline(test: DataFrame):

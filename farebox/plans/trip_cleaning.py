@@ -12,7 +12,7 @@ from farebox.operators.ordering import ordered_split, seeded_split
 from farebox.operators.quality import feed_quality, missing_key_records
 from farebox.operators.records import distinct_records
 from farebox.session import fresh_path
-from farebox.sources.files import read_source, save_table
+from farebox.sources.files import read_source, save_table, table_version
 
 NUMERIC5 = ("ridership", "capacity", "delay", "temperature", "precipitation")
 _DEDUP = "(SELECT DISTINCT * FROM trip_records)"
@@ -23,7 +23,7 @@ CLEAN_COLUMNS = ["record_id", "service_date", "route_id", "stop_id", "trip_id",
                  "recorded_at", "service_year", "service_month", "service_day",
                  "service_dayofweek", "service_quarter", "service_is_weekend"]
 
-_CLEANED: dict[tuple[str, str], str] = {}
+_CLEANED: dict[tuple[str, str, str], str] = {}
 
 
 def trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -73,14 +73,12 @@ def clean_trip_records(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or fresh_path(spark, "processed", "trip_records")
     save_table(cleaned, path, "parquet")
     records.unpersist()
-    if out_path is None:
-        _CLEANED[(spark.sparkContext.applicationId, data_dir)] = path
     return spark.read.parquet(path)
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """clean_trip_records, written once per session and data folder and then reused."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """clean_trip_records, written once per session and state of the feed and then reused."""
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "trip_records"))
     if key not in _CLEANED:
         path = fresh_path(spark, "processed", "trip_records")
         clean_trip_records(spark, data_dir, path)

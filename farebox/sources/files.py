@@ -8,6 +8,7 @@ in the matching format.  Missing paths and unknown formats are errors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.session import table_path
@@ -91,3 +92,10 @@ def run_pipeline(spark: SparkSession, input_path: str, output_path: str, transfo
     out = transform(load_table(spark, input_path, schema))
     save_table(out, output_path)
     return load_table(spark, output_path, out.schema)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A key of the table's present files: it changes when one is added, removed or rewritten."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(table_path(data_dir, name)).select(*file).distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0])

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 
 from farebox.ml import features as FT
+from farebox.ml import ridership as M
 from farebox.plans import ridership_models as P
 
 
@@ -115,3 +117,32 @@ def test_whatif_laws(spark, mid_dir):
     for r in per_route:
         s, e = first_last[(r["route_id"], 1)], first_last[(r["route_id"], 12)]
         assert e == pytest.approx(min(s + 20, 100))
+
+
+def test_rows_with_missing_flags_and_shares_are_fitted_and_scored(spark, odd_dir):
+    train, test = P.time_rows(spark, odd_dir)
+    assert train.where("is_holiday is null or remote_work_percent is null").count() > 0
+    model = M.linear_base_pipeline(train, "linear")
+    assert np.isfinite(model.stages[-1].coefficients.toArray()).all()
+    assert M.score(model, test).where("prediction is null or isnan(prediction)").count() == 0
+
+
+def test_each_indicator_has_the_name_of_its_level(spark, odd_dir):
+    train, _ = P.time_rows(spark, odd_dir)
+    stages, _ = M.prepare_full(train)
+    prepared = Pipeline(stages=stages).fit(train)
+    names = FT.feature_names(prepared)
+    for row in prepared.transform(train.where("route_id is not null and stop_id is not null")).limit(50).collect():
+        assert row["features"].size == len(names)
+        on = {names[i] for i in row["features"].toArray().nonzero()[0] if i >= len(FT.BASE_FEATURES)}
+        assert on == {f"route_{row['route_id']}", f"stop_{row['stop_id']}"}
+
+
+def test_remote_work_model_follows_changed_input(spark, odd_dir, tmp_path):
+    feed = spark.read.parquet(f"{odd_dir}/trip_records.parquet")
+    intercept = []
+    for factor in (1, 3):
+        feed.withColumn("ridership", (feed.ridership * factor).cast(feed.schema["ridership"].dataType)) \
+            .write.mode("overwrite").parquet(f"{tmp_path}/trip_records.parquet")
+        intercept.append(_coefs(P.remote_work_elastic_net(spark, str(tmp_path)))["intercept"])
+    assert intercept[1] == pytest.approx(3 * intercept[0], rel=0.05)
