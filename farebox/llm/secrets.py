@@ -13,6 +13,8 @@ rows are independent of each other, so repeated rows give repeated results.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ WINDOW = 20
 #: Least bits per character of a window, by the characters that the candidate uses.
 LIMITS = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Z0-9]+$", 3.4), ("", 3.7))
 #: Identifiers that look random and are public: UUIDs, dashed or underscored words, paths, placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]*([-_/=+]+[A-Za-z]*|[-_/=+]+[0-9]+)*$",
+#: Possessive repetition keeps the matcher from recursing on each word of a long string.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]*+(?:[-_/=+]++(?:[0-9]++|[A-Za-z]*+))*+$",
            r"(?i)example|placeholder|changeme|xxxx")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -69,32 +72,26 @@ def known_spans(text: Column) -> Column:
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of ``string``.
 
-    The state holds the count of each character and the sum of count * log2(count); a step
-    changes the counts of the character that enters and of the one that leaves.
+    The state holds the last characters and the sum of count * log2(count) over them; a step
+    changes it by the character that enters and the one that leaves, at the same cost for any length.
     """
-    chars = F.split(string, "")
-    alphabet = F.array_distinct(chars)
-    weight = lambda count: F.when(count > 0, count * F.log2(count)).otherwise(0.0)
-
-    def changed(state: Column, char: Column, by: int) -> tuple[Column, Column]:
-        place = F.array_position(alphabet, char)
-        old = F.element_at(state["counts"], place.cast("int"))
-        counts = F.transform(state["counts"], lambda c, i: F.when(i + 1 == place, c + by).otherwise(c))
-        return counts, state["sum"] - weight(old) + weight(old + by)
-
-    def step(state: Column, i: Column) -> Column:
-        counts, total = changed(state, F.element_at(chars, i), 1)
-        state = F.struct(counts.alias("counts"), total.alias("sum"), state["best"].alias("best"))
-        fewer, less = changed(state, F.element_at(chars, F.greatest(i - window, F.lit(1))), -1)
-        slid = i > window
-        total = F.when(slid, less).otherwise(state["sum"])
-        entropy = F.log2(F.lit(float(window))) - total / window
-        return F.struct(F.when(slid, fewer).otherwise(state["counts"]).alias("counts"), total.alias("sum"),
-                        F.when(i >= window, F.greatest(state["best"], entropy)).otherwise(state["best"]).alias("best"))
-
-    start = F.struct(F.transform(alphabet, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda state: state["best"])
+    gains = F.array(*[F.lit((n + 1) * log2(n + 1) - n * log2(max(n, 1))) for n in range(window)])
+
+    def step(state: Column, char: Column) -> Column:
+        last, full = state["last"], F.size(state["last"]) == window
+        number = lambda c: F.size(last) - F.size(F.array_remove(last, c))
+        first = F.get(last, F.lit(0))
+        left = F.when(full, F.get(gains, number(first) - 1)).otherwise(0.0)
+        others = number(char) - F.when(full & (first == char), 1).otherwise(0)
+        return F.struct(F.concat(F.when(full, F.slice(last, 2, window)).otherwise(last), F.array(char)).alias("last"),
+                        (state["sum"] - left + F.get(gains, others)).alias("sum"), lowest(state).alias("lowest"))
+
+    def lowest(state: Column) -> Column:
+        return F.when(F.size(state["last"]) == window, F.least(state["lowest"], state["sum"])).otherwise(state["lowest"])
+
+    most = window * log2(window)
+    start = F.struct(F.array().cast("array<string>").alias("last"), F.lit(0.0).alias("sum"), F.lit(most).alias("lowest"))
+    return F.aggregate(F.split(string, ""), start, step, lambda state: (F.lit(most) - lowest(state)) / window)
 
 
 def entropy_spans(text: Column, known: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:

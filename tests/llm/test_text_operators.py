@@ -1,8 +1,10 @@
 """Near duplicates, fingerprints, secrets and toxicity against brute force on small texts."""
 
+import itertools
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -138,6 +140,24 @@ def test_highest_entropy_equals_every_window(spark):
         assert value == pytest.approx(max(-(p * np.log2(p)).sum() for p in windows))
 
 
+def test_secrets_in_very_long_strings(spark):
+    """The strings are made up: words joined by signs, the same with a mixed end, and random letters and digits."""
+    noise = "".join(random.Random(5).choices("ABCDEFGHabcdefgh01234567+/", k=200_000))
+    texts = ["a-" * 50_000 + "b", "a-" * 50_000 + "c1", "see " + noise]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    got = dict(secrets.find_secrets(df).select("doc_id", secrets.listed(F.col("secret_spans"))).collect())
+    assert got == {0: "", 1: "", 2: "entropy:4:200004"}
+    assert time.monotonic() - began < 60
+
+
+def test_allowed_words_joined_by_signs():
+    plain = re.compile(r"^[A-Za-z]*([-_/=+]+[A-Za-z]*|[-_/=+]+[0-9]+)*$")
+    for n in range(7):
+        for text in map("".join, itertools.product("a1-", repeat=n)):
+            assert bool(re.search(secrets.ALLOWED[1], text)) == bool(plain.search(text))
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The insults are invented words; half of the held-out ones have letters put in."""
     rng = random.Random(4)
