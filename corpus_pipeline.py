@@ -55,7 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return packing.pack_documents(docs, jobs.vocabulary_path())
+    return packing.pack_documents(docs, jobs.tokenizer_path())
 
 
 STAGES = [

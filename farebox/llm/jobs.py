@@ -11,12 +11,12 @@ from farebox.llm import hash_shards, near_duplicates, packing, secrets, source_m
 from farebox.llm.common import read_table
 from farebox.session import fresh_path
 
-#: Vocabulary of the packing job, in the folder that TOKENIZER_DIR names.
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Tokenizer of the packing job, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path())
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ rows are packed once each; columns other than doc_id and text are ignored.
 
 from __future__ import annotations
 
-import base64
 import zlib
 
 import numpy as np
@@ -31,36 +30,27 @@ from farebox.llm.common import saved
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-#: How the byte-level vocabulary splits a text before merging: contractions, then letters, digits
-#: or other signs with one leading blank, then white space.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def byte_pair_encoder(ranks: bytes):
-    """Encoder of a vocabulary given as lines of base64 token bytes and id."""
-    import tiktoken
-
-    merges = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-
-
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def pieces(documents: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of every document: its place in the document, length and id checksum.
 
-    ``ranks_path`` names the vocabulary file; its content travels with the tasks.
+    ``tokenizer_path`` names the tokenizer's JSON file; its content travels with the tasks.
     """
-    with open(ranks_path, "rb") as file:
-        ranks = file.read()
+    with open(tokenizer_path, encoding="utf-8") as file:
+        description = file.read()
 
     def cut(batches):
-        encode = byte_pair_encoder(ranks).encode_to_numpy
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(description)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), SEPARATOR).astype("<u4")
+                # The batch call is the one that leaves out character offsets, which are not needed here.
+                encoded = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0]
+                ids = np.array(encoded.ids + [SEPARATOR], "<u4")
                 n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -127,7 +117,7 @@ def packed(cut: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             .drop("own", "rank", "pieces", "sequence", "each", "place"))
 
 
-def pack_documents(documents: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32, sequence_id, offset for every piece of ``documents``."""
-    return packed(pieces(documents, ranks_path, capacity), capacity).select(
+    return packed(pieces(documents, tokenizer_path, capacity), capacity).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

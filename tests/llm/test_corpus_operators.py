@@ -80,10 +80,10 @@ def test_packing_keeps_ids_and_fills_sequences(spark):
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     rows = [(i, "".join(rng.choices("ab é\n<|endoftext|>'s 12", k=rng.randrange(300))), "s") for i in range(300)]
     rows += [(1000, None, "s"), (1001, "", "s"), (1002, "long text " * 2000, "s"), (1003, "same", "s"), (1003, "same", "s")]
+    rows += [(1004, "one<|endoftext|>two", "s"), (1005, " " * 1_010_000, "s"), (1006, "\n" * 1_010_000, "s")]
     df = spark.createDataFrame(rows, DOCUMENTS)
-    got = packing.pack_documents(df, f"{folder}/byte_bpe_50k.tiktoken", 256).collect()
+    got = packing.pack_documents(df, f"{folder}/byte_bpe_50k.json", 256).collect()
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     expected = []
     for i, text, _ in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
@@ -91,7 +91,7 @@ def test_packing_keeps_ids_and_fills_sequences(spark):
         expected += [(i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == sorted(expected)
     check_places(got, 256)
-    assert packing.pack_documents(df.limit(0), f"{folder}/byte_bpe_50k.tiktoken").count() == 0
+    assert packing.pack_documents(df.limit(0), f"{folder}/byte_bpe_50k.json").count() == 0
 
 
 def check_places(rows, capacity):
