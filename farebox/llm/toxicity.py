@@ -2,14 +2,15 @@
 
 Two words are alike if they share sequences of three letters in order, gaps allowed:
 each such sequence counts less the further its letters lie apart.  ``stupid``,
-``stupiid`` and ``sxtupid`` stay close, and so do words with a common stem.  A
-document is described by its greatest similarity to each of a few landmark words;
+``sxtupxid`` and ``s-t-u-p-i-d`` stay close, and so do words with a common stem; single
+letters in a row, as in ``s t u p i d``, are also read as one word.  A document is described by its greatest similarity to each of a few landmark words;
 the Nystroem map turns these into features in which a linear machine separates the
 labelled texts.  Scores are its margins, fitted to probabilities.
 
 Landmarks are words that labelled toxic texts hold far more often than clean ones.  They
 and the machine are fitted on a bounded sample of the labelled texts; every word of every
-document is scored.
+document is scored.  The machine also learns from copies of the toxic texts whose landmark
+words have letters put in, so that it knows how much likeness such words keep.
 
 Defined results: null and empty texts score as a text without any similar word; words of
 any length are read whole; rows are scored independently; unlabelled rows are not fitted on.
@@ -17,6 +18,8 @@ any length are read whole; rows are scored independently; unlabelled rows are no
 
 from __future__ import annotations
 
+import random
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,93 +33,103 @@ from farebox.llm.common import text_slices
 SAMPLE = 4000
 LANDMARKS = 96
 #: Weight of a shared sequence by how many places its three letters span.
-DECAY = 0.6
-STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
+DECAY = 0.9
+SPAN = 9
+#: Places of the second and third letter after the first, the closest first.
+STEPS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
 #: Signs that are taken out of words, at their ends or between letters.
 MARKS = str.maketrans("", "", ".,;:!?\"'()[]{}|*%&$#<>-_/\\+=~`")
 #: Letters are folded into this many codes, so that a sequence is a small number.
 LETTERS = 64
 
 
+#: Words whose sequences are held in memory together.
+TOGETHER = 8192
+
+
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of all words, and the word each belongs to; codes 0 keep words apart."""
-    text = "\0\0\0\0".join(words) + "\0\0\0\0"
+    apart = "\0" * SPAN
+    text = apart.join(words) + apart
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     codes = np.where(points == 0, 0, points * np.uint32(2654435761) % np.uint32(LETTERS - 1) + 1)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 4
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + SPAN
     return np.where((points >= 97) & (points <= 122), points - 96, codes).astype(np.int64), \
         np.repeat(np.arange(len(words)), lengths)
 
 
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, sequence, weight) of every three letters within five places."""
+    """(word, sequence, weight) of every three letters within SPAN places, each once, where they lie closest."""
     codes, owner = _codes(words)
-    codes = np.concatenate([codes, np.zeros(4, np.int64)])
     n = len(owner)
-    at, keys, weights = [], [], []
+    codes = np.concatenate([codes, np.zeros(SPAN, np.int64)])
+    keys, weights = [], []
     for i, j in STEPS:
-        b, c = codes[i:n + i], codes[j:n + j]
-        whole = (codes[:n] > 0) & (b > 0) & (c > 0) & (codes[1:n + 1] > 0)
-        at.append(owner[whole])
-        keys.append((codes[:n][whole] * LETTERS + b[whole]) * LETTERS + c[whole])
-        weights.append(np.full(len(at[-1]), DECAY ** (j - 2)))
-    return np.concatenate(at), np.concatenate(keys), np.concatenate(weights)
+        whole = np.flatnonzero((codes[:n] > 0) & (codes[i:n + i] > 0) & (codes[j:n + j] > 0))
+        keys.append(((owner[whole] * LETTERS + codes[whole]) * LETTERS + codes[whole + i]) * LETTERS + codes[whole + j])
+        weights.append(np.full(len(whole), DECAY ** (j - 2)))
+    pair, first = np.unique(np.concatenate(keys), return_index=True)
+    return pair // LETTERS ** 3, pair % LETTERS ** 3, np.concatenate(weights)[first]
 
 
 @dataclass
 class WordKernel:
-    """Normalised kernel between words and a fixed list of landmark words."""
+    """Similarity of words to a fixed list of landmark words, 1 for equal words.
+
+    Letters put into a word add sequences without taking any away, so the length of the word
+    counts by its square root only; a word shorter than the landmark gains nothing by that.
+    """
 
     landmarks: list[str]
 
     def __post_init__(self):
         at, keys, weights = sequences(self.landmarks)
-        number = len(self.landmarks)
-        pair, back = np.unique(keys * number + at, return_inverse=True)
-        value = np.bincount(back, weights, len(pair))
-        norm = np.sqrt(np.bincount(pair % number, value ** 2, number))
+        self.norm = np.sqrt(np.bincount(at, weights ** 2, len(self.landmarks)))
         # An inverted index: for each sequence, the landmarks that hold it and its share of their norm.
-        self.landmark, self.value = pair % number, value / np.maximum(norm, 1e-9)[pair % number]
-        self.first = np.searchsorted(pair // number, np.arange(LETTERS ** 3 + 1)).astype(np.int32)
-        self.peak = np.zeros(LETTERS ** 3)
-        np.maximum.at(self.peak, pair // number, self.value)
+        order = np.argsort(keys, kind="stable")
+        self.landmark, self.value = at[order], (weights / np.maximum(self.norm[at], 1e-9))[order]
+        self.first = np.searchsorted(keys[order], np.arange(LETTERS ** 3 + 1)).astype(np.int32)
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """One row per word: its similarity to every landmark."""
+        parts = [self._similar(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        return np.concatenate([np.zeros((0, len(self.landmarks)), np.float32), *parts])
 
-    def __call__(self, words: list[str], least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The words that reach ``least`` for some landmark, and their similarity to every landmark."""
+    def _similar(self, words: list[str]) -> np.ndarray:
         at, keys, weights = sequences(words)
-        # A word's norm is at least that of its sequences taken apart, which bounds its similarities.
-        norm = np.sqrt(np.maximum(np.bincount(at, weights ** 2, len(words)), 1e-9))
-        chosen = np.flatnonzero(np.bincount(at, weights * self.peak[keys], len(words)) >= least * norm)
-        at, keys, weights = _only(chosen, len(words), at, keys, weights)
-        similar = self._products(at, keys, weights, len(chosen))
-        near = np.flatnonzero(similar.max(axis=1, initial=0) >= least * norm[chosen])
-        at, keys, weights = _only(near, len(chosen), at, keys, weights)
-        pair, back = np.unique(at * LETTERS ** 3 + keys, return_inverse=True)
-        norm = np.bincount(pair // LETTERS ** 3, np.bincount(back, weights, len(pair)) ** 2, len(near))
-        return chosen[near], similar[near] / np.sqrt(np.maximum(norm, 1e-9))[:, None]
-
-    def _products(self, at: np.ndarray, keys: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-        """Sum over shared sequences, for every word and landmark."""
+        norm = np.sqrt(np.bincount(at, weights ** 2, len(words)))[:, None]
         first, number = self.first[keys], self.first[keys + 1] - self.first[keys]
         hit = np.repeat(np.arange(len(keys)), number)
         place = np.arange(len(hit)) - np.repeat(np.cumsum(number) - number, number) + first[hit]
         m = len(self.landmarks)
-        return np.bincount(at[hit] * m + self.landmark[place], weights[hit] * self.value[place],
-                           size * m).reshape(size, m)
+        products = np.bincount(at[hit] * m + self.landmark[place], weights[hit] * self.value[place], len(words) * m)
+        least = np.maximum(self.norm, 1e-9)
+        return (products.reshape(len(words), m) / np.maximum(np.sqrt(norm * least), least)).astype(np.float32)
 
 
-def _only(chosen: np.ndarray, size: int, at: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The entries of the chosen words, which are numbered anew."""
-    place = np.full(size, -1)
-    place[chosen] = np.arange(len(chosen))
-    keep = place[at] >= 0
-    return place[at[keep]], *(x[keep] for x in more)
+#: Words that a task remembers before it starts afresh.
+REMEMBERED = 200_000
+#: Three or more single signs with white space between them.
+SPACED = re.compile(r"(?<!\S)\S(?:\s++\S(?!\S)){2,}+")
 
 
-#: Similarities below this are those of unrelated words, and count as none.
-RELATED = 0.4
-#: Words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+def text_words(text: str | None) -> set[str]:
+    """The words of a text without marks, and the words that its spaced letters form."""
+    text = (text or "").lower().translate(MARKS)
+    return {*text.split(), *("".join(run.split()) for run in SPACED.findall(text))}
+
+
+def stretched(text: str, words: set[str]) -> str:
+    """``text`` with letters put into those of its words that are in ``words``: two, or one after each letter."""
+    rng = random.Random(len(text))
+
+    def longer(word: str) -> str:
+        places = range(1, len(word)) if rng.random() < 0.5 else rng.choices(range(1, len(word)), k=2)
+        for place in sorted(places, reverse=True):
+            word = word[:place] + rng.choice("abcdefghijklmnopqrstuvwxyz") + word[place:]
+        return word
+
+    return " ".join(longer(w) if w in words else w for w in (w.translate(MARKS) for w in text.lower().split()))
 
 
 class Describer:
@@ -124,37 +137,47 @@ class Describer:
 
     def __init__(self, kernel: WordKernel):
         self.kernel = kernel
-        self.seen: set[str] = set()
-        self.related: dict[str, np.ndarray] = {}
+        self.place: dict[str, int] = {}
+        self.similar = kernel([])
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
-        if len(self.seen) > REMEMBERED:
-            self.seen, self.related = set(), {}
-        sets = [set((t or "").lower().split()) for t in texts]
-        new = list(set().union(*sets) - self.seen)
-        self.seen.update(new)
+        if len(self.place) > REMEMBERED:
+            self.place, self.similar = {}, self.kernel([])
+        sets = [text_words(t) for t in texts]
+        new = list(set().union(*sets) - self.place.keys())
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
         if new:
-            chosen, similar = self.kernel([w.translate(MARKS) for w in new], RELATED)
-            self.related.update(zip([new[i] for i in chosen], np.where(similar >= RELATED, similar, 0)))
-        out, related = np.zeros((len(texts), len(self.kernel.landmarks))), set(self.related)
+            self.similar = np.concatenate([self.similar, self.kernel(new)])
+        out = np.zeros((len(texts), len(self.kernel.landmarks)))
         for i, words in enumerate(sets):
-            if near := words & related:
-                out[i] = np.max([self.related[w] for w in near], axis=0)
+            if words:
+                out[i] = self.similar[[self.place[w] for w in words]].max(axis=0)
         return out
 
 
+def usual_similarity(similar: np.ndarray) -> np.ndarray:
+    """What other words of clean texts reach for each landmark; texts that hold the landmark itself are left out."""
+    return np.array([np.quantile(own, 0.999) if len(own := column[column < 0.8]) else 0.0 for column in similar.T])
+
+
+def unusual(similar: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """How far similarities exceed the usual ones, from 0 to 1."""
+    return np.sqrt(np.clip((similar - usual) / (1 - usual), 0, 1))
+
+
 @dataclass
 class ToxicityModel:
-    """Landmarks, the map of similarities to features, and a linear machine with its calibration."""
+    """Landmarks, their usual similarity, and a linear machine with its calibration."""
 
     kernel: WordKernel
+    usual: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float
     shift: float
 
     def score(self, described: np.ndarray) -> np.ndarray:
-        margin = described @ self.weights + self.bias
+        margin = unusual(described, self.usual) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
 
@@ -169,7 +192,7 @@ def landmark_words(sample: DataFrame, number: int = LANDMARKS) -> list[str]:
     ranked = [r["word"] for r in counts.orderBy(value.desc(), "word").limit(number * 20).collect()]
     if not ranked:
         return ["\1\1\1"]
-    _, alike = WordKernel(ranked)(ranked)
+    alike = WordKernel(ranked)(ranked)
     chosen: list[int] = []
     for i in range(len(ranked)):
         if len(chosen) < number and (not chosen or alike[i, chosen].max() < 0.8):
@@ -202,24 +225,27 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     kernel = WordKernel(landmark_words(chosen))
 
     def features(batches):
-        describe = Describer(kernel)
+        describe, known = Describer(kernel), set(kernel.landmarks)
         for batch in batches:
             for start, stop in text_slices(batch.column(0)):
-                x = describe(batch.column(0)[start:stop].to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array(list(x)), batch.column(1)[start:stop]], names=["x", "label"])
+                texts, labels = batch.column(0)[start:stop].to_pylist(), batch.column(1)[start:stop].to_pylist()
+                copies = [stretched(t or "", known) for t, label in zip(texts, labels) if label == 1]
+                x = describe(texts + copies)
+                yield pa.RecordBatch.from_arrays([pa.array(list(x)), pa.array(labels + [1] * len(copies), pa.int32())], names=["x", "label"])
 
     rows = chosen.select("text", "label").mapInArrow(features, "x array<double>, label int").toPandas()
     chosen.unpersist()
     if rows.label.nunique() < 2:  # nothing to tell apart: every text gets the share of the only class
-        return ToxicityModel(kernel, np.zeros(len(kernel.landmarks)), 0.0, 0.0, 5.0 if (rows.label == 1).any() else -5.0)
+        return ToxicityModel(kernel, np.zeros(len(kernel.landmarks)), np.zeros(len(kernel.landmarks)), 0.0, 0.0, 5.0 if (rows.label == 1).any() else -5.0)
     x, y = np.stack(rows.x), np.where(rows.label == 1, 1.0, -1.0)
-    _, alike = kernel(kernel.landmarks)
+    usual = usual_similarity(x[y < 0])
+    x, alike = unusual(x, usual), unusual(kernel(kernel.landmarks).astype(np.float64), usual)
     size, axes = np.linalg.eigh((alike + alike.T) / 2)
     nystroem = axes @ np.diag(1 / np.sqrt(np.maximum(size, 1e-3))) @ axes.T
     weights, bias = support_vector_machine(x @ nystroem, y)
     margin = x @ nystroem @ weights + bias
     slope, shift = _calibrated(margin, y)
-    return ToxicityModel(kernel, nystroem @ weights, bias, slope, shift)
+    return ToxicityModel(kernel, usual, nystroem @ weights, bias, slope, shift)
 
 
 def _calibrated(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -178,6 +178,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got) and all(r.score < 0.5 for r in got if r.doc_id >= 200)
 
 
+def test_toxicity_of_stretched_and_spaced_insults(spark):
+    """The insults are invented words; none is written plainly in the scored texts."""
+    rng = random.Random(6)
+    insults = ["grumblok", "snorvitz", "plimfart"]
+    rows = [(i, " ".join(words(rng, 40, 500) + [rng.choice(insults)] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    forms = [w[:2] + "x" + w[2:5] + "y" + w[5:] for w in insults] + [w[:2] + "x" + w[2:4] + "y" + w[4:6] + "q" + w[6:] for w in insults]
+    forms += [" ".join(w) for w in insults] + [". ".join(w) for w in insults]
+    texts = [" ".join(words(rng, 40, 500) + [form]) for form in forms] + [" ".join(words(rng, 40, 500)) for _ in forms]
+    got = toxicity.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert {r.doc_id for r in got if r.score >= 0.5} == set(range(len(forms)))
+
+
 def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, label int")
     model = toxicity.fit(empty)
