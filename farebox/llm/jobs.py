@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import hash_shards, near_duplicates, packing, secrets, source_mix, toxicity, vector_graph, warc
+from farebox.llm import (hash_shards, lexical_search, near_duplicates, packing, repeated_passages, secrets, source_mix, toxicity,
+                         vector_codes, vector_graph, warc)
 from farebox.llm.common import read_table
 from farebox.session import fresh_path
 
@@ -79,3 +80,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return vector_graph.nearest(vectors, F.col("id") % 20 == 0)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    kept = repeated_passages.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    books = vector_codes.trained_codebooks(vectors)
+    codes = vector_codes.encoded(vectors, books)
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
