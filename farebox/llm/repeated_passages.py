@@ -5,11 +5,14 @@ significant first, and after each digit drops the groups that lie in one documen
 what is left after the last digit are exactly the repeated windows.
 
 The first digit is the smallest hash of the byte runs of GRAM bytes inside a window.  Equal
-windows have equal digits, and neighbouring windows mostly share theirs, so a stretch of text
-travels once for about twenty windows.  The other digits are the window's bytes, eight at a
-time.  Each task first sorts the windows of its own texts and sends on only those that no
-earlier document of the same texts has: a passage that a third of all documents share arrives
-once per batch of texts, not once per document.
+windows have equal digits, and neighbouring windows mostly share theirs.  A first pass sends
+these digits alone and finds those that several documents have; only stretches of text with
+such a digit travel in the second pass, each once for about twenty windows.  Its digits are the
+windows' bytes, eight at a time.
+
+Each task first sorts what its own texts hold and sends on only what no earlier document of the
+same texts has: a passage that a third of all documents share arrives once per batch of texts,
+not once per document.
 
 Defined results: texts are compared as UTF-8 bytes, a null text as an empty one; no match
 crosses documents; a document without doc_id comes after all others; rows that share a doc_id
@@ -22,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -33,8 +35,8 @@ GRAM = 16
 #: Bytes of text that a task sorts together, and windows that it holds in memory.
 TOGETHER = 1 << 22
 HELD = 1 << 20
-#: Bytes of text for each part of the first digit's range.
-PART_BYTES = 8 << 20
+#: Bytes of text for each part of the first digit's range; a part is sorted by one task.
+PART_BYTES = 32 << 20
 #: Places of the digits after the first; the last two overlap.
 PLACES = [*range(0, WINDOW - 8, 8), WINDOW - 8]
 LAST = np.iinfo(np.int64).max
@@ -173,86 +175,172 @@ def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 SENT = "part int, size long, found boolean, body binary"
+SHARED = "owner long, mark int, digits array<int>"
 SPANS = "owner long, mark int, start long, stop long"
 
 
-def _packed(codec, owner, mark, place, count, digit=None, text=b"") -> tuple[int, bytes]:
-    """Stretches as compressed bytes, and their size before."""
-    columns = [np.diff(owner, prepend=0), mark, np.diff(place, prepend=0).astype(np.int32), count.astype(np.int32)]
-    raw = b"".join([np.int64(len(owner)).tobytes(), *[c.tobytes() for c in columns],
-                    b"" if digit is None else digit.tobytes(), text])
+def _packed(codec: pa.Codec, *columns: np.ndarray, text: bytes = b"") -> tuple[int, bytes]:
+    """Columns and a text as compressed bytes, and their size before."""
+    # Bytes of equal weight lie together: most of the higher ones are 0.
+    planes = [np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T).tobytes() for c in columns]
+    raw = b"".join([np.array([len(c) for c in columns], np.int32).tobytes(), *planes, text])
     return len(raw), codec.compress(raw, asbytes=True)
 
 
-def _unpacked(codec, size: int, body: bytes, found: bool) -> list[np.ndarray]:
-    raw = codec.decompress(body, size, asbytes=True)
-    n, at, out = int(np.frombuffer(raw, np.int64, 1)[0]), 8, []
-    for kind in (np.int64, np.int32, np.int32, np.int32, *([] if found else [np.uint32])):
-        out.append(np.frombuffer(raw, kind, n, at))
-        at += n * np.dtype(kind).itemsize
-    out[0], out[2] = np.cumsum(out[0]), np.cumsum(out[2], dtype=np.int64)
-    return out + [np.frombuffer(raw, np.uint8, offset=at)]
+def _unpacked(codec: pa.Codec, size: int, body: bytes, *kinds: type) -> list[np.ndarray]:
+    """The columns of the given types, and the text."""
+    raw = np.frombuffer(codec.decompress(body, size), np.uint8)
+    out, at = [], 4 * len(kinds)
+    for n, kind in zip(raw[:at].view(np.int32).tolist(), map(np.dtype, kinds)):
+        out.append(np.ascontiguousarray(raw[at:at + n * kind.itemsize].reshape(kind.itemsize, n).T).view(kind).ravel())
+        at += n * kind.itemsize
+    return [*out, raw[at:]]
 
 
-def _texts_together(batches) -> Iterator[tuple]:
-    """Owners, marks, first places and bytes of texts, about TOGETHER bytes at a time; longer texts come in pieces."""
+def _sent(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    if rows:
+        part, found, packed = zip(*rows)
+        size, body = zip(*packed)
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(size, pa.int64()), pa.array(found),
+                                          pa.array(body, pa.binary())], names=["part", "size", "found", "body"])
+
+
+def by_part(digit: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part of the first digit's range with the rows that lie in it, in their order."""
+    part = ((digit >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edge = np.searchsorted(part[order], np.arange(parts + 1))
+    for k in np.flatnonzero(np.diff(edge)).tolist():
+        yield k, order[edge[k]:edge[k + 1]]
+
+
+class Texts:
+    """Some texts or pieces of long ones in a row, cut into stretches of windows with one first digit."""
+
+    def __init__(self, rows: list[tuple]):
+        owners, marks, places, pieces, self.digits = zip(*rows)
+        self.owner, self.mark, self.place = np.array(owners), np.array(marks, np.int32), np.array(places)
+        self.whole = b"".join(pieces)
+        self.data = np.frombuffer(self.whole, np.uint8)
+        size = np.array([p.size for p in pieces])
+        self.begin = np.cumsum(size) - size
+        self.digit = first_digits(self.data)
+        self.inside = np.ones(len(self.digit), bool)
+        for end in (self.begin + size).tolist():
+            self.inside[end - WINDOW + 1:end] = False
+
+    def row(self, at: np.ndarray) -> np.ndarray:
+        """The text that holds each place."""
+        return np.searchsorted(self.begin, at, "right") - 1
+
+
+def texts_together(batches) -> Iterator[Texts]:
+    """Texts (owner, mark, text, digits if any) of about TOGETHER bytes; longer texts come in pieces."""
     rows, size = [], 0
     for batch in batches:
-        texts = batch.column(2)
-        for owner, mark, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
+        digits = batch.column(3) if batch.num_columns > 3 else [None] * batch.num_rows
+        for owner, mark, text, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), digits):
             whole = text.as_buffer()
-            for place in range(0, max(1, whole.size - WINDOW + 1), TOGETHER):
+            for place in range(0, whole.size - WINDOW + 1, TOGETHER):
                 piece = whole.slice(place, min(TOGETHER + WINDOW - 1, whole.size - place))
                 if size + piece.size > TOGETHER and rows:
-                    yield tuple(zip(*rows))
+                    yield Texts(rows)
                     rows, size = [], 0
-                rows.append((owner, mark, place, piece))
+                rows.append((owner, mark, place, piece, own))
                 size += piece.size
     if rows:
-        yield tuple(zip(*rows))
+        yield Texts(rows)
+
+
+def _by_text(codec, texts: Texts, row: np.ndarray, digit: np.ndarray, alone: np.ndarray) -> tuple[int, bytes]:
+    """First digits text by text, and some that stand for several texts."""
+    new = np.flatnonzero(changes(row))
+    return _packed(codec, np.diff(texts.owner[row[new]], prepend=0), texts.mark[row[new]],
+                   np.diff(new, append=len(row)).astype(np.int32), digit.astype(np.uint32), alone.astype(np.uint32))
+
+
+def _digit_sender(parts: int):
+    """Send the first digits of all texts; those that several texts of a batch have go once."""
+
+    def send(batches):
+        codec, none = pa.Codec("zstd"), np.zeros(0, np.uint64)
+        for turn, texts in enumerate(texts_together(batches)):
+            start, _ = stretches(texts.inside, texts.digit)
+            digit, row = texts.digit[start], texts.row(start)
+            order = np.argsort(digit, kind="stable")
+            digit, row = digit[order], row[order]
+            new = changes(digit)
+            shared = several(row, new)[1]
+            found = np.flatnonzero(shared & (new | changes(row)))
+            found = found[np.argsort(row[found], kind="stable")]
+            out = [(turn % parts, True, _by_text(codec, texts, row[found], digit[found], none))]
+            alone = np.flatnonzero(new & ~shared)
+            alone = alone[np.argsort(row[alone], kind="stable")]
+            once = dict(by_part(digit[new & shared], parts))
+            for k, rows in by_part(digit[alone], parts):
+                rows = alone[rows]
+                out.append((k, False, _by_text(codec, texts, row[rows], digit[rows], digit[new & shared][once.pop(k, [])])))
+            out += [(k, False, _by_text(codec, texts, alone[:0], none, digit[new & shared][rows])) for k, rows in once.items()]
+            yield from _sent(out)
+
+    return send
+
+
+def _shared_digits(owner, mark, number, digit, chosen) -> pa.RecordBatch:
+    """The chosen digits of each text that has any."""
+    number = np.add.reduceat(np.append(chosen, 0), np.cumsum(number) - number) if len(number) else number
+    some = number > 0
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(number[some])]), pa.int32()),
+                                     pa.array(digit[chosen].view(np.int32)))
+    return pa.RecordBatch.from_arrays([pa.array(owner[some]), pa.array(mark[some]), lists], names=["owner", "mark", "digits"])
+
+
+def _receive_digits(batches):
+    """Of the first digits in one part, those that several texts have, by text."""
+    codec, held = pa.Codec("zstd"), []
+    for batch in batches:
+        for size, found, body in zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)]):
+            owner, mark, number, digit, alone, _ = _unpacked(codec, size, body, np.int64, np.int32, np.int32, np.uint32, np.uint32)
+            if found:
+                yield _shared_digits(np.cumsum(owner), mark, number, digit, np.ones(len(digit), bool))
+            else:
+                held.append((np.cumsum(owner), mark, number, digit, alone))
+    if held:
+        owner, mark, number, digit, alone = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        ordered = np.sort(np.concatenate([digit, alone, alone]))
+        several_times = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        yield _shared_digits(owner, mark, number, digit, np.isin(digit, several_times))
 
 
 def _sender(parts: int):
-    """Sort the windows within batches of texts; send on the first copies and what was found."""
+    """Sort the shared stretches within batches of texts; send on the first copies and what was found."""
 
     def send(batches):
         codec = pa.Codec("zstd")
-        for turn, (owners, marks, places, pieces) in enumerate(_texts_together(batches)):
-            whole = b"".join(pieces)
-            data = np.frombuffer(whole, np.uint8)
-            size = np.array([p.size for p in pieces])
-            begin = np.cumsum(size) - size
-            owners, marks, places = np.array(owners), np.array(marks, np.int32), np.array(places)
-            digit = first_digits(data)
-            inside = np.ones(len(digit), bool)
-            for end in (begin + size).tolist():
-                inside[end - WINDOW + 1:end] = False
-            start, count = stretches(inside, digit)
-            removed = np.zeros(len(inside), bool)
-            for at in repeated_windows(data, digit[start], start, count, owners[np.searchsorted(begin, start, "right") - 1]):
+        for turn, texts in enumerate(texts_together(batches)):
+            start, count = stretches(texts.inside, texts.digit)
+            row = texts.row(start)
+            key = lambda row, digit: row << 32 | digit.astype(np.uint32).astype(np.int64)
+            shared = [d.values.to_numpy().view(np.uint32) for d in texts.digits]
+            shared = np.isin(key(row, texts.digit[start]), key(np.repeat(np.arange(len(shared)), [len(d) for d in shared]), np.concatenate(shared)))
+            start, count, row = start[shared], count[shared], row[shared]
+            inside, removed = np.zeros(len(texts.inside), bool), np.zeros(len(texts.inside), bool)
+            inside[expanded(start, count)] = True
+            for at in repeated_windows(texts.data, texts.digit[start], start, count, texts.owner[row]):
                 removed[at] = True
-            out = []
-            for found in (True, False):
-                start, count = runs(removed) if found else stretches(inside & ~removed, digit)
-                row = np.searchsorted(begin, start, "right") - 1
-                place = places[row] + start - begin[row]
-                if found:
-                    if len(start):
-                        out.append((turn % parts, *_packed(codec, owners[row], marks[row], place, count), True))
-                    continue
-                part = ((digit[start] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                edge = np.searchsorted(part[order], np.arange(parts + 1))
-                for k in np.flatnonzero(np.diff(edge)).tolist():
-                    rows = order[edge[k]:edge[k + 1]]
-                    ends = start[rows] + count[rows] + WINDOW - 1
-                    text = b"".join(map(whole.__getitem__, map(slice, start[rows].tolist(), ends.tolist())))
-                    out.append((k, *_packed(codec, owners[row[rows]], marks[row[rows]], place[rows], count[rows],
-                                            digit[start[rows]].astype(np.uint32), text), False))
-            if out:
-                part, size, body, found = zip(*out)
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(size, pa.int64()), pa.array(found),
-                                                  pa.array(body, pa.binary())], names=["part", "size", "found", "body"])
+            start, count = runs(removed)
+            row = texts.row(start)
+            out = [(turn % parts, True, _packed(codec, np.diff(texts.owner[row], prepend=0), texts.mark[row],
+                                                texts.place[row] + start - texts.begin[row], count.astype(np.int32)))] if len(start) else []
+            start, count = stretches(inside & ~removed, texts.digit)
+            row = texts.row(start)
+            place, stop = texts.place[row] + start - texts.begin[row], start + count + WINDOW - 1
+            for k, rows in by_part(texts.digit[start], parts):
+                text = b"".join(map(texts.whole.__getitem__, map(slice, start[rows].tolist(), stop[rows].tolist())))
+                out.append((k, False, _packed(codec, np.diff(texts.owner[row[rows]], prepend=0), texts.mark[row[rows]], place[rows],
+                                              count[rows].astype(np.int32), texts.digit[start[rows]].astype(np.uint32), text=text)))
+            yield from _sent(out)
 
     return send
 
@@ -267,11 +355,11 @@ def _receive(batches):
     codec, held = pa.Codec("zstd"), []
     for batch in batches:
         for size, found, body in zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)]):
-            columns = _unpacked(codec, size, body, found)
+            owner, *columns = _unpacked(codec, size, body, np.int64, np.int32, np.int64, np.int32, *([] if found else [np.uint32]))
             if found:
-                yield _spans(*columns[:4])
+                yield _spans(np.cumsum(owner), *columns[:3])
             else:
-                held.append(columns)
+                held.append((np.cumsum(owner), *columns))
     if not held:
         return
     owner, mark, place, count, digit, data = (np.concatenate(c) for c in zip(*held))
@@ -295,12 +383,16 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """owner, mark, start, stop of text that a document with a smaller doc_id has; spans may overlap."""
-    spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // PART_BYTES))
-    texts = _identified(documents).where(F.octet_length("text") >= WINDOW).select(
-        "_owner", "_mark", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(_sender(parts), SENT).repartitionById(parts, "part").mapInArrow(_receive, SPANS)
+    documents = _identified(documents)
+    text = F.col("text").cast("binary").alias("text")
+    digits = documents.where(F.octet_length("text") >= WINDOW).select("_owner", "_mark", text).mapInArrow(
+        _digit_sender(parts), SENT).repartitionById(parts, "part").mapInArrow(_receive_digits, SHARED)
+    digits = digits.groupBy(F.col("owner").alias("_owner"), F.col("mark").alias("_mark")).agg(
+        F.flatten(F.collect_list("digits")).alias("_digits"))
+    shared = documents.join(digits, ["_owner", "_mark"]).select("_owner", "_mark", text, "_digits")
+    return shared.mapInArrow(_sender(parts), SENT).repartitionById(parts, "part").mapInArrow(_receive, SPANS)
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

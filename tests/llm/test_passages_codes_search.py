@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from farebox.llm import lexical_search, repeated_passages, vector_codes
@@ -47,22 +49,27 @@ def test_passages_of_earlier_documents_are_removed(spark):
     check_passages(spark, passages())
 
 
-def test_passages_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
-    for name, size in (("TOGETHER", 900), ("HELD", 100), ("PART_BYTES", 2000)):
+def test_passages_do_not_depend_on_how_texts_are_dealt(monkeypatch):
+    for name, size in (("TOGETHER", 900), ("HELD", 100)):
         monkeypatch.setattr(repeated_passages, name, size)
     rows = passages()
-    data = [(i or 0, 1, (t or "").encode()) for i, t in rows if len((t or "").encode()) >= 50]
-    import pyarrow as pa
-    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*data)], names=["owner", "mark", "text"])
-    sent = list(repeated_passages._sender(7)(iter([batch])))
-    parts = {k for b in sent for k in b.column(0).to_pylist()}
-    assert len(parts) == 7
+    data = [(i or 0, 1, t.encode()) for i, t in rows if len((t or "").encode()) >= 50]
+
+    def received(sender, receiver, *columns):
+        batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["owner", "mark", "text", "digits"][:len(columns)])
+        sent = pa.Table.from_batches(list(sender(7)(iter([batch]))))
+        assert len(sent["part"].unique()) == 7
+        for part in range(7):
+            for out in receiver(iter(sent.filter(pa.compute.equal(sent["part"], part)).to_batches())):
+                yield from zip(*[c.to_pylist() for c in out.columns])
+
+    digits = {i: [] for i, _, _ in data}
+    for owner, _, own in received(repeated_passages._digit_sender, repeated_passages._receive_digits, *zip(*data)):
+        digits[owner] += own
     covered = {i: bytearray(len(t)) for i, _, t in data}
-    for part in parts:
-        chosen = [b.filter(pa.compute.equal(b.column(0), part)) for b in sent]
-        for spans in repeated_passages._receive(iter(chosen)):
-            for owner, _, start, stop in zip(*[c.to_pylist() for c in spans.columns]):
-                covered[owner][start:stop] = b"\1" * (stop - start)
+    lists = pa.array([digits[i] for i, _, _ in data], pa.list_(pa.int32()))
+    for owner, _, start, stop in received(repeated_passages._sender, repeated_passages._receive, *zip(*data), lists):
+        covered[owner][start:stop] = b"\1" * (stop - start)
     expected = cut([(i, t.decode()) for i, _, t in data])
     assert {i: [m.span() for m in re.finditer(b"\1+", bytes(c))] for i, c in covered.items()} == {i: r for i, (_, r) in expected.items()}
 
