@@ -175,7 +175,7 @@ def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 SENT = "part int, size long, found boolean, body binary"
-SHARED = "owner long, mark int, digits array<int>"
+SHARED = "owner long, mark int, digit int"
 SPANS = "owner long, mark int, start long, stop long"
 
 
@@ -287,12 +287,10 @@ def _digit_sender(parts: int):
 
 
 def _shared_digits(owner, mark, number, digit, chosen) -> pa.RecordBatch:
-    """The chosen digits of each text that has any."""
-    number = np.add.reduceat(np.append(chosen, 0), np.cumsum(number) - number) if len(number) else number
-    some = number > 0
-    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(number[some])]), pa.int32()),
-                                     pa.array(digit[chosen].view(np.int32)))
-    return pa.RecordBatch.from_arrays([pa.array(owner[some]), pa.array(mark[some]), lists], names=["owner", "mark", "digits"])
+    """The chosen digits, each with its text."""
+    row = np.repeat(np.arange(len(owner)), number)[chosen]
+    return pa.RecordBatch.from_arrays([pa.array(owner[row]), pa.array(mark[row]), pa.array(digit[chosen].view(np.int32))],
+                                      names=["owner", "mark", "digit"])
 
 
 def _receive_digits(batches):
@@ -384,14 +382,16 @@ def _identified(documents: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """owner, mark, start, stop of text that a document with a smaller doc_id has; spans may overlap."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    others = [F.col(c).alias(f"_{i}") for i, c in enumerate(documents.columns) if c != "text"]
     parts = max(1, -(-size // PART_BYTES))
     documents = _identified(documents)
     text = F.col("text").cast("binary").alias("text")
     digits = documents.where(F.octet_length("text") >= WINDOW).select("_owner", "_mark", text).mapInArrow(
         _digit_sender(parts), SENT).repartitionById(parts, "part").mapInArrow(_receive_digits, SHARED)
     digits = digits.groupBy(F.col("owner").alias("_owner"), F.col("mark").alias("_mark")).agg(
-        F.flatten(F.collect_list("digits")).alias("_digits"))
-    shared = documents.join(digits, ["_owner", "_mark"]).select("_owner", "_mark", text, "_digits")
+        F.collect_list("digit").alias("_digits"))
+    # All columns stay, so that Spark shuffles the documents once for this join and the one with the spans.
+    shared = documents.join(digits, ["_owner", "_mark"]).select("_owner", "_mark", text, "_digits", *others)
     return shared.mapInArrow(_sender(parts), SENT).repartitionById(parts, "part").mapInArrow(_receive, SPANS)
 
 

@@ -65,7 +65,7 @@ def test_passages_do_not_depend_on_how_texts_are_dealt(monkeypatch):
 
     digits = {i: [] for i, _, _ in data}
     for owner, _, own in received(repeated_passages._digit_sender, repeated_passages._receive_digits, *zip(*data)):
-        digits[owner] += own
+        digits[owner].append(own)
     covered = {i: bytearray(len(t)) for i, _, t in data}
     lists = pa.array([digits[i] for i, _, _ in data], pa.list_(pa.int32()))
     for owner, _, start, stop in received(repeated_passages._sender, repeated_passages._receive, *zip(*data), lists):
