@@ -38,7 +38,7 @@ def held_out(doc_id: str = "doc_id"):
 def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model fitted on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(documents.select("doc_id", "text").join(labels.where("label is not null"), "doc_id"))
+    return toxicity.fit(documents, labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ rows are packed once each; columns other than doc_id and text are ignored.
 
 from __future__ import annotations
 
+import json
 import zlib
 
 import numpy as np
@@ -33,6 +34,40 @@ SEPARATOR = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: How a byte-level tokenizer file writes each byte: printable Latin-1 signs as themselves, others from U+0100 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(b): b for b in PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: What such a tokenizer splits a text into before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+class Encoder:
+    """Token ids of texts by a byte-level tokenizer file, without special tokens added.
+
+    Texts are encoded by tiktoken, several times as fast; the few that it refuses, such as those with very long
+    runs of blanks, by the tokenizers library, which gives the same ids.
+    """
+
+    def __init__(self, description: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.slow = Tokenizer.from_str(description)
+        content = json.loads(description)
+        if (content["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+            raise ValueError("only files of byte-level tokenizers can be read")
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        ranks = {bytes(map(BYTE_OF.get, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The batch call is the one that leaves out character offsets, which are not needed here.
+            return np.array(self.slow.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
 def pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of every document: its place in the document, length and id checksum.
 
@@ -42,15 +77,11 @@ def pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_T
         description = file.read()
 
     def cut(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(description)
+        encode = Encoder(description)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                # The batch call is the one that leaves out character offsets, which are not needed here.
-                encoded = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0]
-                ids = np.array(encoded.ids + [SEPARATOR], "<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(SEPARATOR)).astype("<u4")
                 n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -58,18 +58,29 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         np.repeat(np.arange(len(words)), lengths)
 
 
+#: Letters whose sequences are held in memory together.
+LETTERS_TOGETHER = 1 << 18
+
+
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, sequence, weight) of every three letters within SPAN places, each once, where they lie closest."""
     codes, owner = _codes(words)
-    n = len(owner)
     codes = np.concatenate([codes, np.zeros(SPAN, np.int64)])
-    keys, weights = [], []
-    for i, j in STEPS:
-        whole = np.flatnonzero((codes[:n] > 0) & (codes[i:n + i] > 0) & (codes[j:n + j] > 0))
-        keys.append(((owner[whole] * LETTERS + codes[whole]) * LETTERS + codes[whole + i]) * LETTERS + codes[whole + j])
-        weights.append(np.full(len(whole), DECAY ** (j - 2)))
-    pair, first = np.unique(np.concatenate(keys), return_index=True)
-    return pair // LETTERS ** 3, pair % LETTERS ** 3, np.concatenate(weights)[first]
+    pair, near = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for begin in range(0, len(owner), LETTERS_TOGETHER):
+        n = min(LETTERS_TOGETHER, len(owner) - begin)
+        here, own = codes[begin:begin + n + SPAN], owner[begin:begin + n]
+        keys, steps = [pair], [near]
+        for i, j in STEPS:
+            whole = np.flatnonzero((here[:n] > 0) & (here[i:n + i] > 0) & (here[j:n + j] > 0))
+            keys.append(((own[whole] * LETTERS + here[whole]) * LETTERS + here[whole + i]) * LETTERS + here[whole + j])
+            steps.append(np.full(len(whole), j))
+        keys, steps = np.concatenate(keys), np.concatenate(steps)
+        # The distance is the lowest digit, so that the closest of equal sequences comes first.
+        ordered = np.sort(keys * SPAN + steps)
+        ordered = ordered[np.diff(ordered // SPAN, prepend=-1) != 0]
+        pair, near = ordered // SPAN, ordered % SPAN
+    return pair // LETTERS ** 3, pair % LETTERS ** 3, DECAY ** (near - 2.0)
 
 
 @dataclass
@@ -216,12 +227,22 @@ def support_vector_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3)
     return w[:-1], float(w[-1])
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on ``labelled`` (doc_id, text, label 0 or 1); at most ``sample`` rows of each class are used."""
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """doc_id, text and label of at most ``sample`` documents of each class, the same ones in every run.
+
+    They are chosen by id alone; only their texts are then read, as the ids fit every task.
+    """
+    known = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label")).join(
+        documents.select("doc_id"), "doc_id", "left_semi")
     order = F.xxhash64("doc_id"), "doc_id"
-    labelled = labelled.where("label is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    chosen = labelled.where("label = 1").orderBy(*order).limit(sample).union(
-        labelled.where("label = 0").orderBy(*order).limit(sample)).persist()
+    chosen = known.where("label = 1").orderBy(*order).limit(sample).union(known.where("label = 0").orderBy(*order).limit(sample))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(
+        F.min("text").alias("text"))
+
+
+def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Fit on the ``documents`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) names, ``sample`` of each class at most."""
+    chosen = labelled_sample(documents, labels, sample).persist()
     kernel = WordKernel(landmark_words(chosen))
 
     def features(batches):

@@ -74,6 +74,20 @@ def test_shards_fit_and_split_only_where_needed(spark):
     assert hash_shards.shards(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_encoder_gives_the_tokenizer_ids():
+    from tokenizers import Tokenizer
+
+    path, rng = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", random.Random(12)
+    pieces = ["<|endoftext|>", "  ", "\n", "\t", "\u3000", "\u00a0", "'re", "'S", "é", "e\u0301", "１２", "½", "\0", "😀", "\u200d", "İ", "-", "tram", "Stop"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(2000)]
+    texts += ["".join(map(chr, rng.choices([*range(0xD800), *range(0xE000, 0x11000)], k=200))) for _ in range(50)]
+    with open(path, encoding="utf-8") as file:
+        encode = packing.Encoder(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    for text in [*texts, " " * 1_010_000 + "a", "x" * 30_000]:
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_ids_and_fills_sequences(spark):
     from tokenizers import Tokenizer
 

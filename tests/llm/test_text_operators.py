@@ -171,7 +171,8 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(w)
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(labelled, labelled)
     fresh = [(i, text(i % 2, i % 4 == 1), i % 2) for i in range(200)] + [(200, None, 0), (201, "", 0)]
     got = toxicity.scored(spark.createDataFrame(fresh, "doc_id long, text string, label int"), model).collect()
     assert np.mean([(r.score >= 0.5) == r.label for r in got]) > 0.97
@@ -183,7 +184,8 @@ def test_toxicity_of_stretched_and_spaced_insults(spark):
     rng = random.Random(6)
     insults = ["grumblok", "snorvitz", "plimfart"]
     rows = [(i, " ".join(words(rng, 40, 500) + [rng.choice(insults)] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(labelled, labelled)
     forms = [w[:2] + "x" + w[2:5] + "y" + w[5:] for w in insults] + [w[:2] + "x" + w[2:4] + "y" + w[4:6] + "q" + w[6:] for w in insults]
     forms += [" ".join(w) for w in insults] + [". ".join(w) for w in insults]
     texts = [" ".join(words(rng, 40, 500) + [form]) for form in forms] + [" ".join(words(rng, 40, 500)) for _ in forms]
@@ -191,7 +193,37 @@ def test_toxicity_of_stretched_and_spaced_insults(spark):
     assert {r.doc_id for r in got if r.score >= 0.5} == set(range(len(forms)))
 
 
+def plain_sequences(word):
+    """Every three letters within the span, with the weight of their closest place."""
+    best = {}
+    for a, x in enumerate(word):
+        for b in range(a + 1, min(a + toxicity.SPAN - 1, len(word))):
+            for c in range(b + 1, min(a + toxicity.SPAN, len(word))):
+                key = x, word[b], word[c]
+                best[key] = max(best.get(key, 0), toxicity.DECAY ** (c - a - 2))
+    return best
+
+
+def test_sequences_of_words_of_any_length(monkeypatch):
+    monkeypatch.setattr(toxicity, "LETTERS_TOGETHER", 50)
+    rng = random.Random(9)
+    given = ["ab", "tram", "aaaa", *("".join(rng.choices("abcdef", k=n)) for n in (7, 60, 400))]
+    got = {}
+    for word, sequence, weight in zip(*toxicity.sequences(given)):
+        letters = tuple(chr(96 + sequence // 64 ** k % 64) for k in (2, 1, 0))
+        got.setdefault(word, {})[letters] = pytest.approx(weight)
+    assert got == {i: plain_sequences(w) for i, w in enumerate(given) if len(w) > 2}
+
+
+def test_labelled_sample_is_bounded_and_stable(spark):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(200)] + [(7, "again"), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(150, 400)] + [(7, 1), (8, None)], "doc_id long, label int")
+    got = toxicity.labelled_sample(documents, labels, 10).collect()
+    assert sorted(r.label for r in got) == [0] * 10 + [1] * 10 and {r.doc_id for r in got} <= {7, *range(150, 200)}
+    assert sorted(got) == sorted(toxicity.labelled_sample(documents.repartition(7), labels, 10).collect())
+
+
 def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, label int")
-    model = toxicity.fit(empty)
+    model = toxicity.fit(empty, empty)
     assert toxicity.scored(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first().score < 0.5
