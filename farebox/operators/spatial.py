@@ -84,6 +84,39 @@ def count_within(points: DataFrame, targets: DataFrame, radius: float, key: str,
             .select(key, F.coalesce(F.col(out_col), F.lit(0)).cast("bigint").alias(out_col)))
 
 
+def near_any(points: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
+    """The rows of ``points`` closer than ``radius`` to any of ``targets``, each once; no pairs are built."""
+    cells = _neighbour_cells(targets.select("x", "y").distinct(), radius).withColumnsRenamed({"x": "_rx", "y": "_ry"})
+    own = points.withColumns({"_px": _cell("x", radius), "_py": _cell("y", radius)})
+    near = (F.col("_px") == F.col("_cx")) & (F.col("_py") == F.col("_cy")) & (G.planar_distance("x", "y", "_rx", "_ry") < radius)
+    return own.join(cells, near, "left_semi").drop("_px", "_py")
+
+
+def pixel_centres(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
+    """``pixels`` of ``rasters`` in degrees or Web Mercator metres, with their centres' ``x`` and ``y`` in metres."""
+    placed = pixels.join(rasters.where(F.col("crs").isin("EPSG:4326", "EPSG:3857")), "raster_id")
+    across = F.col("x0") + (F.col("col") + 0.5) * F.col("pixel_width")
+    down = F.col("y0") + (F.col("row") + 0.5) * F.col("pixel_height")
+    metres = F.col("crs") == "EPSG:3857"
+    return placed.select(*pixels.columns, F.when(metres, across).otherwise(G.mercator_x(across)).alias("x"),
+                         F.when(metres, down).otherwise(G.mercator_y(down)).alias("y"))
+
+
+def linked_groups(points: DataFrame, group: str, radius: float) -> DataFrame:
+    """Pairs of groups with points closer than ``radius``: ``a``, ``b``, the number of such point pairs and their least distance.
+
+    Points of one group at one spot stand as one with a weight; weights of a pair multiply.
+    """
+    spots = points.where(F.col(group).isNotNull()).groupBy(group, "x", "y").agg(F.count("*").alias("n"))
+    own = spots.select(F.col(group).alias("a"), F.col("n").alias("_n"), F.col("x").alias("_ax"), F.col("y").alias("_ay"),
+                       _cell("x", radius).alias("_cx"), _cell("y", radius).alias("_cy"))
+    others = _neighbour_cells(spots.withColumnRenamed(group, "b"), radius)
+    pairs = own.join(others, ["_cx", "_cy"]).where(F.col("a") < F.col("b")).withColumn(
+        "distance", G.planar_distance("_ax", "_ay", "x", "y"))
+    return pairs.where(F.col("distance") < radius).groupBy("a", "b").agg(
+        F.sum(F.col("_n") * F.col("n")).alias("pairs"), F.min("distance").alias("distance"))
+
+
 def nearest(points: DataFrame, targets: DataFrame, key: str, target_key: str,
             start_size: float | None = None) -> DataFrame:
     """Nearest target (smallest distance, then smallest target key) for every point.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import geo as G
 from farebox.operators import spatial as S
+from farebox.operators import zones as Z
 from farebox.operators.records import distinct_records
 from farebox.session import fresh_path
 from farebox.sources.files import read_source, save_table
@@ -248,3 +249,71 @@ def stop_geo_enrichment(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or fresh_path(spark, "processed", "stops_enriched")
     save_table(out, path, "parquet")
     return spark.read.parquet(path)
+
+
+STOP_ZONE_CHECK_SQL = """
+WITH s AS (SELECT * FROM stops WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+parts AS (SELECT zone_id, unnest(coordinates) AS part, generate_subscripts(coordinates, 1) AS pi FROM service_zones
+          WHERE geometry_type IN ('Polygon', 'MultiPolygon') AND coordinates IS NOT NULL),
+rings AS (SELECT zone_id, pi, unnest(part) AS ring, generate_subscripts(part, 1) AS ri FROM parts),
+verts AS (SELECT zone_id, pi, ri, unnest(ring) AS v, generate_subscripts(ring, 1) AS vi FROM rings),
+edges AS (SELECT zone_id, pi, ri, v.x AS x1, v.y AS y1, lead(v.x) OVER w AS x2, lead(v.y) OVER w AS y2 FROM verts
+          WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY vi)),
+odd AS (SELECT stop_id, e.zone_id, pi, ri FROM s JOIN edges e ON (y1 > latitude) != (y2 > latitude)
+          AND longitude < (x2 - x1) * (latitude - y1) / (y2 - y1) + x1
+        GROUP BY 1, 2, 3, 4 HAVING count(*) % 2 = 1),
+held AS (SELECT stop_id, list(DISTINCT zone_id ORDER BY zone_id) AS zones
+         FROM (SELECT stop_id, zone_id FROM odd GROUP BY stop_id, zone_id, pi HAVING min(ri) = 1 AND max(ri) = 1) q GROUP BY 1)
+SELECT s.stop_id, s.zone_id, coalesce(zones, []) AS containing_zones,
+  CASE WHEN s.zone_id IS NOT NULL THEN list_contains(coalesce(zones, []), s.zone_id) END AS zone_agrees
+FROM s LEFT JOIN held USING (stop_id)"""
+
+
+def stop_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service zones around each located stop, and whether the recorded zone is one of them."""
+    stops = read_source(spark, data_dir, "stops").select("stop_id", "zone_id", "longitude", "latitude")
+    found = Z.containing_zones(stops, read_source(spark, data_dir, "service_zones"))
+    return found.select("stop_id", "zone_id", "containing_zones",
+                        F.expr("array_contains(containing_zones, zone_id)").alias("zone_agrees"))
+
+
+POPULATION_STOP_COVERAGE_SQL = f"""
+WITH s AS {_LOCATED_STOPS},
+r AS (SELECT * FROM rasters WHERE band_name = 'population_density' AND crs IN ('EPSG:4326', 'EPSG:3857')),
+c AS (SELECT raster_id, row, col, value, crs, x0 + (col + 0.5) * pixel_width AS a, y0 + (row + 0.5) * pixel_height AS b
+      FROM (SELECT DISTINCT * FROM pixels) JOIN r USING (raster_id) WHERE value IS NOT NULL),
+m AS (SELECT raster_id, row, col, value, CASE WHEN crs = 'EPSG:3857' THEN a ELSE {_R} * radians(a) END AS x,
+        CASE WHEN crs = 'EPSG:3857' THEN b ELSE {_R} * ln(tan(pi() / 4 + radians(b) / 2)) END AS y FROM c),
+t AS (SELECT *, EXISTS (SELECT 1 FROM s WHERE sqrt(pow(s.x - m.x, 2) + pow(s.y - m.y, 2)) < 500.0) AS near FROM m)
+SELECT raster_id, count(value) AS pixels, count(CASE WHEN near THEN 1 END) AS covered_pixels,
+  coalesce(sum(CASE WHEN near THEN value END), 0) / nullif(sum(value), 0) AS covered_share
+FROM r LEFT JOIN t USING (raster_id) GROUP BY 1"""
+
+
+def population_stop_coverage(spark: SparkSession, data_dir: str, radius: float = WALK_RADIUS_M) -> DataFrame:
+    """Per population raster, the pixels and the share of people within walking distance of a stop."""
+    rasters = read_source(spark, data_dir, "rasters").where("band_name = 'population_density' and crs in ('EPSG:4326', 'EPSG:3857')")
+    pixels = read_source(spark, data_dir, "pixels").where("value is not null").distinct()
+    centres = S.pixel_centres(rasters, pixels)
+    total = centres.groupBy("raster_id").agg(F.count("*").alias("pixels"), F.sum("value").alias("people"))
+    near = S.near_any(centres, _stops(spark, data_dir), radius).groupBy("raster_id").agg(
+        F.count("*").alias("covered_pixels"), F.sum("value").alias("covered"))
+    none = F.lit(0).cast("bigint")
+    return rasters.select("raster_id").join(total, "raster_id", "left").join(near, "raster_id", "left").select(
+        "raster_id", F.coalesce("pixels", none).alias("pixels"), F.coalesce("covered_pixels", none).alias("covered_pixels"),
+        F.try_divide(F.coalesce("covered", F.lit(0.0)), F.col("people")).alias("covered_share"))
+
+
+ROUTE_TRANSFER_LINKS_SQL = f"""
+WITH s AS {_LOCATED_STOPS}
+SELECT a.route_id AS route_a, b.route_id AS route_b, count(*) AS stop_pairs,
+  min(sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2))) AS min_distance_m
+FROM s a JOIN s b ON a.route_id < b.route_id AND sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) < 500.0
+GROUP BY 1, 2"""
+
+
+def route_transfer_links(spark: SparkSession, data_dir: str, radius: float = WALK_RADIUS_M) -> DataFrame:
+    """Pairs of routes with stops within walking distance, the number of such stop pairs and the shortest way."""
+    return S.linked_groups(_stops(spark, data_dir), "route_id", radius).select(
+        F.col("a").alias("route_a"), F.col("b").alias("route_b"), F.col("pairs").alias("stop_pairs"),
+        F.col("distance").alias("min_distance_m"))

@@ -1,12 +1,14 @@
 """Geospatial jobs against SQL (brute force over all pairs) and hand-made geometries."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.functions import geo as G
 from farebox.operators import spatial as S
+from farebox.operators import zones as Z
 from farebox.plans import geo_reports as P
 from tests.helpers import assert_same
 
@@ -19,6 +21,9 @@ CASES = [
     (P.stop_geo_enrichment, P.STOP_GEO_ENRICHMENT_SQL),
     (P.zone_area_perimeter, P.ZONE_AREA_PERIMETER_SQL),
     (P.zone_stop_density, P.ZONE_STOP_DENSITY_SQL),
+    (P.stop_zone_check, P.STOP_ZONE_CHECK_SQL),
+    (P.population_stop_coverage, P.POPULATION_STOP_COVERAGE_SQL),
+    (P.route_transfer_links, P.ROUTE_TRANSFER_LINKS_SQL),
 ]
 
 
@@ -29,7 +34,10 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 SF001_CASES = [(P.poi_access_within_radius, P.POI_ACCESS_WITHIN_RADIUS_SQL),
                (P.stop_geo_enrichment, P.STOP_GEO_ENRICHMENT_SQL),
-               (P.zone_stop_density, P.ZONE_STOP_DENSITY_SQL)]
+               (P.zone_stop_density, P.ZONE_STOP_DENSITY_SQL),
+               (P.stop_zone_check, P.STOP_ZONE_CHECK_SQL),
+               (P.population_stop_coverage, P.POPULATION_STOP_COVERAGE_SQL),
+               (P.route_transfer_links, P.ROUTE_TRANSFER_LINKS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", SF001_CASES, ids=[c[0].__name__ for c in SF001_CASES])
@@ -99,3 +107,35 @@ def test_reprojection_round_trip(spark):
     back = S.reproject_points(there, "EPSG:3857", "EPSG:4326").collect()
     assert [(round(r["x"], 9), round(r["y"], 9)) for r in back] == [(8.9, 44.4), (-122.4, 37.8)]
     assert S.reproject_points(df, "EPSG:3857", "EPSG:3857") is df
+
+
+def star(rng, x, y, size, corners=40):
+    """A closed ring of random radii around a centre."""
+    turns = sorted(rng.uniform(0, 2 * math.pi) for _ in range(corners))
+    ring = [{"x": x + size * r * math.cos(t), "y": y + size * r * math.sin(t)} for t in turns for r in [rng.uniform(0.4, 1)]]
+    return ring + ring[:1]
+
+
+def holds(ring, x, y):
+    return sum((a["y"] > y) != (b["y"] > y) and x < (b["x"] - a["x"]) * (y - a["y"]) / (b["y"] - a["y"]) + a["x"]
+               for a, b in zip(ring, ring[1:])) % 2 == 1
+
+
+def test_zones_around_points_equal_testing_every_zone(spark):
+    """Zones from a few metres to half the world, with holes and several parts that may overlap."""
+    rng = random.Random(2)
+    zones = []
+    for i in range(60):
+        x, y, size = rng.uniform(-1, 1), rng.uniform(-1, 1), 10 ** rng.uniform(-4, 1.9)
+        parts = [[star(rng, x, y, size), star(rng, x, y, size / 5)], [star(rng, x + size, y, size)]][:rng.randrange(1, 3)]
+        zones.append((i, "MultiPolygon", parts))
+    zones += [(100, "Point", [[[{"x": 0.0, "y": 0.0}]]]), (101, "Polygon", None), (102, "Polygon", [])]
+    vertex = lambda z: z[2][0][0][0]
+    points = [(i, rng.uniform(-2, 2), rng.uniform(-2, 2)) for i in range(300)]
+    points += [(1000 + i, vertex(z)["x"] * 0.999, vertex(z)["y"]) for i, z in enumerate(zones[:60])] + [(5000, None, 1.0), (5001, 0.0, 0.0)]
+    got = Z.containing_zones(spark.createDataFrame(points, "id long, longitude double, latitude double"), spark.createDataFrame(
+        zones, "zone_id long, geometry_type string, coordinates array<array<array<struct<x:double,y:double>>>>"))
+    expected = {i: [z for z, _, parts in zones[:60] if any(holds(p[0], x, y) and not any(holds(r, x, y) for r in p[1:]) for p in parts)]
+                for i, x, y in points if x is not None}
+    assert {r.id: r.containing_zones for r in got.collect()} == expected
+    assert sum(map(len, expected.values())) > 500
