@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import checkpoint_root
+
 
 def group_means(df: DataFrame, keys, value: str) -> DataFrame:
     """Mean, count and standard error (sample std / sqrt(n), null below 2) per group."""
@@ -173,86 +175,105 @@ def spearman_matrix(df: DataFrame, columns) -> DataFrame:
     return _matrix_frame(df.sparkSession, out, columns)
 
 
-DENSE_CELLS = 20_000_000
-
-
-def _concordance_dense(ai, bi, w, na, nb) -> float:
-    """Sum over cells of w * (pairs below-left - pairs above-left) from 2-D cumulative sums."""
-    m = np.zeros((na, nb))
-    np.add.at(m, (ai, bi), w)
-    cum = m.cumsum(axis=0).cumsum(axis=1)
-    upto_prev_rows = np.zeros((na, nb))
-    upto_prev_rows[1:, :] = cum[:-1, :]
-    below = np.zeros((na, nb))
-    below[1:, 1:] = cum[:-1, :-1]
-    rows_before = np.zeros(na)
-    rows_before[1:] = m.sum(axis=1).cumsum()[:-1]
-    above = rows_before[:, None] - upto_prev_rows
-    return float((m * (below - above)).sum())
-
-
-def _concordance_tree(ai, bi, w, nb) -> float:
-    """The same sum with a Fenwick tree over b, rows taken in a order (a groups at a time)."""
-    order = np.lexsort((bi, ai))
-    ai, bi, w = ai[order], bi[order], w[order]
-    tree = np.zeros(nb + 1)
-
-    def add(i, v):
-        i += 1
-        while i <= nb:
-            tree[i] += v
-            i += i & (-i)
-
-    def prefix(i):
-        total = 0.0
-        while i > 0:
-            total += tree[i]
-            i -= i & (-i)
-        return total
-
-    seen, s, start, n = 0.0, 0.0, 0, len(ai)
-    while start < n:
-        end = start
-        while end < n and ai[end] == ai[start]:
-            end += 1
-        for j in range(start, end):
-            below = prefix(bi[j])
-            s += w[j] * (below - (seen - prefix(bi[j] + 1)))
-        for j in range(start, end):
-            add(bi[j], w[j])
-            seen += w[j]
-        start = end
-    return s
-
-
-def _kendall_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Concordant minus discordant pairs and tie counts from weighted (a, b) cells."""
-    a_levels, ai = np.unique(pdf["a"].to_numpy(), return_inverse=True)
-    b_levels, bi = np.unique(pdf["b"].to_numpy(), return_inverse=True)
-    w = pdf["w"].to_numpy().astype(np.float64)
-    na, nb = len(a_levels), len(b_levels)
-    if na * nb <= DENSE_CELLS:
-        s = _concordance_dense(ai, bi, w, na, nb)
-    else:
-        s = _concordance_tree(ai, bi, w, nb)
-    wa = np.bincount(ai, weights=w, minlength=na)
-    wb = np.bincount(bi, weights=w, minlength=nb)
-    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "s": [s], "n": [float(w.sum())],
-                         "ta": [float((wa * (wa - 1) / 2).sum())],
-                         "tb": [float((wb * (wb - 1) / 2).sum())]})
+def concordance(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> float:
+    """Concordant minus discordant pairs among weighted points; pairs tied on either side count as neither.
 
+    Points are sorted by ``a``.  Going down the bits of the ranks of ``b``, points that agree in all higher
+    bits form a group; in it, each pair that differs in this bit is decided, so running sums of the weights
+    settle every pair once.
+    """
+    order = np.argsort(a, kind="stable")
+    a = np.unique(a[order], return_inverse=True)[1]
+    rank = np.unique(b[order], return_inverse=True)[1]
+    weight = weight[order].astype(np.float64)
+    total = 0.0
+    for bit in reversed(range(int(rank.max(initial=0)).bit_length())):
+        group, high = rank >> (bit + 1), (rank >> bit) & 1 == 1
+        order = np.argsort(group, kind="stable")
+        group, tie, high, w = group[order], a[order], high[order], weight[order]
+        new_group = np.diff(group, prepend=-1) != 0
+        first = np.flatnonzero(new_group | (np.diff(tie, prepend=-1) != 0))
+        block = np.repeat(first, np.diff(first, append=len(w)))
+        start = np.repeat(np.flatnonzero(new_group), np.diff(np.flatnonzero(new_group), append=len(w)))
+        for side, sign in ((high, 1), (~high, -1)):  # earlier points on the other side of the bit
+            before = np.concatenate([[0.0], np.cumsum(np.where(side, 0.0, w))])
+            total += sign * float((np.where(side, w, 0.0) * (before[block] - before[start])).sum())
+    return total
+
+
+#: The square root of a column pair's cells over this is its number of ranges.
+RANGE_FACTOR = 64
+
+
+def _value_ranges(cells: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each column pair, the values that divide its cells into ranges, on either side.
+
+    Their number grows with the square root of the number of cells, so that both the ranges and the table
+    of all pairs of ranges stay small against the cells.
+    """
+    most = cells.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
+    number = math.ceil(math.sqrt(most) / RANGE_FACTOR)
+    shares = [i / number for i in range(1, number)]
+    if not shares:
+        return {}
+    limits = [F.percentile_approx(side, shares, 20 * number) for side in "ab"]
+    return {pair: (np.unique(a), np.unique(b)) for pair, a, b in cells.groupBy("pair").agg(*limits).collect()}
 
-def kendall_matrix(df: DataFrame, columns) -> DataFrame:
-    """Kendall tau-b for every ordered pair.
 
-    The weighted distinct cells of each pair are counted with a Fenwick tree
-    in one task per pair; a pair's cell count is bounded by the product of
-    the two columns' distinct values, not by the row count.
+def _ranges(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Range of each value in ascending order; each limit is a range of its own, with an odd number."""
+    return np.searchsorted(limits, values, "left") + np.searchsorted(limits, values, "right")
+
+
+def concordances(cells: DataFrame) -> DataFrame:
+    """pair and ``s``, the concordant minus discordant pairs of its weighted points (pair, a, b, w).
+
+    Both columns are cut into value ranges.  Points in different ranges on both sides are compared through
+    the ranges' totals, the others exactly within their range of either column; those that share both
+    ranges are then counted twice, and once taken off.  So no task holds all points of a column pair, and a
+    range of one value, which may be of any size, holds ties only and is left out.
     """
+    limits = _value_ranges(cells)
+    none = np.zeros(0), np.zeros(0)
+
+    def ranged(batches):
+        for batch in batches:
+            for pair, rows in batch.groupby("pair"):
+                a, b = limits.get(pair, none)
+                yield rows.assign(ra=_ranges(rows["a"].to_numpy(), a), rb=_ranges(rows["b"].to_numpy(), b))
+
+    rows = cells.mapInPandas(ranged, "pair int, a double, b double, w long, ra long, rb long")
+    none_ = F.lit(-1).cast("long")
+    several = {side: F.col(f"r{side}") % 2 == 0 for side in "ab"}
+    kind = lambda sign, ra, rb: F.struct(F.lit(sign).alias("sign"), ra.alias("ra"), rb.alias("rb"))
+    uses = F.array(F.when(several["a"], kind(1, F.col("ra"), none_)), F.when(several["b"], kind(1, none_, F.col("rb"))),
+                   F.when(several["a"] & several["b"], kind(-1, F.col("ra"), F.col("rb"))))
+    within = rows.select("pair", F.explode(F.array_compact(uses)).alias("use"), "a", "b", "w").select("pair", "use.*", "a", "b", "w")
+    between = rows.groupBy("pair", "ra", "rb").agg(F.sum("w").alias("w")).select(
+        "pair", F.lit(1).alias("sign"), none_.alias("_ra"), none_.alias("_rb"), F.col("ra").cast("double"), F.col("rb").cast("double"), "w")
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        s = rows["sign"].iloc[0] * concordance(rows["a"].to_numpy(), rows["b"].to_numpy(), rows["w"].to_numpy())
+        return pd.DataFrame({"pair": [rows["pair"].iloc[0]], "s": [s]})
+
+    parts = within.union(between).groupBy("pair", "sign", "ra", "rb").applyInPandas(count, "pair int, s double")
+    return parts.groupBy("pair").agg(F.sum("s").alias("s"))
+
+
+def _tied(cells: DataFrame, side: str) -> DataFrame:
+    """pair, its number of rows, and the pairs of rows that are tied on one side."""
+    w = F.col("w").cast("double")
+    return cells.groupBy("pair", side).agg(F.sum("w").alias("w")).groupBy("pair").agg(
+        F.sum("w").alias("n"), F.sum(w * (w - 1) / 2).alias(f"t{side}"))
+
+
+def kendall_matrix(df: DataFrame, columns) -> DataFrame:
+    """Kendall tau-b for every ordered pair of columns."""
     columns = list(columns)
-    cells = pair_cells(df, columns)
-    schema = "pair int, s double, n double, ta double, tb double"
-    stats = {r["pair"]: r for r in cells.groupBy("pair").applyInPandas(_kendall_group, schema).collect()}
+    checkpoint_root(df.sparkSession)
+    cells = pair_cells(df, columns).checkpoint()
+    stats = concordances(cells).join(_tied(cells, "a"), "pair").join(_tied(cells, "b").drop("n"), "pair")
+    stats = {r["pair"]: r for r in stats.collect()}
     out = []
     for i, (a, b) in enumerate(_pairs(columns)):
         r = stats.get(i)
@@ -260,9 +281,9 @@ def kendall_matrix(df: DataFrame, columns) -> DataFrame:
         coef = None
         if r and n_pairs >= 2:
             n0 = n_pairs * (n_pairs - 1) / 2.0
-            den = (n0 - r["ta"]) * (n0 - r["tb"])
-            if den > 0:
-                coef = max(-1.0, min(1.0, r["s"] / math.sqrt(den)))
+            left, right = n0 - r["ta"], n0 - r["tb"]
+            if left > 0 and right > 0:
+                coef = max(-1.0, min(1.0, r["s"] / (math.sqrt(left) * math.sqrt(right))))
         out.append((a, b, coef, n_pairs))
         if a != b:
             out.append((b, a, coef, n_pairs))

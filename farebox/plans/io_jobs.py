@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.sources import geojson
+from farebox.sources import documents, geojson
 from farebox.sources.files import load_table, read_source, save_table
 from farebox.sources.merged_table import MergedTable, Measure
-from farebox.sources.schemas import FEEDBACK, STOPS, TRIP_RECORDS
+from farebox.sources.schemas import FEEDBACK, SERVICE_ZONES, STOPS, TRIP_RECORDS
 from farebox.sources.scan import file_contributions
 from farebox.session import fresh_path
 
@@ -62,6 +62,30 @@ def stops_geojson_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         "stop_id", "stop_name", "route_id", "zone_id", "longitude", "latitude")
 
 
+ZONES_GEOJSON_LOAD_SQL = """
+WITH v AS (SELECT *, len(coordinates) AS parts,
+    len(list_filter(coordinates, lambda p: p IS NOT NULL AND len(p) > 0 AND len(list_filter(p, lambda r: r IS NOT NULL AND len(r) > 0
+      AND len(list_filter(r, lambda v: v.x IS NOT NULL AND v.y IS NOT NULL AND isfinite(v.x) AND isfinite(v.y))) = len(r))) = len(p))) AS good
+  FROM service_zones WHERE coordinates IS NOT NULL)
+SELECT zone_id, zone_name, geometry_type, coordinates FROM v
+WHERE parts > 0 AND good = parts AND CASE geometry_type WHEN 'MultiPolygon' THEN TRUE WHEN 'Polygon' THEN parts = 1
+  WHEN 'Point' THEN parts = 1 AND len(coordinates[1]) = 1 AND len(coordinates[1][1]) = 1 ELSE FALSE END"""
+
+
+def zones_geojson_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish service zones as GeoJSON and load them back with holes and parts intact."""
+    path = out_dir or fresh_path(spark, "export", "zones.geojson")
+    geojson.write_shapes(read_source(spark, data_dir, "service_zones"), path, ["zone_id", "zone_name"])
+    return geojson.read_shapes(spark, path, T.StructType([SERVICE_ZONES["zone_id"], SERVICE_ZONES["zone_name"]]))
+
+
+def feedback_json_array_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export rider feedback as JSON arrays, the form that web tools deliver, and load it back."""
+    path = out_dir or fresh_path(spark, "export", "feedback_arrays")
+    documents.write_array_documents(read_source(spark, data_dir, "feedback"), path)
+    return documents.read_array_documents(spark, path, FEEDBACK)
+
+
 def monthly_file_contributions(spark: SparkSession, root: str,
                                pattern: str = "trips_*.parquet") -> DataFrame:
     """What each monthly counter file under ``root`` contributed (rows, records, date range)."""

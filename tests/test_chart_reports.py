@@ -104,9 +104,26 @@ def test_kendall_job_is_symmetric(spark, odd_dir):
         assert got[(b, a)] == v
 
 
-def test_kendall_dense_and_tree_paths_agree():
+def plain_concordance(a, b, w):
+    sign = np.sign(a[:, None] - a) * np.sign(b[:, None] - b)
+    return float((sign * w[:, None] * w).sum() / 2)
+
+
+def test_concordance_equals_comparing_all_pairs():
     rng = np.random.default_rng(3)
-    ai = rng.integers(0, 40, 500)
-    bi = rng.integers(0, 30, 500)
-    w = rng.integers(1, 5, 500).astype(float)
-    assert CH._concordance_dense(ai, bi, w, 40, 30) == pytest.approx(CH._concordance_tree(ai, bi, w, 30))
+    for n, levels in ((0, 1), (1, 1), (2, 2), (50, 3), (400, 400), (400, 20)):
+        a, b, w = rng.integers(0, levels, n) / 3, rng.normal(size=n).round(1), rng.integers(1, 9, n)
+        assert CH.concordance(a, b, w) == plain_concordance(a, b, w)
+
+
+@pytest.mark.parametrize("factor", [64, 2])
+def test_concordance_over_many_ranges(spark, monkeypatch, factor):
+    """One value of the first pair holds half of all points."""
+    monkeypatch.setattr(CH, "RANGE_FACTOR", factor)
+    rng = np.random.default_rng(5)
+    a = np.where(rng.random(1500) < 0.5, 7.0, rng.normal(7, 3, 1500).round(2))
+    points = {0: (a, rng.normal(size=1500).round(2) + a / 9), 4: (rng.integers(0, 3, 60) * 1.0, rng.normal(size=60)), 9: (np.ones(5), np.arange(5.0))}
+    weights = {pair: rng.integers(1, 4, len(x)) for pair, (x, _) in points.items()}
+    rows = [(pair, float(x), float(y), int(w)) for pair, (xs, ys) in points.items() for x, y, w in zip(xs, ys, weights[pair])]
+    cells = spark.createDataFrame(rows, "pair int, a double, b double, w long").repartition(5)
+    assert dict(CH.concordances(cells).collect()) == {pair: plain_concordance(*xy, weights[pair]) for pair, xy in points.items()}

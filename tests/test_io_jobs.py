@@ -1,5 +1,6 @@
 """Round trips, GeoJSON loading, folder scans, merged tables and streams."""
 
+import json
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans import io_jobs as P
 from farebox.session import fresh_path
+from farebox.sources import documents, geojson
 from farebox.sources.files import load_table
 from farebox.sources.schemas import FEEDBACK, TRIP_RECORDS
 from farebox.streaming import jobs
@@ -50,6 +52,37 @@ def test_geojson_load_equals_located_stops(spark, odd_dir):
     assert _multiset(got) == _multiset(exp)
 
 
+@pytest.mark.parametrize("job,sql", [(P.zones_geojson_load, P.ZONES_GEOJSON_LOAD_SQL), (P.feedback_json_array_load, P.FEEDBACK_JSON_ROUND_TRIP_SQL)])
+def test_documents_load_equals_sql(spark, odd_dir, mid_dir, job, sql):
+    for folder in (odd_dir, mid_dir):
+        assert_same(job(spark, folder), sql, folder, 15)
+
+
+def test_shapes_of_every_type_in_small_documents(spark, tmp_path):
+    at = lambda *xy: [{"x": x, "y": y} for x, y in xy]
+    ring, hole = at((0.1, 1e-9), (3.0, 0.0), (0.0, 1 / 3), (0.1, 1e-9)), at((0.2, 0.1), (0.3, 0.1), (0.2, 0.2), (0.2, 0.1))
+    whole = [(1, "Point", [[at((5.5, -7.25))]]), (2, "Polygon", [[ring, hole]]), (3, "MultiPolygon", [[ring, hole], [hole]]), (4, "MultiPolygon", [[ring]])]
+    broken = [(5, "Point", [[ring]]), (6, "Polygon", [[ring], [hole]]), (7, "Polygon", [[ring, None]]), (8, "MultiPolygon", []), (9, "Polygon", None),
+              (10, "Point", [[at((None, 1.0))]]), (11, "Point", [[at((float("nan"), 1.0))]]), (12, "Line", [[ring]]), (13, None, [[ring]]), (14, "Polygon", [[[]]])]
+    df = spark.createDataFrame(whole + broken, f"id long, geometry_type string, coordinates {geojson.COORDINATES}")
+    path = geojson.write_shapes(df, str(tmp_path / "shapes.geojson"), ["id"], size=2)
+    files = [json.loads(f.read_text()) for f in (tmp_path / "shapes.geojson").glob("part-*")]
+    assert sum(len(f["features"]) for f in files) == 14 and len(files) > 3 and {f["type"] for f in files} == {"FeatureCollection"}
+    got = geojson.read_shapes(spark, path, df.select("id").schema).orderBy("id").collect()
+    assert [(r.id, r.geometry_type, [[[v.asDict() for v in ring] for ring in part] for part in r.coordinates]) for r in got] == whole
+
+
+def test_damaged_document_does_not_stop_the_others(spark, tmp_path):
+    """The documents are made up for the test; the second one ends in the middle of a record."""
+    for name, text in {"a": '[{"n": 1, "t": "x\\n]"},\n {"n": null}]', "b": '[{"n": 5}, {"n": ', "c": '[]', "d": '[{"t": ""}]'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    schema = spark.createDataFrame([], "n long, t string").schema
+    got = documents.read_array_documents(spark, str(tmp_path), schema)
+    assert _multiset(got) == [(1, "x\n]"), (None, ""), (None, None)]
+    empty = documents.write_array_documents(got.limit(0), str(tmp_path / "none"))
+    assert documents.read_array_documents(spark, empty, schema).count() == 0
+
+
 def test_missing_scan_folder_gives_no_rows(spark, tmp_path):
     assert P.monthly_file_contributions(spark, str(tmp_path / "nothing")).count() == 0
 
