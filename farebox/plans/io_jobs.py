@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.sources import documents, geojson
+from farebox.sources.daily_table import DailyTable
 from farebox.sources.files import load_table, read_source, save_table
-from farebox.sources.merged_table import MergedTable, Measure
 from farebox.sources.schemas import FEEDBACK, SERVICE_ZONES, STOPS, TRIP_RECORDS
 from farebox.sources.scan import file_contributions
 from farebox.session import fresh_path
@@ -92,28 +92,19 @@ def monthly_file_contributions(spark: SparkSession, root: str,
     return file_contributions(spark, root, pattern, TRIP_RECORDS, "record_id", "service_date")
 
 
-STOP_MEASURES = [Measure("records", "count"), Measure("ridership_sum", "sum", "ridership"),
-                 Measure("last_recorded_at", "max", "recorded_at")]
+def daily_stop_table(spark: SparkSession, root: str) -> DailyTable:
+    """The daily ridership table per stop."""
+    return DailyTable(
+        spark, root, "record_id long, service_date timestamp_ntz, stop_id string, ridership long, recorded_at timestamp_ntz",
+        ("service_date", "stop_id"), {"records": F.count("*"), "ridership_sum": F.coalesce(F.sum("ridership"), F.lit(0)),
+                                      "last_recorded_at": F.max("recorded_at")})
 
 
-def daily_stop_table(spark: SparkSession, root: str) -> MergedTable:
-    """The daily per-stop ridership table, keyed by (service_date, stop_id)."""
-    return MergedTable(spark, root, ["service_date", "stop_id"], "record_id", "service_date",
-                       STOP_MEASURES)
-
-
-def merge_stop_batch(spark: SparkSession, root: str, batch: DataFrame, tag: str | None = None) -> bool:
-    """Merge one batch of counter records into the daily stop table (rows without a stop skipped)."""
-    rows = batch.filter(F.col("stop_id").isNotNull()).select(
-        "record_id", "service_date", "stop_id", "ridership", "recorded_at")
-    return daily_stop_table(spark, root).merge(rows, tag)
+def merge_stop_batch(spark: SparkSession, root: str, batch: DataFrame, name: str | None = None) -> None:
+    """Merge one batch of counter records into the daily stop table; rows without a stop are left out."""
+    daily_stop_table(spark, root).merge(batch.where("stop_id is not null").select(
+        "record_id", "service_date", "stop_id", "ridership", "recorded_at"), name)
 
 
 def daily_stop_rows(spark: SparkSession, root: str) -> DataFrame:
-    current = daily_stop_table(spark, root).current()
-    if current is None:
-        return spark.createDataFrame([], "service_date timestamp_ntz, stop_id string, records bigint, "
-                                         "ridership_sum bigint, last_recorded_at timestamp_ntz")
-    return current.select("service_date", "stop_id", F.col("records").cast("bigint"),
-                          F.col("ridership_sum").cast("bigint"), "last_recorded_at")
-
+    return daily_stop_table(spark, root).rows()

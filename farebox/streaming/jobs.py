@@ -8,9 +8,8 @@ resumes where the last committed micro-batch ended.
 * ``daily_route_ridership_stream`` keeps per (service_date, route_id) record
   counts, ridership and late records.  Late and re-delivered records are
   expected, so there is no watermark: each micro-batch is merged into a
-  ``MergedTable`` whose ledger of merged record ids makes copies and replays
-  harmless.  A micro-batch that was committed to the table but not to the
-  checkpoint before a crash is recognised by its tag and skipped.
+  ``DailyTable``, in which copies count once.  A micro-batch that was merged
+  but not yet noted in the checkpoint before a crash replaces itself.
 * ``feedback_sentiment_stream`` cleans and scores each comment on its own
   (no state) and appends to a Parquet sink, whose commit log gives
   exactly-once output across restarts.
@@ -25,18 +24,18 @@ from pyspark.sql import functions as F
 
 from farebox.operators import feedback as FB
 from farebox.operators.quality import is_late
-from farebox.sources.merged_table import MergedTable, Measure
+from farebox.sources.daily_table import DailyTable
 from farebox.sources.schemas import FEEDBACK, TRIP_RECORDS
 
-ROUTE_MEASURES = [Measure("records", "count"), Measure("ridership_sum", "sum", "ridership"),
-                  Measure("late_records", "sum", "_late")]
 SCORED_COLUMNS = ["feedback_id", "processed_text", "sentiment_positive", "sentiment_negative",
                   "sentiment_neutral", "sentiment_compound", "sentiment"]
 
 
-def route_table(spark: SparkSession, table_root: str) -> MergedTable:
-    return MergedTable(spark, table_root, ["service_date", "route_id"], "record_id",
-                       "service_date", ROUTE_MEASURES)
+def route_table(spark: SparkSession, table_root: str) -> DailyTable:
+    """The daily ridership table per route."""
+    return DailyTable(spark, table_root, "record_id long, service_date timestamp_ntz, route_id string, ridership long, late int",
+                      ("service_date", "route_id"), {"records": F.count("*"), "ridership_sum": F.coalesce(F.sum("ridership"), F.lit(0)),
+                                                     "late_records": F.coalesce(F.sum("late"), F.lit(0))})
 
 
 def daily_route_ridership_stream(spark: SparkSession, source_dir: str, table_root: str,
@@ -47,14 +46,8 @@ def daily_route_ridership_stream(spark: SparkSession, source_dir: str, table_roo
     run_tag = hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:12]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col("route_id").isNotNull())
-                .select("record_id", "service_date", "route_id", "ridership",
-                        is_late().cast("int").alias("_late"))
-                .persist())
-        try:
-            table.merge(rows, tag=f"{run_tag}-{batch_id}")
-        finally:
-            rows.unpersist()
+        table.merge(batch.where("route_id is not null").select(
+            "record_id", "service_date", "route_id", "ridership", is_late().cast("int").alias("late")), f"{run_tag}-{batch_id}")
 
     query = (spark.readStream.schema(TRIP_RECORDS).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source_dir)
@@ -62,12 +55,7 @@ def daily_route_ridership_stream(spark: SparkSession, source_dir: str, table_roo
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)
-    current = table.current()
-    if current is None:
-        return spark.createDataFrame([], "service_date timestamp_ntz, route_id string, records bigint, "
-                                         "ridership_sum bigint, late_records bigint")
-    return current.select("service_date", "route_id", F.col("records").cast("bigint"),
-                          F.col("ridership_sum").cast("bigint"), F.col("late_records").cast("bigint"))
+    return table.rows()
 
 
 def feedback_sentiment_stream(spark: SparkSession, source_dir: str, sink_dir: str,

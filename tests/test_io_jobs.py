@@ -1,7 +1,9 @@
 """Round trips, GeoJSON loading, folder scans, merged tables and streams."""
 
+import datetime
 import json
 import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -107,8 +109,6 @@ def test_merged_table_replays_change_nothing(spark):
     got = {(r["service_date"], r["stop_id"]): (r["records"], r["ridership_sum"], r["last_recorded_at"])
            for r in P.daily_stop_rows(spark, root).collect()}
     assert got == {(d1, "S1"): (3, 17, d2), (d2, "S2"): (1, 0, d2)}
-    assert not P.daily_stop_table(spark, root).merge(b1.filter("stop_id is not null"), tag="t") is False
-    assert P.daily_stop_table(spark, root).merge(b1, tag="t") is False
 
 
 def _chunked(spark, src, n, folder):
@@ -162,19 +162,24 @@ def test_feedback_stream_equals_batch_scoring(spark, odd_dir, tmp_path):
     assert_same(got.select(*jobs.SCORED_COLUMNS), FR.FEEDBACK_SENTIMENT_SCORING_SQL, odd_dir)
 
 
-def test_merged_table_compaction_keeps_replays_idempotent(spark):
-    import datetime as dt
-    d1, d2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    b1 = _records(spark, [(1, d1, "S1", 10, d1, "R1"), (2, d2, "S1", 5, d2, "R1")])
-    b2 = _records(spark, [(3, d1, "S1", 7, d2, "R1")])
-    b3 = _records(spark, [(4, d2, "S2", 1, d2, "R2"), (1, d1, "S1", 10, d1, "R1")])
-    root = fresh_path(spark, "test", "compact")
-    table = P.daily_stop_table(spark, root)
-    P.merge_stop_batch(spark, root, b1)
-    P.merge_stop_batch(spark, root, b2)
-    assert table.compact() is True
-    for b in (b2, b1, b3, b3):
-        P.merge_stop_batch(spark, root, b)
-    got = {(r["service_date"], r["stop_id"]): (r["records"], r["ridership_sum"])
-           for r in P.daily_stop_rows(spark, root).collect()}
-    assert got == {(d1, "S1"): (2, 17), (d2, "S1"): (1, 5), (d2, "S2"): (1, 1)}
+def test_replayed_batches_outside_utc(spark, tmp_path):
+    """The records are made up; one is delivered again late, and the second batch is merged twice."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    day = lambda d, h=0: datetime.datetime(2024, 3, d, h)
+    first = _records(spark, [(1, day(30), "S1", 10, day(30, 5), "R1"), (2, day(31), "S1", 5, day(31, 5), "R1")])
+    second = _records(spark, [(1, day(30), "S1", 10, day(30, 5), "R1"), (3, day(31), "S1", 7, day(31, 6), "R1"), (4, None, "S1", 7, day(31, 6), "R1")])
+    before = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "Asia/Kolkata"
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        root = str(tmp_path / "table")
+        assert P.daily_stop_rows(spark, root).count() == 0
+        for batch, name in ((first, "a"), (second, "b"), (second, "b"), (first, None), (first.limit(0), "c")):
+            P.merge_stop_batch(spark, root, batch, name)
+        got = P.daily_stop_rows(spark, root).selectExpr("date_format(service_date, 'dd HH') as d", "records", "ridership_sum").collect()
+        assert sorted(map(tuple, got)) == [("30 00", 1, 10), ("31 00", 2, 12)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
