@@ -124,6 +124,11 @@ def fit_full_model(train: DataFrame, estimator) -> PipelineModel:
     return Pipeline(stages=stages + [estimator]).fit(labelled)
 
 
+def fit_preparation(train: DataFrame) -> PipelineModel:
+    """The feature stages of the tree models alone, fitted on training rows."""
+    return Pipeline(stages=prepare_full(train)[0]).fit(train)
+
+
 def fit_on_same_features(train: DataFrame, estimators: dict) -> dict[str, PipelineModel]:
     """One model per named estimator; the features are prepared once for all of them."""
     stages, _ = prepare_full(train)

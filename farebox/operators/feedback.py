@@ -153,14 +153,14 @@ def class_shares(df: DataFrame, group_col: str, class_col: str, labels=LABELS,
                           F.col("rows").cast("bigint").alias("rows"))
 
 
-def sentiment_trend(scored: DataFrame, grouping: str = "monthly", ts_col: str = "feedback_ts") -> DataFrame:
-    """Mean scores and positive share per day, Monday-start week or month."""
+def sentiment_trend(scored: DataFrame, grouping: str = "monthly", ts_col: str = "feedback_ts", by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean scores and positive share per day, Monday-start week or month, and per further columns ``by``."""
     unit = {"daily": "day", "weekly": "week", "monthly": "month"}.get(grouping)
     if unit is None:
         raise ValueError("grouping must be daily, weekly or monthly")
-    return (scored.filter(F.col(ts_col).isNotNull())
+    return (scored.dropna(subset=[ts_col, *by])
             .withColumn("time_group", F.date_trunc(unit, ts_col).cast("timestamp_ntz"))
-            .groupBy("time_group")
+            .groupBy(*by, "time_group")
             .agg(F.avg("sentiment_positive").alias("mean_positive"),
                  F.avg("sentiment_negative").alias("mean_negative"),
                  F.avg("sentiment_compound").alias("mean_compound"),

@@ -173,6 +173,32 @@ def trend_series(trips: DataFrame, top_n: int = 10, route_col: str = "route_id",
                     "ridership_count"))
 
 
+#: Name and label of each period of a trend table.
+PERIODS = {"daily": lambda date: F.date_format(date, "yyyy-MM-dd"), "weekly": calendar.iso_week_label,
+           "monthly": lambda date: F.date_format(date, "yyyy-MM")}
+
+
+def period_trends(trips: DataFrame, top_n: int = 10, periods: dict = PERIODS) -> DataFrame:
+    """Ridership series of several periods for the busiest routes, and for the network (route_id null).
+
+    Records are summed per day and route once; days are then grouped into all periods together.
+    """
+    daily = trips.groupBy("service_date", "route_id").agg(F.sum("ridership").alias("sum"), F.count("ridership").alias("count"))
+    total = F.coalesce(F.sum("sum"), F.lit(0)).cast("bigint")
+    best = daily.where("route_id is not null").groupBy("route_id").agg(total.alias("_total")).orderBy(
+        F.desc("_total"), "route_id").limit(top_n).select(F.col("route_id").alias("_best"))
+    labels = F.array(*[F.struct(F.lit(name).alias("period"), label("service_date").alias("period_label")) for name, label in periods.items()])
+    rows = daily.join(F.broadcast(best), F.col("route_id") == F.col("_best"), "left").select(
+        F.explode(labels).alias("_p"), "_best", "sum", "count").select("_p.*", "_best", "sum", "count")
+    # Routes outside the best share one group, which counts towards the network alone.
+    period = [F.col("period"), F.col("period_label")]
+    grouped = rows.groupingSets([period, [*period, F.col("_best")]], *period, F.col("_best")).agg(
+        total.alias("ridership_sum"), F.sum("count").alias("ridership_count"), F.grouping("_best").alias("_network"))
+    return grouped.where("_network = 1 or _best is not null").select(
+        "period", "period_label", F.col("_best").alias("route_id"), "ridership_sum",
+        F.try_divide(F.col("ridership_sum").cast("double"), F.col("ridership_count")).alias("ridership_mean"), "ridership_count")
+
+
 def bracket_index(col, edges) -> F.Column:
     """0-based index of the right-closed bracket (edges[i], edges[i+1]] holding the value."""
     c = F.col(col) if isinstance(col, str) else col

@@ -228,9 +228,23 @@ SELECT date_trunc('month', feedback_ts) AS time_group, avg(sentiment_positive) A
 FROM labelled WHERE feedback_ts IS NOT NULL GROUP BY 1"""
 
 
-def monthly_sentiment_trend(spark: SparkSession, data_dir: str, grouping: str = "monthly") -> DataFrame:
-    """Mean lexicon scores and positive share per month (daily and weekly also offered)."""
-    return FB.sentiment_trend(scored(spark, data_dir), grouping)
+def monthly_sentiment_trend(spark: SparkSession, data_dir: str, grouping: str = "monthly", routes: list[str] | None = None) -> DataFrame:
+    """Mean lexicon scores and positive share per month (or day or week), of chosen ``routes`` together if given."""
+    rows = scored(spark, data_dir)
+    return FB.sentiment_trend(rows if routes is None else rows.where(F.col("route_id").isin(routes)), grouping)
+
+
+ROUTE_SENTIMENT_TREND_SQL = f"""
+WITH {_KEPT_SQL}, {_SCORED_SQL}
+SELECT route_id, date_trunc('month', feedback_ts) AS time_group, avg(sentiment_positive) AS mean_positive,
+  avg(sentiment_negative) AS mean_negative, avg(sentiment_compound) AS mean_compound,
+  avg(CASE WHEN sentiment = 'positive' THEN 1.0 ELSE 0.0 END) AS positive_ratio, count(*) AS comments
+FROM labelled WHERE feedback_ts IS NOT NULL AND route_id IS NOT NULL GROUP BY 1, 2"""
+
+
+def route_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sentiment of every route."""
+    return FB.sentiment_trend(scored(spark, data_dir), by=("route_id",))
 
 
 TOPIC_WORD_COVERAGE_SQL = f"""

@@ -15,12 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.ml import boosting
 from farebox.ml import features as FT
 from farebox.ml import ridership as M
 from farebox.operators.ordering import seeded_split
 from farebox.plans import trip_cleaning
 from farebox.session import fresh_path, work_path
-from farebox.sources.files import save_table, table_version
+from farebox.sources.files import read_source, save_table, table_version
 
 _FITTED: dict = {}
 SHARES = [float(v) for v in range(0, 101, 10)]
@@ -118,6 +119,15 @@ def gradient_boosted_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metrics_frame(spark, M.regression_metrics(pred, M.label_stats(train)[1]))
 
 
+def deep_boosted_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of boosted trees of depth 5 that each see 80% of the rows and features (100 rounds, rate 0.1)."""
+    train, test = seeded_rows(spark, data_dir)
+    preparation = M.fit_preparation(train)
+    model = boosting.fit_boosted_trees(M.score(preparation, train).select("features", "label"))
+    pred = model.transform(M.score(preparation, test).select("features", "label"))
+    return M.metrics_frame(spark, M.regression_metrics(pred, model.start))
+
+
 def ridership_predictions_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted ridership per service date over the forest's test rows."""
     b = forest_bundle(spark, data_dir)
@@ -188,6 +198,26 @@ def lasso_ridership_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.coefficients_frame(spark, _linear(spark, data_dir, "lasso"))
 
 
+def complete_model(spark: SparkSession, data_dir: str, kind: str, quadratic: bool = False) -> dict:
+    """A linear model of the base features and its test rows, without rows that miss any feature."""
+    key = _key(spark, data_dir, f"complete-{kind}-{quadratic}")
+    complete = lambda rows: rows.join(FT.base_columns(rows).dropna(subset=FT.BASE_FEATURES).select("record_id"), "record_id", "left_semi")
+    train, test = map(complete, time_rows(spark, data_dir))
+    if key not in _FITTED:
+        _FITTED[key] = M.linear_base_pipeline(train, kind, quadratic)
+    return {"model": _FITTED[key], "test": test}
+
+
+def linear_ridership_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base features of the linear, ridge and lasso models, ranked by the size of their coefficients."""
+    rows = []
+    for kind in ("linear", "ridge", "lasso"):
+        sizes = abs(complete_model(spark, data_dir, kind)["model"].stages[-1].coefficients.toArray())
+        ranked = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+        rows += [(kind, FT.BASE_FEATURES[i], float(sizes[i]), rank) for rank, i in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
 def linear_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Distribution of test residuals (actual - predicted) of the least-squares model."""
     model = _linear(spark, data_dir, "linear")
@@ -255,9 +285,36 @@ def remote_work_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("is_holiday").cast("int").alias("is_holiday"), "prediction")
 
 
+def sensitivity_to_values(model: PipelineModel, baseline: DataFrame, shares: DataFrame, values: list[tuple[str, float]]) -> DataFrame:
+    """Predictions around one ``baseline`` row for remote-work ``shares`` and single other changes.
+
+    ``shares`` has remote_work_percent.  ``values`` lists features and their new values; each is applied
+    to every share, one at a time, next to a row of each share alone (varied 'base').
+    """
+    base = FT.base_columns(baseline).select(*FT.BASE_FEATURES).first()
+    changes = F.array(*[F.struct(F.lit(name).alias("varied"), F.lit(value).cast("double").alias("value"))
+                        for name, value in [("base", None), *values]])
+    grid = shares.select(F.col("remote_work_percent").cast("double"), F.explode(changes).alias("_c")).select("remote_work_percent", "_c.*")
+    if base is None:  # nothing to start from
+        return grid.limit(0).withColumn("prediction", F.lit(0.0))
+    kept = {name: F.lit(value) for name, value in base.asDict().items() if name != "remote_work_percent"}
+    varied = {name for name, _ in values}
+    rows = grid.withColumns({name: F.when(F.col("varied") == name, F.col("value")).otherwise(value) if name in varied else value
+                             for name, value in kept.items()})
+    return model.transform(rows).select("remote_work_percent", "varied", "value", "prediction")
+
+
+def custom_remote_work_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ridership for the remote-work shares and weather values that the scenarios name."""
+    given = read_source(spark, data_dir, "scenarios")
+    b = complete_model(spark, data_dir, "elastic_net", quadratic=True)
+    weather = given.select("temperature", "precipitation").unpivot([], ["temperature", "precipitation"], "varied", "value")
+    return sensitivity_to_values(b["model"], _baseline(b["test"]), given.select("remote_work_percent").dropna().distinct(),
+                                 [tuple(r) for r in weather.dropna().distinct().collect()])
+
+
 def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ridership of each named what-if scenario applied to the baseline trip."""
-    from farebox.sources.files import read_source
     b = remote_work_bundle(spark, data_dir)
     base = _baseline(b["test"]).first()
     scen = read_source(spark, data_dir, "scenarios")
@@ -293,6 +350,21 @@ def remote_work_forecast(spark: SparkSession, data_dir: str, steps: int = 12) ->
     return pred.select("route_id", F.col("step").cast("int"), "remote_work_percent", "prediction")
 
 
+#: Remote-work shares of two years' planning, month by month.
+PLANNED_SHARES = (30, 35, 40, 45, 50, 55, 60, 65, 70, 70, 70, 65, 60, 55, 50, 45, 40, 35, 30, 30, 30, 35, 40, 45)
+
+
+def planned_remote_work_forecast(spark: SparkSession, data_dir: str, shares=PLANNED_SHARES, steps: int | None = None) -> DataFrame:
+    """Per route: predictions along a chosen path of remote-work shares; the last share holds for further steps."""
+    b = complete_model(spark, data_dir, "elastic_net", quadratic=True)
+    steps = len(shares) if steps is None else steps
+    path = [float(shares[min(i, len(shares) - 1)]) for i in range(steps)]
+    latest = b["test"].where("route_id is not null").groupBy("route_id").agg(
+        F.max_by(F.struct(*FT.BASE_FEATURES), F.struct("service_date", "record_id")).alias("_b")).select("route_id", "_b.*")
+    grid = latest.drop("remote_work_percent").select("*", F.posexplode(F.array(*map(F.lit, path))).alias("_i", "remote_work_percent"))
+    return b["model"].transform(grid).select("route_id", (F.col("_i") + 1).alias("step"), "remote_work_percent", "prediction")
+
+
 def sensitivity_mean_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted ridership per remote share and weekend flag over the sensitivity grid."""
     return (remote_work_sensitivity(spark, data_dir)

@@ -205,6 +205,26 @@ def ridership_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trend_series(trips(spark, data_dir, "service_date", "route_id", "ridership"), 10)
 
 
+MULTI_PERIOD_RIDERSHIP_TRENDS_SQL = f"""
+WITH d AS (SELECT * FROM {_DEDUP} d),
+top AS (SELECT route_id FROM d WHERE route_id IS NOT NULL GROUP BY 1
+        ORDER BY coalesce(sum(ridership), 0) DESC, route_id LIMIT 10),
+t AS (SELECT 'daily' AS period, strftime(service_date, '%Y-%m-%d') AS period_label, route_id, ridership FROM d
+      UNION ALL SELECT 'weekly', printf('%04d-W%02d', isoyear(service_date), weekofyear(service_date)), route_id, ridership FROM d
+      UNION ALL SELECT 'monthly', strftime(service_date, '%Y-%m'), route_id, ridership FROM d)
+SELECT period, period_label, route_id, CAST(coalesce(sum(ridership), 0) AS BIGINT) AS ridership_sum,
+  avg(ridership) AS ridership_mean, count(ridership) AS ridership_count
+FROM t WHERE route_id IN (SELECT route_id FROM top) GROUP BY 1, 2, 3
+UNION ALL
+SELECT period, period_label, CAST(NULL AS VARCHAR), CAST(coalesce(sum(ridership), 0) AS BIGINT), avg(ridership), count(ridership)
+FROM t GROUP BY 1, 2"""
+
+
+def multi_period_ridership_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly series for the ten busiest routes and the network (route null), in one table."""
+    return R.period_trends(trips(spark, data_dir, "service_date", "route_id", "ridership"), 10)
+
+
 ROUTE_DELAY_BOXES_SQL = f"""
 WITH v AS (SELECT route_id, delay FROM {_DEDUP} d WHERE route_id IS NOT NULL AND delay IS NOT NULL),
 q AS (SELECT route_id, quantile_cont(delay, 0.25) AS q1, quantile_cont(delay, 0.5) AS median,

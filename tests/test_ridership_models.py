@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
+from farebox.ml import boosting
 from farebox.ml import features as FT
 from farebox.ml import ridership as M
 from farebox.plans import ridership_models as P
@@ -119,6 +122,52 @@ def test_whatif_laws(spark, mid_dir):
         assert e == pytest.approx(min(s + 20, 100))
 
 
+def test_drivers_are_the_sizes_of_the_coefficients(spark, mid_dir):
+    got = P.linear_ridership_drivers(spark, mid_dir).collect()
+    assert len(got) == 24
+    for kind, job in (("linear", P.linear_ridership_regression), ("ridge", P.ridge_ridership_regression), ("lasso", P.lasso_ridership_regression)):
+        own = [r for r in got if r.model == kind]
+        sizes = {t: abs(c) for t, c in _coefs(job(spark, mid_dir)).items() if t != "intercept"}
+        assert {r.feature: pytest.approx(r.importance, rel=1e-4, abs=1e-6) for r in own} == sizes
+        assert [r.rank for r in own] == list(range(1, 9)) and [r.importance for r in own] == sorted((r.importance for r in own), reverse=True)
+
+
+def test_chosen_shares_and_values(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        rows = P.custom_remote_work_sensitivity(spark, folder).collect()
+        given = spark.read.parquet(f"{folder}/scenarios.parquet")
+        shares, warm, wet = (given.select(c).dropna().distinct().count() for c in ("remote_work_percent", "temperature", "precipitation"))
+        assert len(rows) == shares * (1 + warm + wet) and all(r.prediction is not None for r in rows)
+        assert len({r[:3] for r in rows}) == len(rows)
+    b = P.complete_model(spark, mid_dir, "elastic_net", True)
+    share, varied, value, expected = next(r for r in P.custom_remote_work_sensitivity(spark, mid_dir).collect() if r.varied == "temperature")
+    changed = b["test"].orderBy("record_id").limit(1).withColumns({"remote_work_percent": F.lit(share), "temperature": F.lit(value)})
+    assert b["model"].transform(changed).first().prediction == pytest.approx(expected)
+
+
+def test_forecast_along_a_chosen_path(spark, mid_dir):
+    rows = P.planned_remote_work_forecast(spark, mid_dir, (20, 50), 4).where("route_id = 'R001'").orderBy("step").collect()
+    assert [(r.step, r.remote_work_percent) for r in rows] == [(1, 20.0), (2, 50.0), (3, 50.0), (4, 50.0)]
+    assert rows[1].prediction == rows[3].prediction != rows[0].prediction
+    full = P.planned_remote_work_forecast(spark, mid_dir)
+    assert full.count() == 24 * full.select("route_id").distinct().count()
+
+
+def test_boosted_trees_draw_features_for_each_tree(spark):
+    """The label follows one feature and the square of another; the rest is noise."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 10))
+    y = 3 * x[:, 0] + x[:, 1] ** 2
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "label"]).repartition(2).persist()
+    model = boosting.fit_boosted_trees(rows, rounds=25, rate=0.3, depth=3)
+    drawn = [tuple(tree.stages[0].getIndices()) for tree in model.trees]
+    assert len(drawn) == 25 and {len(d) for d in drawn} == {8} and len(set(drawn)) > 10
+    got = model.transform(rows)
+    assert got.columns == ["features", "label", "prediction"]
+    error = np.mean([(r.label - r.prediction) ** 2 for r in got.collect()])
+    assert error < 0.2 * y.var()
+
+
 def test_rows_with_missing_flags_and_shares_are_fitted_and_scored(spark, odd_dir):
     train, test = P.time_rows(spark, odd_dir)
     assert train.where("is_holiday is null or remote_work_percent is null").count() > 0

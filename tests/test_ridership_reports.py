@@ -17,6 +17,7 @@ CASES = [
     (P.top_routes_by_ridership, P.TOP_ROUTES_BY_RIDERSHIP_SQL),
     (P.top_stops_by_ridership, P.TOP_STOPS_BY_RIDERSHIP_SQL),
     (P.ridership_trend_series, P.RIDERSHIP_TREND_SERIES_SQL),
+    (P.multi_period_ridership_trends, P.MULTI_PERIOD_RIDERSHIP_TRENDS_SQL),
     (P.route_delay_boxes, P.ROUTE_DELAY_BOXES_SQL),
     (P.remote_work_brackets, P.REMOTE_WORK_BRACKETS_SQL),
     (P.weekday_weekend_remote_brackets, P.WEEKDAY_WEEKEND_REMOTE_BRACKETS_SQL),
