@@ -14,7 +14,7 @@ rest of an archive is left out.
 
 from __future__ import annotations
 
-import gzip
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,18 +93,42 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def inflated(archive: bytes) -> bytes:
+    """The content of a plain or compressed archive, up to the place where its compression is broken."""
+    content, at = [], 0
+    while archive[at:at + 2] == b"\x1f\x8b":
+        member = zlib.decompressobj(31)
+        try:
+            while not member.eof and at < len(archive):
+                piece = archive[at:at + (1 << 16)]
+                content.append(member.decompress(piece))
+                at += len(piece)
+        except zlib.error:
+            break
+        at -= len(member.unused_data)
+    return b"".join(content) if at else archive
+
+
 def parse(archive: bytes):
-    """The records of an archive, plain or compressed, as (fields, block), by their stated lengths."""
-    if archive[:2] == b"\x1f\x8b":
-        archive = gzip.decompress(archive)
-    at = 0
-    while (at := archive.find(b"WARC/", at)) >= 0 and (end := archive.find(b"\r\n\r\n", at)) >= 0:
+    """The records of an archive as (fields, block), by their stated lengths.
+
+    A record without a right length counts as damaged: it comes whole, with that as its only field, and
+    reading goes on at the next record.
+    """
+    archive = inflated(archive)
+    at = archive.find(b"WARC/")
+    while at >= 0 and (end := archive.find(b"\r\n\r\n", at)) >= 0:
         fields = _fields(archive[at:end])
         length = fields.get("content-length", "")
-        if not length.isdigit() or end + 4 + int(length) > len(archive):
-            return
-        at = end + 4 + int(length)
-        yield fields, archive[end + 4:at]
+        stop = end + 4 + int(length) if length.isdigit() else len(archive) + 1
+        if stop <= len(archive) and archive[stop:stop + 4] in (b"\r\n\r\n", b""):
+            yield fields, archive[end + 4:stop]
+            at = archive.find(b"WARC/", stop)
+        else:
+            following = archive.find(b"\r\n\r\nWARC/", end)
+            stop = len(archive) if following < 0 else following
+            yield {"warc-type": "damaged"}, archive[at:stop]
+            at = following + 4 if following >= 0 else -1
 
 
 def _record_batches(batches):

@@ -1,5 +1,6 @@
 """Mixing, sharding, packing, archives, chats and vector search on small tables."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -153,6 +154,19 @@ def test_archives_round_trip(spark):
     assert {k: r.refers_to for k, r in got.items() if r.record_type == "revisit"} == {3: 1, 9: 4}
 
 
+def test_reading_goes_on_after_damage():
+    """The records are made up; one states a wrong length, and the compressed archive breaks off."""
+    record = lambda kind, text, length=None: f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Length: {length or len(text)}\r\n\r\n{text}\r\n\r\n".encode()
+    good = [record("response", "WARC/ one\r\n\r\n"), record("metadata", ""), record("revisit", "x" * 300_000)]
+    read = lambda data: [(fields["warc-type"], len(block)) for fields, block in warc.parse(data)]
+    whole = [("response", 13), ("metadata", 0), ("revisit", 300_000)]
+    assert read(b"".join(good)) == read(b"".join(map(gzip.compress, good))) == whole
+    for wrong in ("9999999", "3", "many"):
+        bad = record("response", "some text", wrong)
+        assert read(good[0] + bad + good[1] + good[2]) == [whole[0], ("damaged", len(bad) - 4), *whole[1:]]
+    assert read(b"".join(map(gzip.compress, good))[:-200]) [:2] == whole[:2]
+
+
 def test_chats_read_back(spark):
     # Made-up turns that hold markers, escapes and odd roles.
     turns = [(1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "<\\|im_sep|> ok"), (1, 2, "assistant", None), (1, 3, "user", "bye<"),
