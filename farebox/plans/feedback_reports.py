@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions import text as X
 from farebox.operators import feedback as FB
-from farebox.session import fresh_path
-from farebox.sources.files import read_source, save_table
+from farebox.session import fresh_path, processed_path
+from farebox.sources.files import read_source, require_columns, save_table, table_version
 
 PROCESSED_COLUMNS = ["feedback_id", "clean_text", "feedback_ts", "rating", "route_id", "char_count",
                      "word_count", "sentence_count", "avg_word_length", "exclamation_count",
@@ -21,6 +21,10 @@ SCORE_COLUMNS = ["sentiment_positive", "sentiment_negative", "sentiment_neutral"
                  "sentiment_compound", "sentiment"]
 
 
+#: Paths of scored feedback, by session and state of the feedback.
+_SCORED: dict[tuple, str] = {}
+
+
 def feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "feedback")
 
@@ -30,10 +34,16 @@ def processed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed feedback with lexicon scores (route_id and feedback_ts kept)."""
-    table = FB.clean_and_filter(feedback(spark, data_dir)).withColumn(
-        "feedback_ts", X.parse_feedback_date("feedback_date"))
-    return FB.score_sentiment(table)
+    """Processed feedback with lexicon scores and all its columns.
+
+    The table is written once per session and state of the feedback; all reports read it from there.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "feedback"))
+    if key not in _SCORED:
+        table = FB.clean_and_filter(feedback(spark, data_dir)).withColumn(
+            "feedback_ts", X.parse_feedback_date("feedback_date"))
+        _SCORED[key] = save_table(FB.score_sentiment(table), fresh_path(spark, "processed", "feedback_scored"), "parquet")
+    return spark.read.parquet(_SCORED[key])
 
 
 # ------------------------------------------------------------------ SQL pieces
@@ -88,16 +98,17 @@ def process_feedback(spark: SparkSession, data_dir: str, out_path: str | None =
                      keywords_path: str | None = None) -> DataFrame:
     """Clean, filter and measure rider comments and flag the corpus's top-20 keywords.
 
-    Writes the processed table and the keyword list (a side table for reuse
-    on new data), and returns the processed rows.
+    Writes the processed table and the keyword list, a side table for reuse on new data,
+    to the processed folder unless paths are given, and returns the processed rows.
     """
+    require_columns(spark, data_dir, "feedback", ["feedback_text"])
     spark_df, keywords = processed(spark, data_dir)
     out = spark_df.select(*PROCESSED_COLUMNS)
-    path = out_path or fresh_path(spark, "processed", "feedback")
+    path = out_path or processed_path(spark, data_dir, "feedback")
     save_table(out, path, "parquet")
     kw_rows = [(i + 1, w) for i, w in enumerate(keywords)]
     save_table(spark.createDataFrame(kw_rows, "rank int, word string"),
-               keywords_path or fresh_path(spark, "processed", "feedback_keywords"), "parquet")
+               keywords_path or processed_path(spark, data_dir, "feedback_keywords"), "parquet")
     return spark.read.parquet(path)
 
 
@@ -110,7 +121,7 @@ SELECT feedback_id, processed_text, sentiment_positive, sentiment_negative, sent
 def feedback_sentiment_scoring(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Lexicon sentiment scores and label of every processed comment; written for later reports."""
     out = scored(spark, data_dir).select("feedback_id", "processed_text", *SCORE_COLUMNS)
-    path = out_path or fresh_path(spark, "processed", "feedback_scored")
+    path = out_path or processed_path(spark, data_dir, "feedback_scored")
     save_table(out, path, "parquet")
     return spark.read.parquet(path)
 
@@ -166,17 +177,16 @@ SELECT sentiment, CAST(rank AS INT) AS rank, word, occurrences FROM
 WHERE rank <= 5"""
 
 
-def sentiment_topic_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The most frequent words in positive, negative and neutral comments (topic words per class)."""
-    return FB.class_top_words(scored(spark, data_dir), "sentiment", "tokens", n)
-
+def sentiment_topic_words(spark: SparkSession, data_dir: str, n: int = 5, flagged_path: str | None = None) -> DataFrame:
+    """The most frequent words in positive, negative and neutral comments (topic words per class).
 
-def topics_with_flags(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Scored rows with a 0/1 column per class topic word."""
+    Also writes the scored comments with a 0/1 column per topic word.
+    """
     rows = scored(spark, data_dir)
-    topics = [(r["sentiment"], r["word"]) for r in
-              FB.class_top_words(rows, "sentiment", "tokens", n).collect()]
-    return FB.flag_topics(rows, topics)
+    words = FB.class_top_words(rows, "sentiment", "tokens", n).collect()
+    flagged = FB.flag_topics(rows, [(r["sentiment"], r["word"]) for r in words])
+    save_table(flagged, flagged_path or processed_path(spark, data_dir, "feedback_topics"), "parquet")
+    return spark.createDataFrame(words, "sentiment string, rank int, word string, occurrences bigint")
 
 
 RATING_CLASS_TOPIC_WORDS_SQL = f"""

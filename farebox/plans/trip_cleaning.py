@@ -11,7 +11,7 @@ from farebox.operators import cleaning as C
 from farebox.operators.ordering import ordered_split, seeded_split
 from farebox.operators.quality import feed_quality, missing_key_records
 from farebox.operators.records import distinct_records
-from farebox.session import fresh_path
+from farebox.session import fresh_path, processed_path
 from farebox.sources.files import read_source, save_table, table_version
 
 NUMERIC5 = ("ridership", "capacity", "delay", "temperature", "precipitation")
@@ -61,16 +61,16 @@ FROM f, s"""
 def clean_trip_records(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The cleaned trip table: parsed clock times, keyed rows, filled gaps, tamed outliers, calendar.
 
-    The result is written as Parquet (overwriting ``out_path``, or a fresh
-    folder under the shared work folder) and returned as read back, so later
-    jobs start from the written table instead of re-running the fits.
+    The result is written as Parquet, replacing earlier output at ``out_path`` or in the
+    processed folder, and returned as read back, so later jobs start from the written
+    table instead of re-running the fits.
     """
     records = trips(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     cleaned = C.process_trips(records)
     cleaned = cleaned.select(*[F.col(c).cast("int") if c in (
         "service_year", "service_month", "service_day", "service_dayofweek", "service_quarter")
         else F.col(c) for c in CLEAN_COLUMNS])
-    path = out_path or fresh_path(spark, "processed", "trip_records")
+    path = out_path or processed_path(spark, data_dir, "trip_records")
     save_table(cleaned, path, "parquet")
     records.unpersist()
     return spark.read.parquet(path)

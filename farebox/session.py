@@ -8,6 +8,7 @@ restarted job, can see it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,11 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def processed_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the processed form of a table of ``data_dir`` lies; the same in every run."""
+    return work_path(spark, "processed", hashlib.sha1(data_dir.encode()).hexdigest()[:12], name)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of one Parquet file per table."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \

@@ -78,6 +78,13 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def require_columns(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> None:
+    """Raise ValueError unless the files of table ``name`` hold all ``columns``; a declared schema would hide missing ones."""
+    missing = set(columns) - set(spark.read.parquet(table_path(data_dir, name)).columns)
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {sorted(missing)}")
+
+
 def save_processed(df: DataFrame, processed_dir: str, file_name: str) -> str:
     """Write ``df`` under ``processed_dir`` by the name's suffix; an unknown suffix writes Parquet."""
     stem, _, suffix = file_name.rpartition(".")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions import text as X
 from farebox.operators import feedback as FB
 from farebox.plans import feedback_reports as P
+from farebox.session import fresh_path, processed_path
 from tests.helpers import assert_same
 
 CASES = [
@@ -63,7 +64,9 @@ def test_lemmatize_matches_brute_force(spark, odd_dir):
 
 
 def test_topic_flags(spark, odd_dir):
-    out = P.topics_with_flags(spark, odd_dir)
+    path = fresh_path(spark, "flagged")
+    P.sentiment_topic_words(spark, odd_dir, flagged_path=path)
+    out = spark.read.parquet(path)
     flags = [c for c in out.columns if c.startswith("topic_")]
     assert 1 <= len(flags) <= 15
 
@@ -96,3 +99,16 @@ def test_transformer_scores_use_model_and_fall_back(spark, odd_dir):
     assert got[4]["sentiment_neutral"] == 1.0 and got[4]["scorer"] == "lexicon"
     job = P.transformer_sentiment_scores(spark, odd_dir)
     assert job.filter("scorer <> 'lexicon'").count() == 0
+
+
+def test_feedback_without_its_text_column_is_refused(spark, tmp_path):
+    spark.createDataFrame([(1, "2024-01-01")], "feedback_id long, feedback_date string").write.parquet(str(tmp_path / "feedback.parquet"))
+    with pytest.raises(ValueError, match="feedback_text"):
+        P.process_feedback(spark, str(tmp_path))
+
+
+def test_processed_feedback_replaces_earlier_output(spark, small_dir):
+    for _ in range(2):
+        rows = P.process_feedback(spark, small_dir).count()
+    assert spark.read.parquet(processed_path(spark, small_dir, "feedback")).count() == rows
+    assert spark.read.parquet(processed_path(spark, small_dir, "feedback_keywords")).count() == 20
