@@ -96,7 +96,7 @@ def _records(spark, rows):
               "recorded_at timestamp_ntz, route_id string")
 
 
-def test_merged_table_replays_change_nothing(spark):
+def test_replayed_batches_change_nothing(spark):
     import datetime as dt
     d1, d2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
     b1 = _records(spark, [(1, d1, "S1", 10, d1, "R1"), (2, d1, "S1", None, d1, "R1"),
