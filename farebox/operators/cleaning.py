@@ -160,7 +160,8 @@ def one_hot_array(col: str, levels: list) -> Column:
     if k == 0:
         return F.array().cast("array<int>")
     pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)), F.lit(0))
-    return F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.when(i == pos, 1).otherwise(0))
+    zeros = lambda n: F.array_repeat(F.lit(0), n.cast("int"))
+    return F.when(pos > 0, F.concat(zeros(pos - 1), F.array(F.lit(1)), zeros(k - pos))).otherwise(zeros(F.lit(k)))
 
 
 def one_hot_columns(df: DataFrame, col: str, levels: list | None = None,
