@@ -37,23 +37,66 @@ LIMITS = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Z0-9]+$", 3.4), ("", 3.7))
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]*+(?:[-_/=+]++(?:[0-9]++|[A-Za-z]*+))*+$",
            r"(?i)example|placeholder|changeme|xxxx")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Code points of a long text that are looked through to find a place in it.
+BLOCK = 512
+#: Stands for the characters of known forms while candidates are looked for.
+TAKEN = "\x01"
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _before(values: Column, merge) -> Column:
+    """For each of ``values``, all earlier ones merged, from 0 on.
+
+    An array that grows by one element is copied at each step.  So blocks are merged first and then each block
+    is gone through by itself, which copies about size ** (4 / 3) elements in all.
+    """
+    def steps(items: Column, start: Column) -> Column:
+        return F.slice(F.aggregate(items, F.array(start), lambda done, x: F.concat(
+            done, F.array(merge(F.element_at(done, -1), x)))), F.lit(1), F.size(items))
+
+    def in_blocks(array: Column) -> Column:
+        width = F.greatest(F.lit(16), F.cbrt(2 * F.size(array)).cast("int"))
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(array) - 1, F.lit(0)), width)
+        blocks = F.transform(firsts, lambda first: F.slice(array, first + 1, width))
+        return _with(blocks, lambda all_: F.flatten(F.zip_with(
+            all_, steps(F.transform(all_, lambda block: F.aggregate(block, F.lit(0), merge)), F.lit(0)), steps)))
+
+    return _with(values, in_blocks)
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """(start, end, match) of every leftmost non-overlapping match, from the texts between matches."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("all"))
+    pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda match, gap: F.struct(
+        match.alias("match"), F.length(gap).alias("gap"), F.length(match).alias("size")))
+    return _with(pairs, lambda all_: F.zip_with(
+        all_, _before(F.transform(all_, lambda p: p["gap"] + p["size"]), lambda a, b: a + b), lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), (at + p["gap"] + p["size"]).alias("end"), p["match"].alias("match"))))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(state["all"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["match"].alias("match")))).alias("all"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)),
-                       lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    return F.aggregate(pairs, first, add, lambda state: state["all"])
+def _replaced(text: Column, spans: Column, by) -> Column:
+    """``text`` with each of ``spans``, sorted by start, replaced by ``by(span, at)``; what lies before ``at`` is already replaced.
+
+    The text is cut into blocks first, since finding a place in a long text means walking to it.
+    """
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start - first * BLOCK + 1, end - start)
+
+    def joined(blocks: Column) -> Column:
+        reached = _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        pieces = F.zip_with(spans, reached, lambda s, at: F.concat(
+            F.when(s["start"] > at, cut(blocks, at, s["start"])).otherwise(""), by(s, at)))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), cut(blocks, last, F.length(text)))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _with(blocks, joined)).otherwise(text)
 
 
 def known_spans(text: Column) -> Column:
@@ -66,7 +109,7 @@ def known_spans(text: Column) -> Column:
             m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
         return F.when(text.rlike(HINTS[name]), spans).otherwise(none)
 
-    return F.array_sort(F.concat(*[of_form(kind, *form) for kind, form in enumerate(FORMS)]))
+    return F.sort_array(F.concat(*[of_form(kind, *form) for kind, form in enumerate(FORMS)]))
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -95,20 +138,26 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def entropy_spans(text: Column, known: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Spans of candidates with a window of high entropy, apart from allowed ones and known forms."""
+    """Spans of candidates with a window of high entropy, apart from allowed ones and known forms.
+
+    Known forms begin with a character that candidates may hold, and end with one or where no candidate goes on.
+    So a candidate overlaps a known form just if, with that form blotted out, it runs into the blot.
+    """
     def suspicious(m: Column) -> Column:
         string = m["match"]
         limit = F.lit(LIMITS[-1][1])
         for pattern, bits in reversed(LIMITS[:-1]):
             limit = F.when(string.rlike(pattern), bits).otherwise(limit)
-        free = ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+        free = ~F.contains(string, F.lit(TAKEN))
         listed = F.lit(False)
         for pattern in allowed:
             listed = listed | string.rlike(pattern)
         mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
         return F.when(free & mixed & ~listed, highest_entropy(string) >= limit).otherwise(False)
 
-    spans = F.transform(F.filter(_matches(text, CANDIDATE), suspicious), lambda m: F.struct(
+    blotted = _replaced(F.translate(text, TAKEN, " "), known, lambda s, at: F.repeat(
+        F.lit(TAKEN), s["end"] - F.greatest(s["start"], at)))
+    spans = F.transform(F.filter(_matches(blotted, CANDIDATE.replace("[", f"[{TAKEN}")), suspicious), lambda m: F.struct(
         m["start"].alias("start"), F.lit(len(FORMS)).alias("kind"), m["end"].alias("end")))
     return F.when(text.rlike("[0-9]") & text.rlike(CANDIDATE), spans).otherwise(F.array().cast(SPAN))
 
@@ -117,7 +166,7 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with the columns known_spans and secret_spans (known ones included)."""
     whole = F.coalesce(F.col(text), F.lit(""))
     found = documents.withColumn("known_spans", known_spans(whole))
-    return found.withColumn("secret_spans", F.array_sort(F.concat(
+    return found.withColumn("secret_spans", F.sort_array(F.concat(
         "known_spans", entropy_spans(whole, F.col("known_spans")))))
 
 
@@ -130,13 +179,4 @@ def listed(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with every span replaced by ``mask``; overlapping spans are replaced once."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def add(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(state["text"], piece)).otherwise(state["text"]).alias("text"))
-
-    kept = F.aggregate(spans, start, add, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, kept).otherwise(text)
+    return _replaced(text, spans, lambda s, at: F.when(s["start"] >= at, mask).otherwise(""))

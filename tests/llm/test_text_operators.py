@@ -227,3 +227,25 @@ def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, label int")
     model = toxicity.fit(empty, empty)
     assert toxicity.scored(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first().score < 0.5
+
+
+def test_secrets_with_very_many_matches(spark):
+    """The secrets are made up; a text of 100,000 of them takes seconds, and every span is where plain search finds it."""
+    rng = random.Random(8)
+    parts = ["token=abc123", "é secret: 'x'", "AKIA" + "Q7" * 9, "0f" * 13, "\x01", "k Zx9Kq2LmP0vR7tYb3NwE8sHd", "passwd=" + "0f" * 12 + "."]
+    texts = [" ".join(rng.choices(parts, k=n)) for n in (1, 17, 700)] + ["token=abc123 " * 100_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    got = secrets.find_secrets(df).select(secrets.listed(F.col("known_spans")), secrets.listed(F.col("secret_spans")), secrets.masked(
+        F.col("text"), F.col("secret_spans")), "doc_id").collect()
+    assert time.monotonic() - began < 60
+    for known, every, masked, i in got:
+        assert known == base_spans(texts[i])
+        spans = sorted((int(a), int(b)) for _, a, b in (s.split(":") for s in every.split(",") if s))
+        plain, at = "", 0
+        for a, b in spans:
+            plain += texts[i][at:a] + "[SECRET]" if a >= at else ""
+            at = max(at, b)
+        assert masked == plain + texts[i][at:]
+        entropy = {(m.start(), m.end()) for m in re.finditer(parts[5][2:], texts[i])}
+        assert entropy == {tuple(map(int, s.split(":")[1:])) for s in every.split(",") if s.startswith("entropy")}
