@@ -8,6 +8,7 @@ import zlib
 from base64 import b32encode
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from farebox.llm import chat_examples, hash_shards, packing, source_mix, vector_graph, warc
@@ -207,3 +208,18 @@ def test_nearest_vectors_against_all(spark):
     few = vector_graph.nearest(df.where("id < 3"), df.id == 0, 20).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert vector_graph.nearest(df.limit(0), df.id == 0).count() == 0
+
+
+@pytest.mark.parametrize("number", [3_000, 12_000])
+def test_nearest_vectors_in_many_cells(spark, number):
+    """Vectors without clusters, in 30 and 120 cells: the graph has to find most neighbours across cells."""
+    x = np.random.default_rng(number).normal(size=(number, 48)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(number), "vector": list(x)}))
+    got = vector_graph.nearest(df, df.id % 60 == 0, 20).toPandas()
+    found = {q: set(own.vec_id) for q, own in got.groupby("query_id")}
+    products = x[::60] @ x.T
+    products[np.arange(len(products)), np.arange(0, number, 60)] = -1
+    true = np.argsort(-products, axis=1)[:, :20]
+    recall = np.mean([len(found[60 * i] & set(own)) / 20 for i, own in enumerate(true.tolist())])
+    assert recall >= 0.9, recall
