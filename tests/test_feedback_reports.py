@@ -63,6 +63,13 @@ def test_lemmatize_matches_brute_force(spark, odd_dir):
         assert got[r["feedback_id"]] == exp, r["feedback_id"]
 
 
+def test_lemmas_are_not_broadcast(spark, odd_dir, capsys):
+    """They are as large as the comments; only the word forms may be sent to every task."""
+    P.lemmatized_feedback_tokens(spark, odd_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [feedback_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_topic_flags(spark, odd_dir):
     path = fresh_path(spark, "flagged")
     P.sentiment_topic_words(spark, odd_dir, flagged_path=path)
