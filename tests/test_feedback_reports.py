@@ -63,9 +63,17 @@ def test_lemmatize_matches_brute_force(spark, odd_dir):
         assert got[r["feedback_id"]] == exp, r["feedback_id"]
 
 
-def test_lemmas_are_not_broadcast(spark, odd_dir, capsys):
+def test_lemmas_are_not_broadcast(spark, tmp_path, capsys):
     """They are as large as the comments; only the word forms may be sent to every task."""
-    P.lemmatized_feedback_tokens(spark, odd_dir).explain()
+    # made-up comments and word forms
+    spark.createDataFrame([(i, f"late buses on line {i}") for i in range(50)], "feedback_id bigint, feedback_text string") \
+        .write.parquet(f"{tmp_path}/feedback.parquet")
+    spark.createDataFrame([("buses", "bus", False), ("on", "on", True)], "term string, lemma string, is_stopword boolean") \
+        .write.parquet(f"{tmp_path}/word_forms.parquet")
+    got = P.lemmatized_feedback_tokens(spark, str(tmp_path))
+    assert {tuple(r.lemmas) for r in got.collect()} == {("late", "bus", "line")} and got.count() == 50
+    capsys.readouterr()
+    got.explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [feedback_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
 
