@@ -153,6 +153,19 @@ def test_forecast_along_a_chosen_path(spark, mid_dir):
     assert full.count() == 24 * full.select("route_id").distinct().count()
 
 
+def test_boosting_keeps_what_is_left_of_the_labels_each_round(spark, monkeypatch):
+    """A pass over the rows applies one tree at most, however many rounds there are."""
+    rows = spark.createDataFrame([(Vectors.dense([i / 7]), float(i % 5)) for i in range(50)], ["features", "label"])
+    kept = []
+
+    def grow(blocks, *rest, own=boosting.T.grow):
+        kept.append(blocks.is_cached)
+        return own(blocks, *rest)
+    monkeypatch.setattr(boosting.T, "grow", grow)
+    boosting.fit_boosted_trees(rows, rounds=3, depth=2)
+    assert kept == [True] * 3
+
+
 def test_boosted_trees_draw_features_for_each_tree(spark):
     """The label follows one feature and the square of another; the rest is noise."""
     rng = np.random.default_rng(4)
