@@ -98,6 +98,7 @@ def test_forest_beats_mean_and_restores(spark, mid_dir):
     assert m["rmse"] < base["mean_rmse"]
     pairs = P.model_save_restore(spark, mid_dir)
     assert pairs.filter("prediction_before <> prediction_after").count() == 0
+    assert "Join" not in pairs._jdf.queryExecution().toString()
     assert pairs.count() == b["test"].count()
     imp = P.forest_feature_importance(spark, mid_dir).collect()
     assert len(imp) == 20 and all(imp[i]["importance"] >= imp[i + 1]["importance"] for i in range(19))
