@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from farebox.ml import boosting
 from farebox.ml import features as FT
 from farebox.ml import ridership as M
+from farebox.operators.ordering import among_first
 from farebox.plans import ridership_models as P
+from farebox.plans import trip_cleaning
 
 
 def _design(spark, data_dir):
@@ -190,6 +192,24 @@ def test_rows_with_missing_flags_and_shares_are_fitted_and_scored(spark, odd_dir
     assert M.score(model, test).where("prediction is null or isnan(prediction)").count() == 0
 
 
+def test_rows_are_split_by_time_without_a_join(spark, mid_dir, odd_dir):
+    """The cut through the feed gives each cleaned record the side that its rank gives it."""
+    for folder in (mid_dir, odd_dir):
+        sides = P.time_rows(spark, folder)
+        assert not any("Join" in rows._jdf.queryExecution().toString() for rows in map(P.complete_rows, sides))
+        ranked = trip_cleaning.time_ordered_split(spark, folder).select("record_id", "split").distinct()
+        for rows, side in zip(sides, ("train", "test")):
+            assert rows.count() > 0 and rows.join(ranked.where(F.col("split") == side), "record_id", "left_anti").count() == 0
+
+
+def test_a_cut_may_fall_anywhere(spark):
+    rows = spark.range(40).select((F.col("id") % 3).alias("a"), F.col("id").alias("b")).persist()
+    order = [r.b for r in sorted(rows.collect())]
+    for share in (0.0, 0.3, 0.35, 0.99, 1.0):
+        first = rows.where(among_first(rows, ["a", "b"], F.col("a"), share)).collect()
+        assert {r.b for r in first} == set(order[:int(40 * share)])
+
+
 def test_each_indicator_has_the_name_of_its_level(spark, odd_dir):
     train, _ = P.time_rows(spark, odd_dir)
     stages, _ = M.prepare_full(train)
