@@ -24,13 +24,16 @@ CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "fa
              "multiLine": "true"}
 
 
+#: Rows per exported CSV file: a file whose fields may span lines is read by one task.
+CSV_FILE_ROWS = 500_000
+
 TRIPS_CSV_ROUND_TRIP_SQL = "SELECT * FROM trip_records"
 
 
 def trips_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the counter feed as header CSV and load it back with the declared schema."""
     path = out_dir or fresh_path(spark, "export", "trip_records.csv")
-    save_table(read_source(spark, data_dir, "trip_records"), path, "csv", **CSV_EXACT)
+    save_table(read_source(spark, data_dir, "trip_records"), path, "csv", maxRecordsPerFile=CSV_FILE_ROWS, **CSV_EXACT)
     return load_table(spark, path, TRIP_RECORDS, "csv", **CSV_EXACT)
 
 

@@ -22,6 +22,13 @@ def _multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_exported_csv_files_stay_small(spark, odd_dir, monkeypatch, tmp_path):
+    """One task reads a whole file, so a file has few rows however large the table is."""
+    monkeypatch.setattr(P, "CSV_FILE_ROWS", 100, raising=False)
+    got = P.trips_csv_round_trip(spark, odd_dir, f"{tmp_path}/trips.csv")
+    assert max(r["count"] for r in got.groupBy(F.input_file_name()).count().collect()) == 100
+
+
 def test_csv_round_trip_is_exact(spark, odd_dir):
     got = P.trips_csv_round_trip(spark, odd_dir)
     src = spark.read.schema(TRIP_RECORDS).parquet(f"{odd_dir}/trip_records.parquet")
