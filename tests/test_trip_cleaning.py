@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.functions.clock import clock_seconds
 from farebox.operators import cleaning as C
+from farebox.operators.records import distinct_records
 from farebox.plans import trip_cleaning as P
 from tests.helpers import assert_same, duck
 
@@ -72,3 +74,17 @@ def test_outlier_replacement_threshold(spark):
     assert 1000.0 in kept
     tamed = [r[0] for r in C.fill_and_tame(df, ["ridership"], 1.5).collect()]
     assert 1000.0 not in tamed and 120.0 in tamed
+
+
+def test_whole_records_are_compared_only_where_they_meet(spark):
+    """Copies are dropped after the shuffle, so no task keeps a table of all records that it reads."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")], "record_id long, route_id string")
+    once = distinct_records(rows)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(record_id"):]
+    assert sorted(map(str, once.collect())) == sorted(map(str, set(rows.collect())))
+
+
+def test_clock_times_are_parsed_before_records_are_kept(spark):
+    rows = spark.createDataFrame([("25:10:00",), ("7:5",), ("",), (None,), ("08:01:02x",)], "t string")
+    assert [r[0] for r in rows.select(clock_seconds("t")).collect()] == [90600, None, None, None, 28862]
