@@ -229,3 +229,18 @@ def test_remote_work_model_follows_changed_input(spark, odd_dir, tmp_path):
             .write.mode("overwrite").parquet(f"{tmp_path}/trip_records.parquet")
         intercept.append(_coefs(P.remote_work_elastic_net(spark, str(tmp_path)))["intercept"])
     assert intercept[1] == pytest.approx(3 * intercept[0], rel=0.05)
+
+
+def test_rows_split_by_time_are_read_from_the_cleaned_table(spark, odd_dir):
+    """No further copy of the cleaned records is written for the split."""
+    cleaned = set(trip_cleaning.cleaned_trips(spark, odd_dir).inputFiles())
+    assert all(set(rows.inputFiles()) <= cleaned for rows in P.time_rows(spark, odd_dir))
+
+
+def test_latest_features_are_those_of_the_last_record_of_the_last_day(spark):
+    rows = spark.createDataFrame([("a", "2024-01-02", 1, 1.0), ("a", "2024-01-02", 2, 2.0), ("a", "2024-01-01", 9, 3.0),
+                                  ("b", "2024-01-01", 4, None), (None, "2024-01-03", 5, 5.0)],
+                                 "route_id string, day string, record_id long, temperature double")
+    rows = rows.select("*", F.to_timestamp_ntz("day").alias("service_date"),
+                       *[F.lit(0).alias(c) for c in FT.BASE_FEATURES if c != "temperature"])
+    assert {(r.route_id, r.temperature) for r in P.latest_features(rows).collect()} >= {("a", 2.0), ("b", None)}
