@@ -244,3 +244,9 @@ def test_latest_features_are_those_of_the_last_record_of_the_last_day(spark):
     rows = rows.select("*", F.to_timestamp_ntz("day").alias("service_date"),
                        *[F.lit(0).alias(c) for c in FT.BASE_FEATURES if c != "temperature"])
     assert {(r.route_id, r.temperature) for r in P.latest_features(rows).collect()} >= {("a", 2.0), ("b", None)}
+
+
+def test_held_out_rows_are_scored_by_all_tasks(spark, odd_dir):
+    """The seeded order leaves them side by side, so they are dealt out again."""
+    _, test = P.seeded_rows(spark, odd_dir)
+    assert "hashpartitioning(record_id" in test._jdf.queryExecution().executedPlan().toString()
