@@ -88,3 +88,10 @@ def test_whole_records_are_compared_only_where_they_meet(spark):
 def test_clock_times_are_parsed_before_records_are_kept(spark):
     rows = spark.createDataFrame([("25:10:00",), ("7:5",), ("",), (None,), ("08:01:02x",)], "t string")
     assert [r[0] for r in rows.select(clock_seconds("t")).collect()] == [90600, None, None, None, 28862]
+
+
+def test_one_hot_arrays_hold_a_one_at_the_place_of_their_level(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("c",), ("new",), (None,)], "r string")
+    assert [r[0] for r in rows.select(C.one_hot_array("r", ["a", "b", "c"])).collect()] == [
+        [1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
+    assert [r[0] for r in rows.select(C.one_hot_array("r", ["b"])).collect()] == [[0], [1], [0], [0], [0]]
