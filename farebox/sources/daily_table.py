@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.records import distinct_records
+
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -22,7 +24,7 @@ DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 class DailyTable:
     """Figures per day and further keys in the folder ``root``; ``measures`` names their aggregates over the records.
 
-    ``columns`` are the records' columns as a schema text; those without ``date`` are left out.
+    ``columns`` are the records' columns as a schema text, ``record_id`` among them; records without ``date`` are left out.
     """
 
     spark: SparkSession
@@ -41,7 +43,7 @@ class DailyTable:
         months = [r[0] for r in rows.select("month").distinct().collect()]
         if months:
             stored = self.spark.read.schema(f"{self.columns}, month string, batch string").parquet(f"{self.root}/records")
-            figures = stored.where(F.col("month").isin(months)).drop("batch").distinct().groupBy("month", *self.keys).agg(
+            figures = distinct_records(stored.where(F.col("month").isin(months)).drop("batch")).groupBy("month", *self.keys).agg(
                 *[measure.alias(name) for name, measure in self.measures.items()])
             figures.hint("rebalance", F.col("month")).write.mode("overwrite").options(**DYNAMIC).partitionBy("month").parquet(f"{self.root}/figures")
 
